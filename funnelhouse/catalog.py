@@ -33,6 +33,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def stores_output(query: Query) -> bool:
+    """Whether the query keeps tables, and so takes an ``output_dir``."""
+    return "output_dir" in inspect.signature(query).parameters
+
+
 def sql_definition(name: str) -> str | None:
     """The SQL of a query or table, from the ``sql`` folder beside its code; None if it has none.
 

@@ -17,12 +17,12 @@ def as_column(value: ColumnOrName) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Conjunction of the conditions; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Disjunction of the conditions; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def present(*columns: str) -> Column:

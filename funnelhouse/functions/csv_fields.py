@@ -11,27 +11,22 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Timest
 # Field contents that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "NULL")
 
-# A comma and the field after it. The quantifiers are possessive, so that a long field neither
-# backtracks nor exhausts the stack.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A comma and the field after it, whose inside is captured. The quantifiers are possessive, so that
+# a long field neither backtracks nor exhausts the stack.
+_QUOTED = r'(?<=")(?:[^"]++|"")*+(?="(?:,|\z))'
+_BARE = r"(?<=,)[^,]*+"
+_FIELD = rf',"?({_QUOTED}|{_BARE})'
 _INTEGER = r"\A-?[0-9]+\z"
 _AMOUNT = r"\A-?[0-9]+(?:\.[0-9]{1,2})?\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as an array, still in their quotes."""
+    """The fields of a line as an array, without enclosing quotes. Inner quotes stay doubled."""
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The content of a field: without enclosing quotes, and with doubled quotes made single."""
-    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def null_if_missing(content: Column) -> Column:
     """The content, or null if it is one of the ``NULL_MARKERS``."""
     return F.when(~content.isin(*NULL_MARKERS), content)
@@ -41,7 +36,7 @@ def parse_field(content: Column, data_type: DataType) -> Column:
     """The content as a value of the type; null if it is not written as that type requires."""
     match data_type:
         case StringType():
-            return content
+            return F.replace(content, F.lit('""'), F.lit('"'))
         case LongType():
             well_formed = content.rlike(_INTEGER)
         case DoubleType():

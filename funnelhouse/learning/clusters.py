@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.domain import MAIN_CATEGORIES
@@ -24,43 +24,41 @@ def spend_behaviour_clusters(
     Every user weighs the same, however often they transact. Many share a profile, so k-means runs
     over the distinct profiles, weighted by their users.
     """
-    shares = {
-        f"{name.lower().replace(' ', '_')}_share": F.count_if(F.col("category") == name) / F.count("*")
-        for name in categories
-    }
+    shares = {f"{name.lower().replace(' ', '_')}_share": name for name in categories}
     users = materialize(
         transactions.where(present("user_id") & F.col("category").isin(*categories))
         .groupBy("user_id")
-        .agg(F.count("*").alias("transactions"), *(share.alias(name) for name, share in shares.items()))
+        .agg(
+            F.count("*").alias("transactions"),
+            *(
+                (F.count_if(F.col("category") == category) / F.count("*")).alias(column)
+                for column, category in shares.items()
+            ),
+        )
     )
     profiles = materialize(users.groupBy(*shares).agg(F.count("*").alias("users")))
-    return users.withColumn("segment", _learn_segments(profiles, list(shares), segments))
-
+    profile = F.array(*shares)
 
-def _learn_segments(profiles: DataFrame, columns: Sequence[str], segments: int) -> Column:
-    few = profiles.select(*columns).take(segments + 1)
+    few = [row[0] for row in profiles.select(profile).take(segments + 1)]
     if len(few) <= segments:
-        return _nearest(sorted(few), columns)
-
-    points = profiles.select(array_to_vector(F.array(*columns)).alias("features"), "users")
-    # A run can end with an empty segment. Another start cures that.
-    for seed in range(_MAX_STARTS):
-        k_means = KMeans(
-            k=segments, weightCol="users", seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS
-        )
-        centres = sorted(centre.tolist() for centre in k_means.fit(points).clusterCenters())
-        segment = _nearest(centres, columns)
-        if profiles.agg(F.count_distinct(segment)).first()[0] == segments:
-            return segment
-    raise RuntimeError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")
-
+        own_segment = F.array_position(F.lit(sorted(few)).cast("array<array<double>>"), profile) - 1
+        return users.withColumn("segment", own_segment.cast("int"))
 
-def _nearest(centres: Sequence[Sequence[float]], columns: Sequence[str]) -> Column:
-    """The position of the nearest centre, as plain arithmetic that needs no vectors."""
+    features = array_to_vector(profile)
+    model = _fit_without_empty_segment(profiles.withColumn("features", features), segments)
+    return model.transform(users.withColumn("features", features)).drop("features")
 
-    def squared_distance(centre: Sequence[float]) -> Column:
-        gaps = (F.col(name) - value for name, value in zip(columns, centre, strict=True))
-        return sum(gap * gap for gap in gaps)
 
-    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _fit_without_empty_segment(profiles: DataFrame, segments: int) -> KMeansModel:
+    k_means = KMeans(
+        k=segments,
+        weightCol="users",
+        predictionCol="segment",
+        tol=_TOLERANCE,
+        maxIter=_MAX_ITERATIONS,
+    )
+    for seed in range(_MAX_STARTS):
+        model = k_means.setSeed(seed).fit(profiles)
+        if all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")

@@ -1,5 +1,7 @@
 """Equal-width histograms."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,19 @@ from funnelhouse.operators.quantiles import count_values
 from funnelhouse.sources.scratch import materialize
 
 
-def histogram(rows: DataFrame, value: ColumnOrName, bins: int) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: ColumnOrName, bins: int, keys: Sequence[str] = ()
+) -> DataFrame:
     """``bin``, ``bin_start``, ``bin_end`` and ``rows`` for equal bins from least to greatest value.
 
     A bin holds its start but not its end, except that the last holds both. Empty bins are kept.
     If all values are equal the range reaches 0.5 to either side. Without values there are no bins.
+    With ``keys`` every group gets the same bins, so that the groups can be compared.
     """
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
-    counts = materialize(count_values(rows, [], value))
-    low, high = counts.agg(F.min("value"), F.max("value")).first()
-    shown_bins = bins if low is not None else 0
-    low, high = float(low or 0), float(high or 0)
+    counts = materialize(count_values(rows, keys, value))
+    low, high = (float(end or 0) for end in counts.agg(F.min("value"), F.max("value")).first())
     if low == high:
         low, high = low - 0.5, high + 0.5
     width = (high - low) / bins
@@ -32,17 +35,19 @@ def histogram(rows: DataFrame, value: ColumnOrName, bins: int) -> DataFrame:
         .when((guess < last) & (x >= low + (guess + 1) * width), guess + 1)
         .otherwise(guess)
     )
-    filled = counts.groupBy(exact.cast("int").alias("bin")).agg(F.sum("copies").alias("rows"))
-
     number = F.col("bin")
     return (
-        rows.sparkSession.range(shown_bins, numPartitions=1)
-        .select(F.col("id").cast("int").alias("bin"))
-        .join(filled, "bin", "left")
+        counts.groupBy(*keys, exact.cast("int").alias("bin"))
+        .agg(F.sum("copies").alias("rows"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "rows"))).alias("rows_per_bin"))
+        .where(F.size("rows_per_bin") > 0)
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
         .select(
+            *keys,
             number,
             (low + number * width).alias("bin_start"),
             F.when(number < last, low + (number + 1) * width).otherwise(high).alias("bin_end"),
-            or_zero("rows").alias("rows"),
+            or_zero(F.try_element_at("rows_per_bin", number)).alias("rows"),
         )
     )

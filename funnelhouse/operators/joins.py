@@ -1,7 +1,4 @@
-"""Equality, as-of and time-range joins that stay parallel when one key holds most rows.
-
-None of them asks for a broadcast. Spark chooses one by itself when it has measured a side as small.
-"""
+"""Equality, as-of and time-range joins that stay parallel when one key holds most rows."""
 
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
@@ -16,6 +13,9 @@ from funnelhouse.functions.times import time_slot
 from funnelhouse.operators.ordered import TIME_BLOCK, last_known, over_blocks, over_keys
 from funnelhouse.operators.skew import LANE, find_hot_keys
 
+# About 50 MB as a hash table.
+_MAX_BROADCAST_IDS = 1_000_000
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. Columns that a table lacks are null."""
@@ -54,6 +54,15 @@ def salted_join(
     )
 
 
+def id_set(rows: DataFrame, id_column: str) -> DataFrame:
+    """The distinct values of a numeric id, to semi-join a large table with.
+
+    They are counted first, and marked for broadcast only if they are few.
+    """
+    ids = rows.select(id_column).distinct()
+    return F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
+
+
 def asof_join(
     facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time: str
 ) -> DataFrame:
@@ -61,41 +70,38 @@ def asof_join(
 
     The columns are null for a fact without such a version. ``versions`` must have at most one row
     per key and time. Facts and versions are sorted into one timeline per key, so the work does not
-    grow with the product of their numbers. For a hot key only the distinct fact times enter the
-    timeline, which is sorted hour by hour, and the answers are joined back.
+    grow with the product of their numbers. A key with very many facts gets several timelines, each
+    with a copy of its versions. One with very many versions is sorted hour by hour.
     """
-    version_columns = [name for name in versions.columns if name != key]
+    order, in_force = ["_time", "_is_fact"], last_known("_version")
     marks = versions.where(present(key, version_time)).select(
         key,
         F.col(version_time).alias("_time"),
         F.lit(False).alias("_is_fact"),
-        F.struct(*version_columns).alias("_version"),
-    )
-    order = ["_time", "_is_fact"]
-    in_force = last_known("_version")
-
-    def timeline(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumns({"_time": F.col(fact_time), "_is_fact": F.lit(True)})
-        return stack([timed, marks])
-
-    def result(rows: DataFrame) -> DataFrame:
-        return rows.select(*facts.columns, "_in_force.*")
-
-    hot = find_hot_keys(timeline(facts), [key])
-    ordinary = over_keys(timeline(facts).where(~hot.is_hot()), [key], order, _in_force=in_force)
-    joined = result(ordinary.where("_is_fact"))
-    if not hot:
-        return joined
-
-    busy = facts.where(hot.is_hot())
-    fact_times = busy.where(present(key, fact_time)).select(key, fact_time).distinct()
-    moments = timeline(fact_times).where(hot.is_hot())
-    answers = (
-        over_blocks(moments, [key], order, time_slot("_time", TIME_BLOCK), _in_force=in_force)
-        .where("_is_fact")
-        .select(key, fact_time, "_in_force")
+        F.struct(*versions.drop(key).columns).alias("_version"),
     )
-    return joined.unionByName(result(salted_join(busy, answers, [key, fact_time], "left")))
+    probes = facts.withColumns({"_time": F.col(fact_time), "_is_fact": F.lit(True)})
+
+    def in_lanes(probes: DataFrame, marks: DataFrame) -> DataFrame:
+        probes, marks, lane_keys = find_hot_keys(probes, [key]).split(probes, marks)
+        timelines = over_keys(stack([probes, marks]), lane_keys, order, _in_force=in_force)
+        return timelines.where("_is_fact")
+
+    def by_hour(probes: DataFrame, marks: DataFrame) -> DataFrame:
+        # Only distinct times enter the timeline, so that copies of a fact cannot crowd one hour.
+        moments = probes.where(present("_time")).select(key, *order).distinct()
+        hour = time_slot("_time", TIME_BLOCK)
+        timelines = over_blocks(stack([moments, marks]), [key], order, hour, _in_force=in_force)
+        answers = timelines.where("_is_fact").select(key, "_time", "_in_force")
+        return salted_join(probes, answers, [key, "_time"], "left")
+
+    if many_versions := find_hot_keys(marks, [key]):
+        hot = many_versions.is_copied()
+        ordinary = in_lanes(probes.where(~hot), marks.where(~hot))
+        joined = stack([ordinary, by_hour(probes.where(hot), marks.where(hot))])
+    else:
+        joined = in_lanes(probes, marks)
+    return joined.select(*facts.columns, "_in_force.*")
 
 
 def followed_within(

@@ -1,24 +1,19 @@
 """Hand the raw tables over as CSV, and describe what the files hold."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
-from funnelhouse.concurrency import run_together
 from funnelhouse.functions.columns import one_row_each, or_zero
 from funnelhouse.operators.joins import stack
-from funnelhouse.sources.csv_export import read_export, write_feed_csv
+from funnelhouse.sources.csv_export import read_export, write_export
 from funnelhouse.sources.feeds import RawTables
 
 
 def export_raw_tables(raw: RawTables, csv_dir: str) -> RawTables:
     """Write all five feeds as CSV, replacing the last export, and return them as read back."""
-    spark = raw.users.sparkSession
-    writes = (partial(write_feed_csv, rows, feed, csv_dir) for feed, rows in raw.by_feed())
-    run_together(spark, writes)
-    return read_export(spark, csv_dir)
+    write_export(raw, csv_dir)
+    return read_export(raw.users.sparkSession, csv_dir)
 
 
 def column_profile(raw: RawTables) -> DataFrame:

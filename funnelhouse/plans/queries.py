@@ -29,6 +29,11 @@ def quarantine_csv_lines(
     return refresh.write_quarantine(delivery, output_dir or scratch_folder(spark, "delivery"))
 
 
+def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and rejected lines per file of the CSV delivery, to send back to its supplier."""
+    return refresh.file_report(Delivery(read_landed_lines(spark, data_dir)))
+
+
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

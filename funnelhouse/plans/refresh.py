@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import or_zero
+from funnelhouse.functions.columns import or_zero, present
 from funnelhouse.functions.money import sum_cents, to_euros
 from funnelhouse.functions.times import month_of
 from funnelhouse.operators.joins import stack
-from funnelhouse.sources.delivery import Delivery
+from funnelhouse.sources.delivery import REASONS, Delivery
 from funnelhouse.sources.files import join_path
 from funnelhouse.warehouse.models import Warehouse
 from funnelhouse.warehouse.store import rebuild_warehouse
@@ -27,6 +27,20 @@ def write_quarantine(delivery: Delivery, output_dir: str) -> DataFrame:
     return rejected.sparkSession.read.schema(rejected.schema).parquet(folder)
 
 
+def file_report(delivery: Delivery) -> DataFrame:
+    """Per file with data: its lines, how many load, how many fail why, and the first that fails."""
+    return (
+        delivery.checked()
+        .groupBy("file_id", "feed")
+        .agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(~present("reason")).alias("accepted"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
+            F.min(F.when(present("reason"), F.col("line_no"))).alias("first_bad_line"),
+        )
+    )
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, users and amounts per table and month, to reconcile a load with its source."""
 

@@ -4,9 +4,10 @@ Transactions are first reduced to one row per user and day or month. Even the bu
 has no more rows than the calendar has periods, so windows by user are safe.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.domain import CARD_PAYMENT
 from funnelhouse.functions.columns import one_row_each, or_zero, present
 from funnelhouse.functions.money import to_euros
 from funnelhouse.functions.statistics import ratio
@@ -26,6 +27,37 @@ def monthly_active_users(transactions: DataFrame) -> DataFrame:
     )
 
 
+def active_users_by_definition(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """Monthly active users under four definitions, side by side.
+
+    They are: made a card payment, made any transaction, had a tracked app event, and did either.
+    """
+
+    def activity(rows: DataFrame, time: str, **kinds: Column) -> DataFrame:
+        flags = (flag.alias(name) for name, flag in kinds.items())
+        month = month_of(time).alias("activity_month")
+        return rows.where(present("user_id", time)).select(month, "user_id", *flags)
+
+    paid_by_card = F.col("transaction_type") == CARD_PAYMENT
+    kinds = ("card_paying_users", "transacting_users", "in_app_users")
+    both = [
+        activity(
+            transactions,
+            "transaction_time",
+            card_paying_users=paid_by_card,
+            transacting_users=F.lit(True),
+        ),
+        activity(events, "event_time", in_app_users=F.lit(True)),
+    ]
+    return (
+        stack(both)
+        .groupBy("activity_month", "user_id")
+        .agg(*(F.bool_or(kind).alias(kind) for kind in kinds))
+        .groupBy("activity_month")
+        .agg(*(F.count_if(kind).alias(kind) for kind in kinds), F.count("*").alias("any_users"))
+    )
+
+
 def growth_accounting(transactions: DataFrame) -> DataFrame:
     """Each month's active users split into new, retained and returning, with those who lapsed."""
     month = "transaction_month"

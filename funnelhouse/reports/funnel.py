@@ -151,3 +151,23 @@ def stage_spend(dim_users: DataFrame, segment: str = "marketing_channel") -> Dat
         return {**counts, "total_amount_eur": total, "eur_per_user": ratio(total, counts["users"])}
 
     return dim_users.where(present(segment)).groupBy(segment).agg(row_per_stage(figures))
+
+
+def milestone_durations(dim_users: DataFrame, segment: str = "marketing_channel") -> DataFrame:
+    """Mean, median and 90th percentile of the three onboarding durations, per non-null segment.
+
+    The times come from the source systems, so lost events and wrong device clocks play no part.
+    """
+    legs = {
+        "Signup → KYC": "time_to_kyc_hours",
+        "KYC → Card": "time_kyc_to_card_hours",
+        "Card → First transaction": "time_card_to_first_tx_hours",
+    }
+    per_leg = one_row_each(
+        {"leg_order": order, "leg": label, "hours": F.col(column)}
+        for order, (label, column) in enumerate(legs.items(), start=1)
+    )
+    durations = dim_users.where(present(segment)).select(segment, per_leg)
+    keys, levels = [segment, "leg_order", "leg"], {"median_hours": 0.5, "p90_hours": 0.9}
+    quantiles = exact_quantiles(count_values(durations, keys, "hours"), keys, levels)
+    return quantiles.withColumnsRenamed({"n": "users", "mean": "avg_hours"})

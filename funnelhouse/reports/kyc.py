@@ -1,5 +1,7 @@
 """The identity check: how long it takes, how users retry, and what status held when."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,16 @@ from funnelhouse.operators.quantiles import count_values, exact_quantiles
 from funnelhouse.operators.skew import find_hot_keys
 
 
-def duration_histogram(dim_users: DataFrame, bins: int = 30) -> DataFrame:
-    """Approved users by hours from signup to their first completed check of any outcome."""
-    approved = dim_users.where("has_kyc_approved")
-    return histogram(approved, "time_to_kyc_hours", bins).withColumnRenamed("rows", "users")
+def duration_histogram(
+    dim_users: DataFrame, bins: int = 30, segments: Sequence[str] = ()
+) -> DataFrame:
+    """Approved users by hours from signup to their first completed check of any outcome.
+
+    With ``segments`` there is one histogram per non-null segment, all over the same bins.
+    """
+    approved = dim_users.where(F.col("has_kyc_approved") & present(*segments))
+    binned = histogram(approved, "time_to_kyc_hours", bins, segments)
+    return binned.withColumnRenamed("rows", "users")
 
 
 def duration_percentiles(dim_users: DataFrame, segment: str = "country") -> DataFrame:

@@ -70,28 +70,32 @@ def audit(raw: RawTables) -> DataFrame:
     )
 
 
-def reconcile_funnel(
-    events: DataFrame,
-    users: DataFrame,
-    kyc: DataFrame,
-    cards: DataFrame,
-    tolerance_seconds: float = 60,
-) -> DataFrame:
-    """The milestones on which app tracking and the source system disagree, per user and step.
-
-    The earliest time on each side is compared. The ``problem`` is ``missing_event``,
-    ``missing_source`` or ``time_differs``, and ``gap_seconds`` is how much later the event is.
-    """
+def milestone_times(raw: RawTables) -> DataFrame:
+    """Per user and step that a source system records: the earliest time there and in the app."""
     sources = {
-        domain.VIEWED_SIGNUP.name: (users, "signup_at"),
-        domain.KYC_COMPLETED.name: (kyc, "kyc_completed_at"),
-        domain.CARD_ACTIVATED.name: (cards, "card_activated_at"),
+        domain.VIEWED_SIGNUP.name: (raw.users, "signup_at"),
+        domain.KYC_COMPLETED.name: (raw.kyc, "kyc_completed_at"),
+        domain.CARD_ACTIVATED.name: (raw.cards, "card_activated_at"),
     }
     recorded = [
         rows.select("user_id", F.lit(step).alias("step_name"), F.col(time).alias("source_time"))
         for step, (rows, time) in sources.items()
     ]
-    tracked = events.where(F.col("step_name").isin(*sources))
+    tracked = raw.funnel_events.where(F.col("step_name").isin(*sources))
+    return (
+        stack([*recorded, tracked.select("user_id", "step_name", "event_time")])
+        .where(present("user_id"))
+        .groupBy("user_id", "step_name")
+        .agg(F.min("source_time").alias("source_time"), F.min("event_time").alias("event_time"))
+    )
+
+
+def reconcile_funnel(raw: RawTables, tolerance_seconds: float = 60) -> DataFrame:
+    """The milestones on which app tracking and the source system disagree, per user and step.
+
+    The ``problem`` is ``missing_event``, ``missing_source`` or ``time_differs``, and
+    ``gap_seconds`` is how much later the event is.
+    """
     gap = seconds_between("source_time", "event_time")
     problem = (
         F.when(present("source_time") & ~present("event_time"), "missing_event")
@@ -99,16 +103,49 @@ def reconcile_funnel(
         .when(F.abs(gap) > tolerance_seconds, "time_differs")
     )
     return (
-        stack([*recorded, tracked.select("user_id", "step_name", "event_time")])
-        .where(present("user_id"))
-        .groupBy("user_id", "step_name")
-        .agg(F.min("source_time").alias("source_time"), F.min("event_time").alias("event_time"))
+        milestone_times(raw)
         .withColumns({"problem": problem, "gap_seconds": gap})
         .where(present("problem"))
         .select("user_id", "step_name", "problem", "source_time", "event_time", "gap_seconds")
     )
 
 
+def tracking_coverage(raw: RawTables) -> DataFrame:
+    """Per day and step: the share of recorded milestones for which the app sent an event.
+
+    A dip here, with the number of milestones steady, tells a tracking outage from a real drop.
+    """
+    return (
+        milestone_times(raw)
+        .where(present("source_time"))
+        .groupBy(day_of("source_time").alias("milestone_date"), "step_name")
+        .agg(F.count("*").alias("milestones"), F.count("event_time").alias("tracked"))
+        .withColumn("coverage", F.col("tracked") / F.col("milestones"))
+    )
+
+
+def load_freshness(landed: RawTables, grace_days: int = 1) -> DataFrame:
+    """Per table and ``load_date``: its rows, how many came late, and the dates that it touches.
+
+    ``earliest_date`` says how far back reports must be recomputed after that load.
+    """
+
+    def of_feed(feed: Feed, rows: DataFrame) -> DataFrame:
+        name, date = F.lit(feed.table), day_of(feed.time_column)
+        return rows.select(name.alias("table_name"), "load_date", date.alias("date"))
+
+    return (
+        stack(of_feed(feed, rows) for feed, rows in landed.by_feed())
+        .groupBy("table_name", "load_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.datediff("load_date", "date") > grace_days).alias("late_rows"),
+            F.min("date").alias("earliest_date"),
+            F.max("date").alias("latest_date"),
+        )
+    )
+
+
 def late_row_restatement(landed_transactions: DataFrame, grace_days: int = 1) -> DataFrame:
     """Each day's figures as first reported, beside the final ones and the day they settled.
 

@@ -69,6 +69,11 @@ def stage_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.stage_spend(dim_users(spark, data_dir))
 
 
+def milestone_durations_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours to the identity check, the card and the first transaction, per marketing channel."""
+    return funnel.milestone_durations(dim_users(spark, data_dir))
+
+
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who pass the steps in order within 30 days of first seeing the signup page."""
     return journeys.ordered_funnel(fct_funnel(spark, data_dir))
@@ -136,6 +141,11 @@ def kyc_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return kyc.duration_histogram(dim_users(spark, data_dir))
 
 
+def kyc_duration_histogram_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identity check's duration on each device, over the same 30 bins."""
+    return kyc.duration_histogram(dim_users(spark, data_dir), segments=["device"])
+
+
 def kyc_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours within which most approved users finish the check, per signup month and country."""
     return kyc.duration_percentiles(dim_users(spark, data_dir))
@@ -162,6 +172,11 @@ def transaction_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.type_share(fct_transactions(spark, data_dir))
 
 
+def type_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of transaction types in each country and on each device."""
+    return spend.type_share_by_segment(fct_transactions(spark, data_dir), profiles(spark, data_dir))
+
+
 def type_share_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How new and mature users transact: each type's share by count and by amount."""
     return spend.type_share_by_tenure(fct_transactions(spark, data_dir), profiles(spark, data_dir))
@@ -202,6 +217,12 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.monthly_active_users(fct_transactions(spark, data_dir))
 
 
+def active_users_by_definition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly users who pay by card, who transact, who use the app, and who do any of these."""
+    events = fct_funnel(spark, data_dir)
+    return engagement.active_users_by_definition(fct_transactions(spark, data_dir), events)
+
+
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in active users, by new, retained, returning and lapsed users."""
     return engagement.growth_accounting(fct_transactions(spark, data_dir))
@@ -224,8 +245,17 @@ def raw_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_funnel_with_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milestones on which app tracking and the source tables disagree."""
-    raw = read_raw_tables(spark, data_dir)
-    return quality.reconcile_funnel(raw.funnel_events, raw.users, raw.kyc, raw.cards)
+    return quality.reconcile_funnel(read_raw_tables(spark, data_dir))
+
+
+def tracking_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily share of real milestones that the app tracked, which exposes tracking outages."""
+    return quality.tracking_coverage(read_raw_tables(spark, data_dir))
+
+
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and lateness of each morning's load of each table, which exposes backfills."""
+    return quality.load_freshness(read_raw_tables(spark, data_dir))
 
 
 def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,25 @@ def type_share(transactions: DataFrame) -> DataFrame:
     return counts.withColumn("pct_of_total", percent("transactions", total))
 
 
+def type_share_by_segment(
+    transactions: DataFrame, users: DataFrame, segments: Sequence[str] = ("country", "device")
+) -> DataFrame:
+    """Number and percentage of transactions per type, for each value of each segment column."""
+    per_kind = one_row_each({"segment_kind": name, "segment": F.col(name)} for name in segments)
+    of_segment = F.sum("transactions").over(Window.partitionBy("segment_kind", "segment"))
+    return (
+        transactions.where(present("transaction_type"))
+        .groupBy("user_id", "transaction_type")
+        .agg(F.count("*").alias("transactions"))
+        .join(users, "user_id")
+        .select(per_kind, "transaction_type", "transactions")
+        .where(present("segment"))
+        .groupBy("segment_kind", "segment", "transaction_type")
+        .agg(F.sum("transactions").alias("transactions"))
+        .withColumn("pct_of_segment", percent("transactions", of_segment))
+    )
+
+
 def type_share_by_tenure(
     transactions: DataFrame, users: DataFrame, mature_after: timedelta = timedelta(days=30)
 ) -> DataFrame:

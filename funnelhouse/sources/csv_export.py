@@ -4,13 +4,18 @@ Every value survives the round trip, including white space, quotes, backslashes,
 microseconds. The one exception is empty text, which comes back as null.
 """
 
+import uuid
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
+from funnelhouse.concurrency import run_together
 from funnelhouse.sources.feeds import FEEDS, Feed, RawTables
-from funnelhouse.sources.files import is_complete, join_path, mark_complete
+from funnelhouse.sources.files import join_path, list_names, touch
 
+_MARKER_PREFIX = "_EXPORT-"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -39,30 +44,40 @@ def _as_text(field: StructField) -> Column:
     return text.alias(field.name)
 
 
-def write_feed_csv(rows: DataFrame, feed: Feed, csv_dir: str) -> None:
-    """Write the feed's columns as headered files in ``<csv_dir>/<feed>``, replacing earlier ones."""
-    folder = join_path(csv_dir, feed.name)
-    (
-        rows.select(*map(_as_text, feed.schema))
-        .write.mode("overwrite")
-        .options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-        .csv(folder)
-    )
-    mark_complete(rows.sparkSession, folder)
+def write_export(raw: RawTables, csv_dir: str) -> None:
+    """Write each feed's columns as headered files in ``<csv_dir>/<feed>``, replacing earlier ones.
+
+    Every finished folder gets a marker that names this export, so that a reader can tell a whole
+    export from a mix of new, old and half-written feeds.
+    """
+    spark = raw.users.sparkSession
+    marker = f"{_MARKER_PREFIX}{uuid.uuid4().hex}"
 
+    def write(feed: Feed, rows: DataFrame) -> None:
+        folder = join_path(csv_dir, feed.name)
+        (
+            rows.select(*map(_as_text, feed.schema))
+            .write.mode("overwrite")
+            .options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
+            .csv(folder)
+        )
+        touch(spark, join_path(folder, marker))
 
-def read_feed_csv(spark: SparkSession, feed: Feed, csv_dir: str) -> DataFrame:
-    """Read one exported feed. A wrong header or a damaged row fails the job that reads it."""
-    folder = join_path(csv_dir, feed.name)
-    if not is_complete(spark, folder):
-        raise IncompleteExportError(f"{folder} does not hold a complete export")
-    return (
-        spark.read.schema(feed.schema)
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        .csv(folder)
-    )
+    run_together(spark, (partial(write, feed, rows) for feed, rows in raw.by_feed()))
 
 
 def read_export(spark: SparkSession, csv_dir: str) -> RawTables:
-    """Read all five exported feeds, provided that every one of them is complete."""
-    return RawTables(*(read_feed_csv(spark, feed, csv_dir) for feed in FEEDS))
+    """Read a complete export. A wrong header or a damaged row fails the job that reads it."""
+    folders = [join_path(csv_dir, feed.name) for feed in FEEDS]
+    markers = [set(list_names(spark, folder, f"{_MARKER_PREFIX}*")) for folder in folders]
+    if not set.intersection(*markers):
+        raise IncompleteExportError(f"{csv_dir} does not hold all five feeds of one export")
+
+    def read(feed: Feed, folder: str) -> DataFrame:
+        return (
+            spark.read.schema(feed.schema)
+            .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+            .csv(folder)
+        )
+
+    return RawTables(*map(read, FEEDS, folders))

@@ -15,22 +15,31 @@ non-empty data line is either accepted or rejected with the first of these reaso
     A funnel event has no step number.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from funnelhouse.functions.columns import all_of, one_row_each
-from funnelhouse.functions.csv_fields import null_if_missing, parse_field, split_fields, unquote
+from funnelhouse.functions.columns import one_row_each, present
+from funnelhouse.functions.csv_fields import null_if_missing, parse_field, split_fields
 from funnelhouse.operators.joins import salted_join, stack
 from funnelhouse.operators.ordered import over_blocks, position
 from funnelhouse.sources.feeds import FEEDS, FUNNEL_EVENTS, Feed, RawTables, read_table
 from funnelhouse.sources.files import join_path, list_names
+from funnelhouse.sources.scratch import materialize
 
 LINES_SCHEMA = "file_id long, line_no long, feed string, line_text string"
 
-# A layout is about 100 bytes whatever the header holds, so this many make a 50 MB broadcast.
+REASONS = ("bad_header", "field_count", "bad_value", "missing_step_order")
+BAD_HEADER, FIELD_COUNT, BAD_VALUE, MISSING_STEP_ORDER = REASONS
+
+# A layout takes under 100 bytes whatever the header holds, so this many make a 50 MB broadcast.
 MAX_BROADCAST_LAYOUTS = 500_000
 
+_ORIGIN = ("file_id", "line_no", "feed")
+
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a delivery that has been landed as the table ``csv_lines``."""
@@ -66,95 +75,125 @@ def read_file_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
 class Delivery:
     """The lines of a delivery, bound to the headers of their files.
 
-    Creating one counts the files, to decide whether their layouts may be broadcast.
+    Creating one reads the headers. Each result then takes one pass over the lines, without a
+    shuffle unless there are too many files to broadcast their layouts.
     """
 
     def __init__(self, lines: DataFrame, max_broadcast_layouts: int = MAX_BROADCAST_LAYOUTS):
-        self._headers = lines.where(F.col("line_no") == 1)
         self._data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-        self._few_files = self._headers.count() <= max_broadcast_layouts
+        self._layouts = materialize(_layouts(lines.where(F.col("line_no") == 1)))
+        self._few_files = self._layouts.count() <= max_broadcast_layouts
+
+    def checked(self) -> DataFrame:
+        """Every non-empty data line with its ``reason`` and ``bad_column``, null if it is valid."""
+        return self._check(self._data, FEEDS).select(*_ORIGIN, "line_text", "reason", "bad_column")
+
+    def rejected(self) -> DataFrame:
+        """The lines of :meth:`checked` that cannot be loaded."""
+        return self.checked().where(present("reason"))
 
     def accepted(self) -> DataFrame:
         """The typed rows of all feeds with their origin. Columns that a feed lacks are null."""
-        return stack(
-            self._valid(feed).select("file_id", "line_no", "feed", *feed.columns) for feed in FEEDS
-        )
+        sources = defaultdict(list)
+        for feed in FEEDS:
+            for slot, field in _slots(feed).items():
+                sources[field.name].append(F.when(_is_of(feed), F.col(slot)))
+        columns = (F.coalesce(*values).alias(name) for name, values in sources.items())
+        return self._check(self._data, FEEDS).where(~present("reason")).select(*_ORIGIN, *columns)
 
     def raw_tables(self) -> RawTables:
         """The typed rows of each feed. Equal lines all stay."""
-        return RawTables(*(self._valid(feed).select(*feed.columns) for feed in FEEDS))
 
-    def rejected(self) -> DataFrame:
-        """The lines that cannot be loaded, with their ``reason`` and the first ``bad_column``."""
-        columns = ["file_id", "line_no", "feed", "line_text"]
-        faulty = [
-            self._checked(feed)
-            .where(F.col("reason").isNotNull())
-            .select(*columns, "reason", "bad_column")
-            for feed in FEEDS
-        ]
-        of_unknown_feeds = self._data.where(~F.col("feed").isin([feed.name for feed in FEEDS]))
-        return stack([*faulty, of_unknown_feeds.select(*columns, F.lit("bad_header").alias("reason"))])
-
-    def _valid(self, feed: Feed) -> DataFrame:
-        return self._checked(feed).where(F.col("reason").isNull())
-
-    def _checked(self, feed: Feed) -> DataFrame:
-        of_feed = F.col("feed") == feed.name
-        layouts = _layouts(self._headers.where(of_feed), feed)
-        lines = self._data.where(of_feed)
+        def valid_rows(feed: Feed) -> DataFrame:
+            valid = self._check(self._data.where(_is_of(feed)), [feed]).where(~present("reason"))
+            return valid.select(*_slots(feed)).toDF(*feed.columns)
+
+        return RawTables(*map(valid_rows, FEEDS))
+
+    def _check(self, lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         if self._few_files:
-            return _check(lines.join(F.broadcast(layouts), "file_id", "left"), feed)
-        return _check(salted_join(lines, layouts, ["file_id"], "left"), feed)
+            bound = lines.join(F.broadcast(self._layouts), "file_id", "left")
+        else:
+            bound = salted_join(lines, self._layouts, ["file_id"], "left")
+        return _typed_with_verdict(bound, feeds)
+
 
+def _is_of(feed: Feed) -> Column:
+    return F.col("feed") == feed.name
 
-def _layouts(headers: DataFrame, feed: Feed) -> DataFrame:
-    """For each file with a usable header: its field count and where the feed's columns stand."""
+
+def _slots(*feeds: Feed) -> dict[str, StructField]:
+    """The feeds' columns by working name, which is their type and a number, such as ``long_1``.
+
+    Feeds share these slots, so a mix of lines is parsed by the code for 8 columns instead of 18.
+    """
+    slots = {}
+    for feed in feeds:
+        taken = Counter()
+        for field in feed.schema:
+            kind = field.dataType.typeName()
+            taken[kind] += 1
+            slots[f"{kind}_{taken[kind]}"] = field
+    return slots
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """For each file with a usable header: its field count and the field that fills each slot."""
     names = F.col("names")
 
-    def named_once(column: str) -> Column:
+    def named_once(column: Column) -> Column:
         return F.size(names) - F.size(F.array_remove(names, column)) == 1
 
-    positions = [F.array_position(names, column).cast("int") - 1 for column in feed.columns]
+    def index_of(slot: str) -> Column:
+        column = _per_feed(FEEDS, lambda feed: _column_in(slot, feed))
+        return (F.array_position(names, column).cast("int") - 1).alias(f"{slot}_index")
+
     return (
-        headers.withColumn("names", F.transform(split_fields(F.col("line_text")), unquote))
-        .where(all_of(map(named_once, feed.columns)))
-        .select("file_id", F.size(names).alias("width"), F.array(*positions).alias("positions"))
+        headers.withColumn("names", split_fields(F.col("line_text")))
+        .where(F.forall(_per_feed(FEEDS, lambda feed: feed.columns), named_once))
+        .select("file_id", F.size(names).alias("width"), *map(index_of, _slots(*FEEDS)))
     )
 
 
-def _check(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Type the lines of one feed by their file's layout, and give the faulty ones a reason."""
+def _column_in(slot: str, feed: Feed) -> str | None:
+    field = _slots(feed).get(slot)
+    return None if field is None else field.name
+
+
+def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], object]) -> Column:
+    """``value`` of the line's feed; null for an unknown feed."""
+    return F.coalesce(*(F.when(_is_of(feed), F.lit(value(feed))) for feed in feeds))
 
-    def content(field: StructField) -> Column:
-        return F.col(f"{field.name}_text")
 
-    picked = {
-        f"{name}_text": unquote(F.get("fields", F.col("positions")[index]))
-        for index, name in enumerate(feed.columns)
-    }
+def _typed_with_verdict(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Fill the slots of lines that carry their file's layout, and judge each line."""
+    slots = _slots(*feeds)
+    text = {slot: F.col(f"{slot}_text") for slot in slots}
+    picked = {f"{slot}_text": F.get("fields", F.col(f"{slot}_index")) for slot in slots}
     typed = (
         lines.withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(picked)
         .withColumns({name: null_if_missing(F.col(name)) for name in picked})
-        .withColumns({each.name: parse_field(content(each), each.dataType) for each in feed.schema})
-    )
-    unreadable = F.coalesce(
-        *(
-            F.when(content(each).isNotNull() & F.col(each.name).isNull(), each.name)
-            for each in feed.schema
-            if not isinstance(each.dataType, StringType)
-        )
+        .withColumns({slot: parse_field(text[slot], slots[slot].dataType) for slot in slots})
     )
+
+    unreadable = {slot: text[slot].isNotNull() & ~present(slot) for slot in slots}
+
+    def first_unreadable(feed: Feed) -> Column:
+        checked = {slot: each for slot, each in _slots(feed).items() if each.dataType != StringType()}
+        return F.coalesce(*(F.when(unreadable[slot], each.name) for slot, each in checked.items()))
+
     fits_header = F.size("fields") == F.col("width")
     reason = (
-        F.when(F.col("width").isNull(), "bad_header")
-        .when(~fits_header, "field_count")
-        .when(unreadable.isNotNull(), "bad_value")
+        F.when(~present("width"), BAD_HEADER)
+        .when(~fits_header, FIELD_COUNT)
+        .when(present("bad_column"), BAD_VALUE)
     )
-    if feed is FUNNEL_EVENTS:
-        reason = reason.when(F.col("step_order").isNull(), "missing_step_order")
-    # As the output of a generator the verdict is computed once. As a plain column, a filter on it
+    if FUNNEL_EVENTS in feeds:
+        step = next(slot for slot in slots if _column_in(slot, FUNNEL_EVENTS) == "step_order")
+        reason = reason.when(_is_of(FUNNEL_EVENTS) & ~present(step), MISSING_STEP_ORDER)
+    judged = typed.withColumn("bad_column", F.when(fits_header, _per_feed(feeds, first_unreadable)))
+    # As the output of a generator the reason is computed once. As a plain column, a filter on it
     # would be pushed down with its definition written out, splitting the line again per field.
-    verdict = one_row_each([{"reason": reason, "bad_column": F.when(fits_header, unreadable)}])
-    return typed.select("file_id", "line_no", "feed", "line_text", *feed.columns, verdict)
+    verdict = one_row_each([{"reason": reason}])
+    return judged.select(*_ORIGIN, "line_text", *slots, "bad_column", verdict)

@@ -23,26 +23,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(settings), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Names of the folder's entries that match the glob pattern; none if it does not exist."""
+    file_system, location = _locate(spark, join_path(folder, pattern))
+    return [entry.getPath().getName() for entry in file_system.globStatus(location) or []]
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folder's entries; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in the folder has been written."""
-    file_system, location = _locate(spark, join_path(folder, _COMPLETE))
-    file_system.createNewFile(location)
+    touch(spark, join_path(folder, _COMPLETE))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`mark_complete` was called since the folder was last overwritten."""
-    return exists(spark, join_path(folder, _COMPLETE))
+    file_system, location = _locate(spark, join_path(folder, _COMPLETE))
+    return file_system.exists(location)

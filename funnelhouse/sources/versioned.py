@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelhouse.operators.joins import null_safe_join, stack
+from funnelhouse.operators.joins import id_set, null_safe_join, stack
 from funnelhouse.sources.files import is_complete, join_path, list_names, mark_complete
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -53,8 +53,12 @@ class VersionedTable:
         """The last version that was committed."""
         return self._last_complete(_CHANGES)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a committed version, by default the last."""
+    def read(self, version: int | None = None, of_users: DataFrame | None = None) -> DataFrame:
+        """The table as of a committed version, by default the last.
+
+        With ``of_users``, only rows whose ``user_id`` occurs there are read. They are picked right
+        at the scan, so looking up a small batch does not shuffle the table.
+        """
         version = self.version() if version is None else version
         if version == 0:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
@@ -63,11 +67,17 @@ class VersionedTable:
         snapshot = self._last_complete(_SNAPSHOT, up_to=version)
         folders = [self._path(_SNAPSHOT, snapshot)] if snapshot else []
         folders += [self._path(_CHANGES, each) for each in range(snapshot + 1, version + 1)]
+        ids = None if of_users is None else id_set(of_users, "user_id")
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            stored = self._scan(folders)
+            return stored if ids is None else stored.join(ids, "user_id", "left_semi")
+
         if not self.key or len(folders) == 1:
-            return self._live_rows(self._scan(folders))
+            return self._live_rows(scan(folders))
 
         # A key has at most two rows per version, so this window's groups stay tiny.
-        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        base, changes = scan(folders[:1]), scan(folders[1:])
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION), _DELETED)
         newest = changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
         untouched = null_safe_join(base, changes.select(*self.key), self.key, "left_anti")

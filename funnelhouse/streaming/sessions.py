@@ -50,8 +50,7 @@ class OnboardingSessions(StreamJob):
         # Events in one slot as wide as the gap always share a session. Combining them before the
         # shuffle leaves even the busiest user with at most 48 pieces a day to put in order.
         pieces = _combine(batch, time_slot("session_start", self.GAP))
-        touched = batch.select("user_id").distinct()
-        stored = self.sessions.read(version - 1).join(touched, "user_id", "left_semi")
+        stored = self.sessions.read(version - 1, of_users=batch)
         self.sessions.commit(version, self._unite(pieces.unionByName(stored)), deleted=stored)
 
     def _unite(self, pieces: DataFrame) -> DataFrame:

@@ -57,36 +57,27 @@ class StalledOnboarding(StreamJob):
         self.clock.commit(version, batch.agg(F.max("event_time").alias("event_time")))
         self.timelines.commit(version, self._merged_timelines(batch, version))
 
-        overdue_now, overdue_before = self._overdue_before(version), self._overdue_before(version - 1)
-        newly_overdue = any_of(
-            (F.col(time) >= overdue_before) & (F.col(time) < overdue_now) for time in _STEP_TIMES[:-1]
-        )
+        cutoff, last_cutoff = self._cutoff(version), self._cutoff(version - 1)
+        starts = (F.col(move.start.time_column) for move in TRANSITIONS)
+        newly_overdue = any_of((start >= last_cutoff) & (start < cutoff) for start in starts)
         touched = self.timelines.written_in(version)
         silent = self.timelines.read(version - 1).where(newly_overdue)
         affected = touched.unionByName(silent.join(touched, "user_id", "left_anti"))
-        self.stalls.commit(
-            version,
-            self._stalls_of(affected, overdue_now),
-            deleted=self.stalls.read(version - 1).join(touched, "user_id", "left_semi"),
-        )
+        outdated = self.stalls.read(version - 1, of_users=touched)
+        self.stalls.commit(version, self._stalls_of(affected, cutoff), deleted=outdated)
 
-    def _overdue_before(self, version: int) -> Column:
+    def _cutoff(self, version: int) -> Column:
         """A step reached before this time has passed its deadline as of the version."""
         return self.clock.read(version).agg(F.max("event_time") - F.lit(self.PATIENCE)).scalar()
 
     def _merged_timelines(self, batch: DataFrame, version: int) -> DataFrame:
-        return (
-            batch.where(is_funnel_step() & present("user_id"))
-            .groupBy("user_id")
-            .agg(*first_time_per_step())
-            .alias("new")
-            .join(self.timelines.read(version - 1).alias("old"), "user_id", "left")
-            .select(
-                "user_id", *(F.least(f"new.{time}", f"old.{time}").alias(time) for time in _STEP_TIMES)
-            )
-        )
+        steps = batch.where(is_funnel_step() & present("user_id"))
+        new = steps.groupBy("user_id").agg(*first_time_per_step()).alias("new")
+        old = self.timelines.read(version - 1, of_users=steps).alias("old")
+        earliest = (F.least(f"new.{time}", f"old.{time}").alias(time) for time in _STEP_TIMES)
+        return new.join(old, "user_id", "left").select("user_id", *earliest)
 
-    def _stalls_of(self, timelines: DataFrame, overdue_before: Column) -> DataFrame:
+    def _stalls_of(self, timelines: DataFrame, cutoff: Column) -> DataFrame:
         waits = one_row_each(
             {
                 "step_order": move.start.order,
@@ -99,6 +90,6 @@ class StalledOnboarding(StreamJob):
         reached, resumed = F.col("reached_at"), F.col("resumed_at")
         return (
             timelines.select("user_id", waits)
-            .where(reached < overdue_before)
+            .where(reached < cutoff)
             .where(resumed.isNull() | (resumed > reached + F.lit(self.PATIENCE)))
         )

@@ -114,7 +114,10 @@ class UserDimension:
         loaded = stack(parts).groupBy("user_id").agg(
             *(F.max(name).alias(name) for name in self._MERGE_RULES)
         )
-        stored = self.table.read().withColumn("profile", F.when(F.col("has_profile"), profile))
+        touched = stack(rows.select("user_id") for rows in (users, kyc, cards, transactions))
+        stored = self.table.read(of_users=touched).withColumn(
+            "profile", F.when(F.col("has_profile"), profile)
+        )
         merged = (
             loaded.alias("loaded")
             .join(stored.alias("stored"), "user_id", "left")
@@ -152,7 +155,7 @@ class FirstStepEvents:
             .agg(F.min(arrival).alias("loaded"))
             .withColumn("step_order", step_number().cast("long"))
         )
-        stored = self.table.read().select(*self._KEY, arrival.alias("stored"))
+        stored = self.table.read(of_users=events).select(*self._KEY, arrival.alias("stored"))
         improved = (
             earliest.join(stored, list(self._KEY), "left")
             .where(F.col("stored").isNull() | (F.col("loaded") < F.col("stored")))
@@ -188,7 +191,7 @@ class TransactionLedger:
         (
             fct_transactions(transactions)
             .withColumn("transaction_month", month_of("transaction_date"))
-            .hint("rebalance", "transaction_date")
+            .hint("rebalance", "transaction_month")
             .withColumn("load_number", F.lit(load_number))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

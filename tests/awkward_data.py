@@ -143,9 +143,10 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
 
 
 def land(tables: Mapping[str, pa.Table], folder: Path, part: int = 0) -> str:
-    """Add one file to each table in the folder."""
+    """Add one file to each table in the folder. A file appears only when it is complete."""
     for name, table in tables.items():
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, table_folder / f"part-{part}.parquet")
+        pq.write_table(table, table_folder / "_arriving")
+        (table_folder / "_arriving").rename(table_folder / f"part-{part}.parquet")
     return str(folder)

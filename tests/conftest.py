@@ -1,14 +1,14 @@
 import pytest
-from pyspark.sql import SparkSession
 
+from funnelhouse.session import session_builder
 from tests.awkward_data import awkward_tables, land
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("funnelhouse-tests")
+        session_builder("funnelhouse-tests")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -5,7 +5,10 @@ import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -60,6 +63,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class SimulatedStop(Exception):
+    """Stands for the loss of the process in the middle of a job."""
+
+
+@contextmanager
+def stop_at_call(module: ModuleType, function: str, number: int = 1) -> Iterator[None]:
+    """Make the ``number``-th call of a function in the module fail. The others run as usual."""
+    original, calls, stops = getattr(module, function), count(1), []
+
+    def flaky(*args):
+        if next(calls) == number:
+            stops.append(args)
+            raise SimulatedStop
+        return original(*args)
+
+    with patch.object(module, function, flaky):
+        yield
+    assert stops, f"{function} was not called {number} times"
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:
