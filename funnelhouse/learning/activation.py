@@ -38,5 +38,6 @@ def activation_propensity(dim_users: DataFrame, test_from: date) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_HASHED_FEATURES)
-    scored = with_score(hasher.transform(users), hasher.transform(examples), "activated", _SHRINKAGE)
+    users, examples = hasher.transform(users), hasher.transform(examples)
+    scored = with_score(users, examples, "activated", _SHRINKAGE)
     return scored.select("user_id", "split", "activated", "score")

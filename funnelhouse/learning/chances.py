@@ -27,4 +27,5 @@ def with_score(rows: DataFrame, examples: DataFrame, outcome: str, shrinkage: fl
         weightCol="weight", regParam=shrinkage / cases, standardization=False, tol=_TOLERANCE
     )
     model = regression.fit(examples.withColumn("label", F.col(outcome).cast("double")))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    score = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, score.alias("score"))

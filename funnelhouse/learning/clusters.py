@@ -36,7 +36,10 @@ def spend_behaviour_clusters(
             ),
         )
     )
-    profiles = materialize(users.groupBy(*shares).agg(F.count("*").alias("users")))
+    # A fixed order of the profiles makes a rerun draw the same starting centres.
+    profiles = materialize(
+        users.groupBy(*shares).agg(F.count("*").alias("users")).sortWithinPartitions(*shares)
+    )
     profile = F.array(*shares)
 
     few = [row[0] for row in profiles.select(profile).take(segments + 1)]

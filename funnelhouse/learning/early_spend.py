@@ -17,6 +17,7 @@ EARLY_DAYS = 14
 TOTAL_DAYS = 90
 
 _FEWEST_EXAMPLES = 30
+_SHRINKAGE = 0.01
 _MEDIAN_RANK_ERROR = 0.0001
 
 
@@ -31,8 +32,8 @@ def early_spend_prediction(transactions: DataFrame, test_from: date) -> DataFram
     is_open = F.date_add("first_day", TOTAL_DAYS - 1) > F.lit(last_day)
     split = F.when(is_open, "open").when(F.col("first_day") < test_from, "train").otherwise("test")
     users = spend.withColumns({"split": split, "later_eur": F.when(~is_open, F.col("later_eur"))})
-    prediction = _learn_median_spend(users.where(F.col("split") == "train"))
-    return users.select("user_id", "split", "early_eur", "later_eur", prediction.alias("predicted_eur"))
+    prediction = _learn_median_spend(users.where(F.col("split") == "train")).alias("predicted_eur")
+    return users.select("user_id", "split", "early_eur", "later_eur", prediction)
 
 
 def _spend_by_phase(transactions: DataFrame) -> DataFrame:
@@ -74,8 +75,9 @@ def _learn_median_spend(train: DataFrame) -> Column:
         examples = spenders.select(
             array_to_vector(F.array(*features)).alias("features"), target.alias("label")
         )
-        slopes = LinearRegression(solver="normal", regParam=0.01).fit(examples).coefficients
-        fitted = sum((float(slope) * each for slope, each in zip(slopes, features)), fitted)
+        model = LinearRegression(solver="normal", regParam=_SHRINKAGE).fit(examples)
+        slopes = model.coefficients.toArray().tolist()
+        fitted = sum(slope * feature for slope, feature in zip(slopes, features, strict=True))
 
     residuals = train.select((target - fitted).alias("residual"), "later_eur")
     medians = residuals.approxQuantile(["residual", "later_eur"], [0.5], _MEDIAN_RANK_ERROR)

@@ -30,7 +30,9 @@ def inactivity_risk(transactions: DataFrame, train_cutoff: date, test_cutoff: da
     features = array_to_vector(F.array(*map(F.log1p, figures)))
     rows = histories.withColumns({"features": features, "weight": F.lit(1)})
     scored = with_score(rows, rows.where(F.col("split") == "train"), "inactive", _SHRINKAGE)
-    return scored.select("split", "user_id", "transactions_90d", "recency_days", "inactive", "score")
+    return scored.select(
+        "split", "user_id", "transactions_90d", "recency_days", "inactive", "score"
+    )
 
 
 def _histories(transactions: DataFrame, cutoffs: dict[str, date]) -> DataFrame:

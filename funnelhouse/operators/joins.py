@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.columns import all_of, present
 from funnelhouse.functions.times import time_slot
 from funnelhouse.operators.ordered import TIME_BLOCK, last_known, over_blocks, over_keys
-from funnelhouse.operators.skew import LANE, find_hot_keys
+from funnelhouse.operators.skew import LANE, HotKeys, find_hot_keys
 
 # About 50 MB as a hash table.
 _MAX_BROADCAST_IDS = 1_000_000
@@ -39,9 +39,13 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left", "right"] = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """``facts.join(lookup, keys, how)``, with the hot keys of ``facts`` spread over many tasks."""
-    hot = find_hot_keys(facts, keys)
+    """``facts.join(lookup, keys, how)``, with the hot keys of ``facts`` spread over many tasks.
+
+    Pass ``hot`` if those keys are already known. For a right join each must occur in ``facts``.
+    """
+    hot = find_hot_keys(facts, keys) if hot is None else hot
     facts, lookup, join_keys = hot.split(facts, lookup)
     if how != "right" or not hot:
         return facts.join(lookup, join_keys, how).drop(LANE)

@@ -31,8 +31,8 @@ def rake(table: Column, row_totals: Column, column_totals: Column) -> Column:
     return F.aggregate(sweeps, sweep(table), sweep_unless_settled)
 
 
-def _scale_and_transpose(matrix: Column, row_totals: Column) -> Column:
+def _scale_and_transpose(matrix: Column, goals: Column) -> Column:
     def scaled_column(_: Column, index: Column) -> Column:
-        return F.zip_with(matrix, row_totals, lambda row, goal: row[index] / array_total(row) * goal)
+        return F.zip_with(matrix, goals, lambda row, goal: row[index] / array_total(row) * goal)
 
     return F.transform(matrix[0], scaled_column)

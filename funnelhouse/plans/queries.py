@@ -46,7 +46,8 @@ def refresh_warehouse(
 def export_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, and profile every column as read back from the files."""
     csv_dir = output_dir or scratch_folder(spark, "export")
-    return export.column_profile(export.export_raw_tables(read_raw_tables(spark, data_dir), csv_dir))
+    exported = export.export_raw_tables(read_raw_tables(spark, data_dir), csv_dir)
+    return export.column_profile(exported)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from funnelhouse.functions.columns import present
 from funnelhouse.functions.statistics import wilson_interval
 from funnelhouse.functions.times import day_of
 from funnelhouse.operators.raking import array_total, rake
+from funnelhouse.sources.scratch import materialize
 
 
 def _rates(dim_users: DataFrame, *keys: str) -> DataFrame:
@@ -36,7 +37,8 @@ def rates_with_intervals(
     """
     latest_signup = dim_users.agg(day_of(F.max("signup_at"))).scalar()
     is_recent = F.datediff(latest_signup, day_of("signup_at")) < recent_days
-    cohorts = F.when(is_recent, F.lit(["all", f"last_{recent_days}_days"])).otherwise(F.lit(["all"]))
+    both = F.lit(["all", f"last_{recent_days}_days"])
+    cohorts = F.when(is_recent, both).otherwise(F.lit(["all"]))
     members = (
         dim_users.where(present(segment))
         .withColumn("cohorts", cohorts)
@@ -59,13 +61,14 @@ def survival_curve(dim_users: DataFrame, cards: DataFrame, segment: str = "devic
 
     from_the_end = Window.partitionBy(segment).orderBy(F.desc("day_no"))
     from_the_start = Window.partitionBy(segment).orderBy("day_no")
+    at_risk = F.sum("leaving").over(from_the_end)
     still_waiting = F.product(1 - F.col("activations") / F.col("at_risk")).over(from_the_start)
     return (
         dim_users.where(present("signup_at", segment))
         .withColumn("day_no", day_no)
         .groupBy(segment, "day_no")
         .agg(F.count("*").alias("leaving"), F.count("card_activated_at").alias("activations"))
-        .select(segment, "day_no", F.sum("leaving").over(from_the_end).alias("at_risk"), "activations")
+        .select(segment, "day_no", at_risk.alias("at_risk"), "activations")
         .where(F.col("activations") > 0)
         .withColumn("activated_share", 1 - still_waiting)
     )
@@ -85,40 +88,29 @@ def mix_adjusted_rates(
         & F.col("device").isin(*devices)
         & present("user_id", "marketing_channel")
     )
-    cells = _rates(population, "marketing_channel", "country", "device")
-
-    def total(figure: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(figure)))
-
-    def overall(attribute: str, values: Sequence[str]) -> Column:
-        totals = (total("users", F.col(attribute) == value) for value in values)
-        return cells.agg(F.array(*totals)).scalar()
-
-    def table_of(figure: str) -> Column:
-        def row(country: str) -> Column:
-            here = F.col("country") == country
-            return F.array(*(total(figure, here & (F.col("device") == each)) for each in devices))
-
-        return F.array(*map(row, countries))
-
-    weights = rake(F.col("cell_users"), F.col("country_totals"), F.col("device_totals"))
-    weighted = F.zip_with(F.flatten(weights), F.flatten("cell_rates"), lambda w, rate: w * rate)
-    adjusted = array_total(weighted) / array_total(F.col("country_totals"))
+    cells = materialize(_rates(population, "marketing_channel", "country", "device"))
+
+    def overall(attribute: str) -> Column:
+        totals = sorted(cells.groupBy(attribute).agg(F.sum("users")).collect())
+        return F.lit([float(users) for _, users in totals]).cast("array<double>")
+
+    # A channel's cells in order of country and device, cut into one row per country.
+    width = len(devices)
+    rows = (F.slice("cells.users", 1 + index * width, width) for index in range(len(countries)))
+    country_totals = overall("country")
+    weights = F.flatten(rake(F.array(*rows), country_totals, overall("device")))
+    weighted = F.zip_with(weights, "cells.activation_rate", lambda weight, rate: weight * rate)
+    adjusted = array_total(weighted) / array_total(country_totals)
+    has_every_pair = F.size("cells") == len(countries) * width
+
+    cell = F.struct("country", "device", "users", "activation_rate")
     return (
         cells.groupBy("marketing_channel")
         .agg(
             F.sum("users").alias("users"),
             (F.sum("activated") / F.sum("users")).alias("activation_rate"),
-            (F.count("*") == len(countries) * len(devices)).alias("has_every_pair"),
-            table_of("users").alias("cell_users"),
-            table_of("activation_rate").alias("cell_rates"),
-        )
-        .withColumn("country_totals", overall("country", countries))
-        .withColumn("device_totals", overall("device", devices))
-        .select(
-            "marketing_channel",
-            "users",
-            "activation_rate",
-            F.when(F.col("has_every_pair"), adjusted).alias("adjusted_rate"),
+            F.sort_array(F.collect_list(cell)).alias("cells"),
         )
+        .withColumn("adjusted_rate", F.when(has_every_pair, adjusted))
+        .drop("cells")
     )

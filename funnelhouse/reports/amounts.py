@@ -87,6 +87,7 @@ def log_card_payments(transactions: DataFrame) -> DataFrame:
         (F.col("transaction_type") == CARD_PAYMENT) & (F.col("amount_eur") > 0) & present(*keys)
     )
     quartiles = {"q1_log": 0.25, "median_log": 0.5, "q3_log": 0.75}
-    return exact_quantiles(count_values(payments, keys, F.ln("amount_eur")), keys, quartiles).select(
+    logarithms = count_values(payments, keys, F.ln("amount_eur"))
+    return exact_quantiles(logarithms, keys, quartiles).select(
         *keys, "n", *quartiles, F.exp("mean").alias("geometric_mean_eur")
     )

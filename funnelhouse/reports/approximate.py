@@ -1,4 +1,4 @@
-"""Figures in bounded memory, from summaries that can be merged instead of from all distinct rows."""
+"""Figures in bounded memory, from small summaries that can be merged."""
 
 from collections.abc import Sequence
 from math import ceil

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.domain import SEGMENT_COLUMNS, STEPS, TRANSITIONS, VIEWED_SIGNUP, Stage, Step
+from funnelhouse.domain import SEGMENT_COLUMNS, TRANSITIONS, VIEWED_SIGNUP, Stage, Step
 from funnelhouse.functions.columns import one_row_each, or_zero, present
 from funnelhouse.functions.money import sum_euros
 from funnelhouse.functions.statistics import percent, ratio
@@ -77,9 +77,8 @@ def step_duration_medians(
     per_move = one_row_each(
         {"transition_order": move.order, "hours": F.col(move.column)} for move in TRANSITIONS
     )
-    durations = (
-        timelines(events).join(users.where(present(*segments)), "user_id").select(*segments, per_move)
-    )
+    members = users.where(present(*segments))
+    durations = timelines(events).join(members, "user_id").select(*segments, per_move)
     keys = [*segments, "transition_order"]
     medians = exact_quantiles(count_values(durations, keys, "hours"), keys, {"median_hours": 0.5})
     return medians.withColumnsRenamed({"n": "users", "mean": "avg_hours"})

@@ -50,7 +50,7 @@ def type_share_by_tenure(
 ) -> DataFrame:
     """Each type's share by count and by amount, among ``new``, ``mature`` and ``unknown`` users.
 
-    Tenure is judged at the time of each transaction, and is unknown if either time is missing.
+    Tenure is taken at the time of each transaction, and is unknown if either time is missing.
     """
     is_new = F.col("transaction_time") < F.col("signup_at") + F.lit(mature_after)
     tenure = F.when(is_new, "new").when(~is_new, "mature").otherwise("unknown")
@@ -144,12 +144,11 @@ def rfm_segments(transactions: DataFrame, levels: int = 5) -> DataFrame:
         )
     )
     metrics = ("last_day", "transactions", "cents")
-    values = per_user.select(one_row_each({"metric": name, "value": F.col(name)} for name in metrics))
+    per_metric = one_row_each({"metric": name, "value": F.col(name)} for name in metrics)
+    counts = count_values(per_user.select(per_metric), ["metric"], "value")
     # A user scores above k exactly if their value exceeds the one at this rank.
-    ranks = {
-        f"top_of_{k}": lambda n, k=k: F.ceil(n * k / levels) - 1 for k in range(1, levels + 1)
-    }
-    found = order_statistics(count_values(values, ["metric"], "value"), ["metric"], ranks).collect()
+    ranks = {f"top_of_{k}": lambda n, k=k: F.ceil(n * k / levels) - 1 for k in range(1, levels + 1)}
+    found = order_statistics(counts, ["metric"], ranks).collect()
     tops = {row.metric: [row[name] for name in ranks] for row in found}
 
     def score(metric: str) -> Column:

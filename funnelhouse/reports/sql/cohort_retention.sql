@@ -6,7 +6,8 @@ WITH members AS (
 triangle AS (
     SELECT signup_month, count(*) AS cohort_users,
         unnest(generate_series(
-            0, date_diff('month', signup_month, (SELECT max(transaction_time) FROM raw_transactions))
+            0,
+            date_diff('month', signup_month, (SELECT max(transaction_time) FROM raw_transactions))
         ))::INT AS months_since
     FROM members
     GROUP BY signup_month

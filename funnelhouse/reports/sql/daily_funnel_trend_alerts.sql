@@ -8,4 +8,6 @@ SELECT *,
 FROM {{ daily_series }}
 WINDOW
     this_week AS (PARTITION BY step_name ORDER BY event_date ROWS 6 PRECEDING),
-    last_week AS (PARTITION BY step_name ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    last_week AS (
+        PARTITION BY step_name ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+    )

@@ -1,6 +1,7 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY))::DATE
-        AS event_date
+    SELECT unnest(
+        generate_series(min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY)
+    )::DATE AS event_date
     FROM raw_funnel_events
 )
 SELECT event_date, steps.step_name, count(DISTINCT user_id) AS users

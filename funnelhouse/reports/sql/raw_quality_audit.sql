@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT 'raw_users' AS table_name, user_id, signup_at AS main_time,
         device IN ('iOS', 'Android', 'Web') AS good_code,
-        row_number() OVER (PARTITION BY user_id, signup_at, country, device, marketing_channel) AS copy
+        row_number() OVER (PARTITION BY user_id, signup_at, country, device, marketing_channel)
+            AS copy
     FROM raw_users
     UNION ALL
     SELECT 'raw_kyc', user_id, kyc_started_at, kyc_status IN ('APPROVED', 'FAILED', 'PENDING'),
@@ -20,7 +21,8 @@ WITH records AS (
         )
     FROM raw_transactions
     UNION ALL
-    SELECT 'raw_funnel_events', user_id, event_time, step_name IN (SELECT step_name FROM {{ steps }}),
+    SELECT 'raw_funnel_events', user_id, event_time,
+        step_name IN (SELECT step_name FROM {{ steps }}),
         row_number() OVER (PARTITION BY user_id, step_order, step_name, event_time)
     FROM raw_funnel_events
 ),

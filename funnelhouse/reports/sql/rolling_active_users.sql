@@ -4,8 +4,9 @@ WITH active AS (
     WHERE user_id IS NOT NULL AND transaction_time IS NOT NULL
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY))::DATE
-        AS activity_date
+    SELECT unnest(
+        generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY)
+    )::DATE AS activity_date
     FROM active
 )
 SELECT activity_date,

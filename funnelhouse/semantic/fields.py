@@ -23,11 +23,16 @@ def to_column(expression: Expression) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """A value of each row of one view, to group or filter by."""
+    """A value of each row of one view, to group or filter by.
+
+    Set ``few_values`` if even the busiest user has no more than a few thousand different values.
+    That saves the search for busy users and never changes a result.
+    """
 
     name: str
     view: str
     expression: Expression
+    few_values: bool = False
 
 
 @dataclass(frozen=True, eq=False)

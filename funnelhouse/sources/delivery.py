@@ -166,7 +166,7 @@ def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], object]) -> Column:
 
 
 def _typed_with_verdict(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Fill the slots of lines that carry their file's layout, and judge each line."""
+    """Fill the slots of lines that carry their file's layout, and find each line's fault."""
     slots = _slots(*feeds)
     text = {slot: F.col(f"{slot}_text") for slot in slots}
     picked = {f"{slot}_text": F.get("fields", F.col(f"{slot}_index")) for slot in slots}
@@ -180,8 +180,12 @@ def _typed_with_verdict(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     unreadable = {slot: text[slot].isNotNull() & ~present(slot) for slot in slots}
 
     def first_unreadable(feed: Feed) -> Column:
-        checked = {slot: each for slot, each in _slots(feed).items() if each.dataType != StringType()}
-        return F.coalesce(*(F.when(unreadable[slot], each.name) for slot, each in checked.items()))
+        failures = (
+            F.when(unreadable[slot], field.name)
+            for slot, field in _slots(feed).items()
+            if field.dataType != StringType()
+        )
+        return F.coalesce(*failures)
 
     fits_header = F.size("fields") == F.col("width")
     reason = (
@@ -192,8 +196,8 @@ def _typed_with_verdict(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     if FUNNEL_EVENTS in feeds:
         step = next(slot for slot in slots if _column_in(slot, FUNNEL_EVENTS) == "step_order")
         reason = reason.when(_is_of(FUNNEL_EVENTS) & ~present(step), MISSING_STEP_ORDER)
-    judged = typed.withColumn("bad_column", F.when(fits_header, _per_feed(feeds, first_unreadable)))
+    typed = typed.withColumn("bad_column", F.when(fits_header, _per_feed(feeds, first_unreadable)))
     # As the output of a generator the reason is computed once. As a plain column, a filter on it
     # would be pushed down with its definition written out, splitting the line again per field.
     verdict = one_row_each([{"reason": reason}])
-    return judged.select(*_ORIGIN, "line_text", *slots, "bad_column", verdict)
+    return typed.select(*_ORIGIN, "line_text", *slots, "bad_column", verdict)

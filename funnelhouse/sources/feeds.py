@@ -106,7 +106,9 @@ class RawTables(NamedTuple):
         return zip(FEEDS, self, strict=True)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | str
+) -> DataFrame:
     """The landed table ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
     return spark.read.schema(schema).parquet(join_path(data_dir, f"{name}.parquet"))
 

@@ -16,7 +16,7 @@ split AS (
 ),
 bound AS (
     SELECT line.file_id, line.line_no, line.feed, line.line_text, columns,
-        coalesce(list_bool_and([len([h FOR h IN header.fields IF h = c]) = 1 FOR c IN columns]), false)
+        list_bool_and([len([h FOR h IN header.fields IF h = c]) = 1 FOR c IN columns]) IS TRUE
             AS good_header,
         len(line.fields) = len(header.fields) AS good_width,
         [CASE WHEN v NOT IN ('', 'NA', 'N/A', 'NaN', 'NULL') THEN v END
@@ -42,7 +42,9 @@ faults AS (
             regexp_full_match(content, '-?[0-9]+(\.[0-9]{1,2})?')
             AND try_cast(split_part(content, '.', 1) AS BIGINT) IS NOT NULL
         WHEN regexp_matches(name, '_(at|time)$') THEN
-            regexp_full_match(content, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+            regexp_full_match(
+                content, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+            )
             AND content NOT LIKE '0000%'
             AND try_cast(content AS TIMESTAMP) IS NOT NULL
         ELSE true

@@ -1,7 +1,7 @@
 """Streaming jobs as functions of a session and a folder of landed tables.
 
 Each consumes the files that have arrived, stops, and returns its stored result. Called again with
-the same ``output_dir``, it resumes with the files that are new. The default is a new scratch folder.
+the same ``output_dir``, it resumes with the new files. The default is a new scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -7,8 +7,8 @@ WITH moments AS (
 ),
 numbered AS (
     SELECT *,
-        count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY user_id ORDER BY event_time)
-            AS session_no
+        count(*) FILTER (pause > INTERVAL 30 MINUTES)
+            OVER (PARTITION BY user_id ORDER BY event_time) AS session_no
     FROM moments
 )
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,

@@ -28,7 +28,7 @@ class HourlySpend(StreamJob):
     """Keeps count, total and largest amount per hour and transaction type.
 
     A row without a time, or loaded more than ``MAX_DAYS_LATE`` days after its date, goes to a side
-    table. Lateness is judged on the row itself: a watermark would depend on the order of arrival
+    table. Lateness is read from the row itself: a watermark would depend on the order of arrival
     and drop rows without a trace. The state is one small record per hour and type.
     """
 

@@ -111,9 +111,9 @@ class UserDimension:
             card_summary(cards, arrival),
             transaction_summary(transactions, arrival),
         ]
-        loaded = stack(parts).groupBy("user_id").agg(
-            *(F.max(name).alias(name) for name in self._MERGE_RULES)
-        )
+        # Each part fills its own columns, so the maximum lays a user's parts side by side.
+        side_by_side = (F.max(name).alias(name) for name in self._MERGE_RULES)
+        loaded = stack(parts).groupBy("user_id").agg(*side_by_side)
         touched = stack(rows.select("user_id") for rows in (users, kyc, cards, transactions))
         stored = self.table.read(of_users=touched).withColumn(
             "profile", F.when(F.col("has_profile"), profile)
@@ -141,13 +141,16 @@ class UserDimension:
 class FirstStepEvents:
     """A funnel table with exactly one event per user and step: the earliest, whenever it came."""
 
+    _SCHEMA = f"{FCT_FUNNEL_SCHEMA}, load_date date"
     _KEY = ("user_id", "step_order")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, f"{FCT_FUNNEL_SCHEMA}, load_date date", self._KEY)
+        self.table = VersionedTable(spark, folder, self._SCHEMA, self._KEY)
 
     def upsert(self, load_number: int, events: DataFrame) -> None:
         """Insert new pairs of user and step, and update those that get an earlier event."""
+        if load_number <= self.table.version():
+            return
         arrival = F.struct("event_time", "load_date")
         earliest = (
             events.where(is_funnel_step() & present("user_id", "event_time"))

@@ -59,7 +59,9 @@ class _Dice(random.Random):
         return at(anchor) + self.choice(_OFFSETS)
 
     def amount(self) -> float | None:
-        return self.choice([None, 0.0, 0.1, 0.2, -12.5, 12345678.9, *[self.randrange(9000) / 100] * 14])
+        if self.random() < 0.7:
+            return self.randrange(9000) / 100
+        return self.choice([None, 0.0, 0.1, 0.2, -12.5, 12345678.9])
 
     def row(self, feed: str, user: int | None) -> tuple:
         time = self.time(user)

@@ -2,6 +2,7 @@ import pytest
 
 from funnelhouse.session import session_builder
 from tests.awkward_data import awkward_tables, land
+from tests.support import AS_IF_LARGE, sample_dir, settings
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,13 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     no_rows = {name: table.slice(0, 0) for name, table in awkward_tables(seed=1).items()}
     return land(no_rows, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_dir(request, spark, awkward_dir):
+    """The sample tables, and then the awkward ones treated as if they were large."""
+    if request.param == "sample":
+        yield sample_dir("sf0.01")
+    else:
+        with settings(spark, AS_IF_LARGE):
+            yield awkward_dir

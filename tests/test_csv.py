@@ -34,8 +34,8 @@ def test_splitting_undoes_the_standard_csv_writer(spark, records):
 
 
 def test_a_very_long_quoted_field_is_split_whole(spark):
-    line = '1,"' + 'x,""' * 200_000 + '",2'
-    [(fields,)] = rows_of(frame(spark, "line string", [(line,)]).select(split_fields(F.col("line"))))
+    lines = frame(spark, "line string", [('1,"' + 'x,""' * 200_000 + '",2',)])
+    [(fields,)] = rows_of(lines.select(split_fields(F.col("line"))))
     assert list(map(len, fields)) == [1, 800_000, 1]
 
 
@@ -105,7 +105,8 @@ def test_a_delivery_must_hold_every_feed(spark, tmp_path):
 
 
 def test_an_export_keeps_every_value_but_empty_text(spark, awkward_dir, tmp_path):
-    texts = ["a\nb", "a\r\nb", "\r", " a ", '"', '""', "\\", '\\"', "NULL", "\x00", "#", "x" * 50_000]
+    texts = ["a\nb", "a\r\nb", "\r", " a ", '"', '""', "\\", '\\"', "NULL", "\x00", "#"]
+    texts.append("x" * 50_000)
     times = [at("0001-01-01"), at("1582-10-10"), at("2024-03-31 02:30:00.000001")]
     rows = [(-(2**63), time, 1e13 + 0.01, text, text, text) for text in texts for time in times]
     transactions = frame(spark, TRANSACTIONS.schema, [*rows, *rows, (None,) * 6])

@@ -9,6 +9,7 @@ from funnelhouse.functions.money import sum_euros
 from funnelhouse.functions.statistics import two_proportion_z, wilson_interval
 from tests.support import at, frame, rows_of, settings
 
+HOUR = timedelta(hours=1)
 NOON, EVENING = at("2024-01-01 12:00"), at("2024-01-01 20:00")
 
 
@@ -20,7 +21,7 @@ def test_times_in_a_daylight_saving_gap_ignore_the_session_zone(spark, zone):
             times.seconds_between("start", "end"),
             times.seconds_between("end", "start"),
             times.hour_start("end"),
-            times.time_slot("end", timedelta(hours=1)) - times.time_slot("start", timedelta(hours=1)),
+            times.time_slot("end", HOUR) - times.time_slot("start", HOUR),
         )
         assert rows_of(result) == [(5400.000001, -5400.000001, at("2024-03-31 02:00"), 1)]
 

@@ -28,7 +28,7 @@ def any_scale(spark, request):
 def timed_rows(seed: int, count: int, keys: list) -> list[tuple]:
     dice = random.Random(seed)
     times = [None, *(START + timedelta(minutes=20 * step) for step in range(40))]
-    return [(dice.choice(keys), dice.choice(times), dice.choice([None, 1, 2])) for _ in range(count)]
+    return [tuple(map(dice.choice, (keys, times, [None, 1, 2]))) for _ in range(count)]
 
 
 def one_per_key_and_time(rows: list[tuple]) -> list[tuple]:
@@ -39,7 +39,7 @@ def one_per_key_and_time(rows: list[tuple]) -> list[tuple]:
 def test_salted_join_equals_a_plain_join(spark, any_scale, how):
     fact_rows = [(1, 0)] * 40 + [(None, n) for n in range(30)] + [(2, 1), (3, 1)] + [(7, 1)] * 20
     facts = frame(spark, "id long, fact int", fact_rows)
-    lookup = frame(spark, "id int, name string", [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (None, "e")])
+    lookup = frame(spark, "id int, name string", zip([1, 1, 2, 4, None], "abcde", strict=True))
     assert_rows(joins.salted_join(facts, lookup, ["id"], how), facts.join(lookup, "id", how))
 
 

@@ -33,7 +33,8 @@ def test_every_version_reads_as_its_changes_applied_in_order(spark, table):
     states = [{}]
     for version, (rows, deleted) in enumerate(batches, start=1):
         commit(table, version, rows.items(), deleted)
-        states.append({key: value for key, value in states[-1].items() if key not in deleted} | rows)
+        kept = {key: value for key, value in states[-1].items() if key not in deleted}
+        states.append(kept | rows)
     for version, state in enumerate(states):
         assert rows_of(table.read(version)) == rows_of(state.items())
     wanted = frame(spark, "user_id long", [(2,), (2,), (9,)])

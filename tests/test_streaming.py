@@ -106,7 +106,8 @@ def test_a_silent_user_stalls_and_a_late_event_withdraws_the_stall(spark, tmp_pa
         [(1, "STARTED_REGISTRATION", deadline + tick)],
         [(1, "STARTED_REGISTRATION", deadline)],
     ]
-    assert list(results_after_each(spark, queries.stream_stalled_onboarding, tmp_path, batches)) == [
+    results = results_after_each(spark, queries.stream_stalled_onboarding, tmp_path, batches)
+    assert list(results) == [
         [],
         [(1, 1, "VIEWED_SIGNUP", NOON, None)],
         [(1, 1, "VIEWED_SIGNUP", NOON, NOON + deadline + tick)],

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +13,7 @@ from funnelhouse.plans.dashboard import CHARTS, publish_dashboard
 from funnelhouse.sources import csv_export, versioned
 from funnelhouse.sources.feeds import FUNNEL_EVENTS, read_raw_tables
 from funnelhouse.warehouse import incremental, models, queries, store
+from tests.awkward_data import awkward_tables, land
 from tests.support import (
     SimulatedStop,
     assert_matches_sql,
@@ -81,20 +83,38 @@ def test_the_dashboard_publishes_each_report_in_full(spark, raw, awkward_dir, tm
         assert_matches_sql(table, sql_definition(name), awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def exported_dir(tmp_path_factory):
+    """The awkward tables as they come back from CSV, where empty text is null."""
+
+    def without_empty_text(table):
+        rows = [
+            {column: None if value == "" else value for column, value in row.items()}
+            for row in table.to_pylist()
+        ]
+        return pa.Table.from_pylist(rows, table.schema)
+
+    tables = {name: without_empty_text(table) for name, table in awkward_tables(seed=1).items()}
+    return land(tables, tmp_path_factory.mktemp("exported"))
+
+
 def run_daily(raw, folder):
     return daily.daily_refresh(raw, folder / "csv", folder / "warehouse", retry_delay=timedelta(0))
 
 
-def test_the_daily_run_retries_each_task_once(raw, awkward_dir, tmp_path):
-    with stop_at_call(csv_export, "touch", number=3), stop_at_call(store, "mark_complete", number=2):
-        assert_warehouse_of(run_daily(raw, tmp_path), awkward_dir)
+def test_the_daily_run_retries_each_task_once(raw, exported_dir, tmp_path):
+    with (
+        stop_at_call(csv_export, "touch", number=3),
+        stop_at_call(store, "mark_complete", number=2),
+    ):
+        assert_warehouse_of(run_daily(raw, tmp_path), exported_dir)
 
 
-def test_the_daily_run_does_not_refresh_after_a_failed_export(raw, awkward_dir, tmp_path):
+def test_the_daily_run_does_not_refresh_after_a_failed_export(raw, exported_dir, tmp_path):
     with pytest.raises(Exception, match="card_type"):
         run_daily(raw._replace(cards=raw.cards.drop("card_type")), tmp_path)
     assert not (tmp_path / "warehouse").exists()
-    assert_warehouse_of(run_daily(raw, tmp_path), awkward_dir)
+    assert_warehouse_of(run_daily(raw, tmp_path), exported_dir)
 
 
 @pytest.mark.parametrize("name", ["quarantine_csv_lines", "refresh_warehouse", "export_raw_csv"])
