@@ -1,6 +1,6 @@
 """Equality, as-of and time-range joins that stay parallel when one key holds most rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
 from typing import Literal
@@ -58,13 +58,17 @@ def salted_join(
     )
 
 
-def id_set(rows: DataFrame, id_column: str) -> DataFrame:
-    """The distinct values of a numeric id, to semi-join a large table with.
+def id_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a large table whose numeric id occurs in ``wanted``.
 
-    They are counted first, and marked for broadcast only if they are few.
+    The ids are measured first. Their range is pushed down to the scan, and they are broadcast
+    only if they are few.
     """
-    ids = rows.select(id_column).distinct()
-    return F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
+    ids = wanted.select(id_column).distinct()
+    count, low, high = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
+    ids = F.broadcast(ids) if count <= _MAX_BROADCAST_IDS else ids
+    in_range = F.col(id_column).between(low, high)
+    return lambda rows: rows.where(in_range).join(ids, id_column, "left_semi")
 
 
 def asof_join(

@@ -7,49 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.domain import SEGMENT_COLUMNS
-from funnelhouse.functions.columns import present
+from funnelhouse.functions.columns import or_zero, present
 from funnelhouse.functions.steps import is_funnel_step
 from funnelhouse.functions.times import day_of, enclosing_periods, month_of
-from funnelhouse.sources.files import join_path
+from funnelhouse.sources.versioned import VersionedTable
 
 # 2^15 registers give a standard error of 0.6%, so an error of 5% is over eight deviations away.
 _SKETCH_BITS = 15
-_SUMMARY_TABLE = "daily_activity"
-_SUMMARY_SCHEMA = "activity_date date, transactions long, users_sketch binary"
 
 
-def store_daily_summaries(transactions: DataFrame, output_dir: str) -> None:
-    """Replace the stored summaries: per day, the row count and a HyperLogLog sketch of its users.
+class DailyActivity:
+    """A stored summary per day: its number of transactions and a HyperLogLog sketch of its users.
 
-    A summary takes at most 33 KB, however many users were active.
+    A summary takes at most 33 KB, however many users were active. Summaries merge, so late rows are
+    added to their old days, and any period is answered, without rereading a transaction.
     """
-    (
-        transactions.where(present("user_id", "transaction_time"))
-        .groupBy(day_of("transaction_time").alias("activity_date"))
-        .agg(
-            F.count("*").alias("transactions"),
-            F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users_sketch"),
-        )
-        .write.mode("overwrite")
-        .parquet(join_path(output_dir, _SUMMARY_TABLE))
-    )
-
 
-def read_daily_summaries(spark: SparkSession, output_dir: str) -> DataFrame:
-    """What :func:`store_daily_summaries` stored."""
-    return spark.read.schema(_SUMMARY_SCHEMA).parquet(join_path(output_dir, _SUMMARY_TABLE))
+    _SCHEMA = "activity_date date, transactions long, users_sketch binary"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = VersionedTable(spark, folder, self._SCHEMA, key=["activity_date"])
 
-def active_users(daily_summaries: DataFrame) -> DataFrame:
-    """Exact transactions and estimated users per day, week, month and year."""
-    return (
-        daily_summaries.select("*", enclosing_periods("activity_date"))
-        .groupBy("grain", "period_start")
-        .agg(
-            F.sum("transactions").alias("transactions"),
-            F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("approx_users"),
+    def add(self, load_number: int, transactions: DataFrame) -> None:
+        """Merge a load into the summaries of its days. Loads are numbered from 1 and count once."""
+        loaded = (
+            transactions.where(present("user_id", "transaction_time"))
+            .groupBy(day_of("transaction_time").alias("activity_date"))
+            .agg(
+                F.count("*").alias("new_transactions"),
+                F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("new_sketch"),
+            )
+        )
+        merged = loaded.join(self.table.read(), "activity_date", "left").withColumns(
+            {
+                "transactions": F.col("new_transactions") + or_zero("transactions"),
+                "users_sketch": F.coalesce(F.hll_union("new_sketch", "users_sketch"), "new_sketch"),
+            }
+        )
+        self.table.commit(load_number, merged)
+
+    def active_users(self) -> DataFrame:
+        """Exact transactions and estimated users per day, week, month and year."""
+        return (
+            self.table.read()
+            .select("*", enclosing_periods("activity_date"))
+            .groupBy("grain", "period_start")
+            .agg(
+                F.sum("transactions").alias("transactions"),
+                F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("approx_users"),
+            )
         )
-    )
 
 
 def funnel_cube(

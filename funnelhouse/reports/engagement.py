@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from funnelhouse.domain import CARD_PAYMENT
 from funnelhouse.functions.columns import one_row_each, or_zero, present
-from funnelhouse.functions.money import to_euros
+from funnelhouse.functions.money import sum_cents, to_euros
 from funnelhouse.functions.statistics import ratio
-from funnelhouse.functions.times import day_of, month_of, months_apart
+from funnelhouse.functions.times import month_of, months_apart
 from funnelhouse.operators.calendar import along_calendar, fill_gaps
 from funnelhouse.operators.joins import stack
-from funnelhouse.reports.spend import spend_per_user_and_month
+from funnelhouse.sources.scratch import materialize
 
 _ROLLING_DAYS = {"active_1d": 1, "active_7d": 7, "active_30d": 30}
 
@@ -82,6 +82,23 @@ def growth_accounting(transactions: DataFrame) -> DataFrame:
     return fill_gaps(monthly, month, "month").withColumn("lapsed_users", lapsed)
 
 
+def _active_days(transactions: DataFrame) -> DataFrame:
+    """Each user's distinct ``activity_date``, partitioned by user.
+
+    A month's days cross the network as the bits of one number, and are unpacked afterwards.
+    """
+    day_bit = F.expr("shiftleft(1, dayofmonth(CAST(transaction_time AS DATE)) - 1)")
+    return (
+        transactions.where(present("user_id", "transaction_time"))
+        .groupBy("user_id", month_of("transaction_time").alias("month"))
+        .agg(F.bit_or(day_bit).alias("days"))
+        .repartition("user_id")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.bit_get("days", "offset") == 1)
+        .select("user_id", F.date_add("month", "offset").alias("activity_date"))
+    )
+
+
 def rolling_active_users(transactions: DataFrame) -> DataFrame:
     """Exact users active in the last 1, 7 and 30 days, for every day, with their ``stickiness``.
 
@@ -92,9 +109,7 @@ def rolling_active_users(transactions: DataFrame) -> DataFrame:
     day = "activity_date"
     next_day = F.lead(day).over(Window.partitionBy("user_id").orderBy(day))
     stretches = (
-        transactions.where(present("user_id", "transaction_time"))
-        .select("user_id", day_of("transaction_time").alias(day))
-        .distinct()
+        _active_days(transactions)
         .withColumn("gap", F.least(F.datediff(next_day, day), F.lit(max(_ROLLING_DAYS.values()))))
         .groupBy(day, "gap")
         .agg(F.count("*").alias("users"))
@@ -132,21 +147,23 @@ def cohort_retention(transactions: DataFrame, users: DataFrame) -> DataFrame:
     members = users.where(present("user_id", "signup_at")).select(
         "user_id", month_of("signup_at").alias("signup_month")
     )
-    last_month = transactions.agg(month_of(F.max("transaction_time"))).scalar()
+    # Transactions of no cohort stay in this small table, because they too can be the latest.
+    activity = materialize(
+        transactions.where(present("transaction_time"))
+        .groupBy("user_id", month_of("transaction_time").alias("month"))
+        .agg(sum_cents().alias("cents"))
+        .join(members, "user_id", "left")
+        .groupBy("signup_month", "month")
+        .agg(F.count("*").alias("active_users"), F.sum("cents").alias("cents"))
+        .withColumn("months_since", months_apart("signup_month", "month"))
+    )
     triangle = (
         members.groupBy("signup_month")
         .agg(F.count("*").alias("cohort_users"))
-        .withColumn("age", months_apart("signup_month", last_month))
+        .withColumn("age", months_apart("signup_month", activity.agg(F.max("month")).scalar()))
         .where(F.col("age") >= 0)
         .withColumn("months_since", F.explode(F.sequence(F.lit(0), "age")))
     )
-    activity = (
-        spend_per_user_and_month(transactions)
-        .join(members, "user_id")
-        .withColumn("months_since", months_apart("signup_month", "transaction_month"))
-        .groupBy("signup_month", "months_since")
-        .agg(F.count("*").alias("active_users"), F.sum("cents").alias("cents"))
-    )
 
     size, active = F.col("cohort_users"), or_zero("active_users")
     so_far = Window.partitionBy("signup_month").orderBy("months_since")

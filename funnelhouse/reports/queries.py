@@ -267,9 +267,9 @@ def approx_active_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a small summary per day, and estimate active users at every grain from those alone."""
-    output_dir = output_dir or scratch_folder(spark, "activity")
-    approximate.store_daily_summaries(fct_transactions(spark, data_dir), output_dir)
-    return approximate.active_users(approximate.read_daily_summaries(spark, output_dir))
+    activity = approximate.DailyActivity(spark, output_dir or scratch_folder(spark, "activity"))
+    activity.add(1, fct_transactions(spark, data_dir))
+    return activity.active_users()
 
 
 def approx_funnel_cube(spark: SparkSession, data_dir: str) -> DataFrame:

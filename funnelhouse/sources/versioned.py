@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelhouse.operators.joins import id_set, null_safe_join, stack
+from funnelhouse.operators.joins import id_filter, null_safe_join, stack
 from funnelhouse.sources.files import is_complete, join_path, list_names, mark_complete
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -28,7 +28,8 @@ class VersionedTable:
     Args:
         spark: the session to read with.
         folder: where the table lives.
-        schema: its columns, as a DDL string.
+        schema: its columns, as a DDL string. Files are sorted by the first, so that Parquet's
+            statistics let a filter on that column skip most of the data.
         key: the columns that identify a row, in which null is a value. Without a key, rows are
             only ever added.
         snapshot_every: the number of versions between full copies.
@@ -67,11 +68,10 @@ class VersionedTable:
         snapshot = self._last_complete(_SNAPSHOT, up_to=version)
         folders = [self._path(_SNAPSHOT, snapshot)] if snapshot else []
         folders += [self._path(_CHANGES, each) for each in range(snapshot + 1, version + 1)]
-        ids = None if of_users is None else id_set(of_users, "user_id")
+        pick = None if of_users is None else id_filter(of_users, "user_id")
 
         def scan(folders: Sequence[str]) -> DataFrame:
-            stored = self._scan(folders)
-            return stored if ids is None else stored.join(ids, "user_id", "left_semi")
+            return pick(self._scan(folders)) if pick else self._scan(folders)
 
         if not self.key or len(folders) == 1:
             return self._live_rows(scan(folders))
@@ -102,9 +102,8 @@ class VersionedTable:
             return
         self._write(_CHANGES, version, rows, deleted)
         if version % self._snapshot_every == 0:
-            # Sorted files have narrow Parquet statistics, so reads by key skip most of them.
             order = self.key or self.schema.fieldNames()
-            self._write(_SNAPSHOT, version, self.read(version).orderBy(*order))
+            self._write(_SNAPSHOT, version, self.read(version).repartitionByRange(*order))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither the last two versions nor later ones need, for a retention job."""
@@ -127,6 +126,7 @@ class VersionedTable:
         (
             stack(parts)
             .select(*declared, F.lit(version).cast("long").alias(_VERSION), _DELETED)
+            .sortWithinPartitions(self.schema.fieldNames()[0])
             .write.mode("overwrite")
             .parquet(path)
         )

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelhouse.domain import STEPS, TRANSITIONS
 from funnelhouse.functions.columns import any_of, one_row_each, present
 from funnelhouse.functions.steps import first_time_per_step, is_funnel_step
+from funnelhouse.functions.times import day_of
 from funnelhouse.sources.versioned import VersionedTable
 from funnelhouse.streaming.job import StreamJob
 
@@ -33,9 +34,9 @@ class StalledOnboarding(StreamJob):
 
     @cached_property
     def timelines(self) -> VersionedTable:
-        """Each user's earliest time at each step."""
+        """Each user's earliest time at each step, and the date of the last of these."""
         times = ", ".join(f"{name} timestamp_ntz" for name in _STEP_TIMES)
-        return self._table("timelines", f"user_id long, {times}", ["user_id"])
+        return self._table("timelines", f"user_id long, {times}, last_date date", ["user_id"])
 
     @cached_property
     def stalls(self) -> VersionedTable:
@@ -60,22 +61,26 @@ class StalledOnboarding(StreamJob):
         cutoff, last_cutoff = self._cutoff(version), self._cutoff(version - 1)
         starts = (F.col(move.start.time_column) for move in TRANSITIONS)
         newly_overdue = any_of((start >= last_cutoff) & (start < cutoff) for start in starts)
+        # The date is implied by the times, but only it lets Parquet skip long-settled users.
+        is_recent = F.col("last_date") >= self._cutoff(version - 1, "date")
+        silent = self.timelines.read(version - 1).where(is_recent & newly_overdue)
         touched = self.timelines.written_in(version)
-        silent = self.timelines.read(version - 1).where(newly_overdue)
         affected = touched.unionByName(silent.join(touched, "user_id", "left_anti"))
         outdated = self.stalls.read(version - 1, of_users=touched)
         self.stalls.commit(version, self._stalls_of(affected, cutoff), deleted=outdated)
 
-    def _cutoff(self, version: int) -> Column:
+    def _cutoff(self, version: int, data_type: str = "timestamp_ntz") -> Column:
         """A step reached before this time has passed its deadline as of the version."""
-        return self.clock.read(version).agg(F.max("event_time") - F.lit(self.PATIENCE)).scalar()
+        cutoff = F.max("event_time") - F.lit(self.PATIENCE)
+        return self.clock.read(version).agg(cutoff.cast(data_type)).scalar()
 
     def _merged_timelines(self, batch: DataFrame, version: int) -> DataFrame:
         steps = batch.where(is_funnel_step() & present("user_id"))
         new = steps.groupBy("user_id").agg(*first_time_per_step()).alias("new")
         old = self.timelines.read(version - 1, of_users=steps).alias("old")
         earliest = (F.least(f"new.{time}", f"old.{time}").alias(time) for time in _STEP_TIMES)
-        return new.join(old, "user_id", "left").select("user_id", *earliest)
+        merged = new.join(old, "user_id", "left").select("user_id", *earliest)
+        return merged.withColumn("last_date", day_of(F.greatest(*_STEP_TIMES)))
 
     def _stalls_of(self, timelines: DataFrame, cutoff: Column) -> DataFrame:
         waits = one_row_each(

@@ -176,7 +176,8 @@ class TransactionLedger:
 
     A load writes only ``transaction_month=<month>/load_number=<number>`` for the months it has rows
     in. Late rows thus land in their old months without touching any earlier file, and a repeated
-    attempt replaces its own folders instead of doubling them.
+    attempt replaces its own folders instead of doubling them. Rows arrive roughly in time order, so
+    a task meets few months, and nothing needs to be shuffled.
     """
 
     _SCHEMA = f"{FCT_TRANSACTIONS_SCHEMA}, transaction_month date, load_number int"
@@ -194,7 +195,6 @@ class TransactionLedger:
         (
             fct_transactions(transactions)
             .withColumn("transaction_month", month_of("transaction_date"))
-            .hint("rebalance", "transaction_month")
             .withColumn("load_number", F.lit(load_number))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

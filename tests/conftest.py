@@ -4,6 +4,9 @@ from funnelhouse.session import session_builder
 from tests.awkward_data import awkward_tables, land
 from tests.support import AS_IF_LARGE, sample_dir, settings
 
+# Hundreds of tiny queries never repay the time that the JVM's optimising compiler takes.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -11,6 +14,7 @@ def spark(tmp_path_factory):
         session_builder("funnelhouse-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER_ONLY)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -35,12 +35,16 @@ def test_active_users_are_within_five_percent(spark, any_dir):
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], 0.05, 2)
 
 
-def test_daily_summaries_stay_small_and_accurate_for_many_users(spark, tmp_path):
-    approximate.store_daily_summaries(many_transactions(spark, "id DIV 2"), tmp_path)
-    summaries = approximate.read_daily_summaries(spark, tmp_path)
-    assert summaries.agg(F.max(F.length("users_sketch"))).first()[0] < 33_000
-    estimates = approximate.active_users(summaries).where("grain IN ('day', 'year')")
-    assert [row[3] for row in rows_of(estimates)] == pytest.approx([30_000] * 20 + [300_000], 0.05)
+def test_daily_summaries_stay_small_and_accurate_over_overlapping_loads(spark, tmp_path):
+    activity = approximate.DailyActivity(spark, tmp_path)
+    activity.add(1, many_transactions(spark, "id DIV 2", rows=400_000))
+    for _ in range(2):
+        activity.add(2, many_transactions(spark, "id DIV 2"))
+
+    assert activity.table.read().agg(F.max(F.length("users_sketch"))).first()[0] < 33_000
+    periods = rows_of(activity.active_users().where("grain IN ('day', 'year')"))
+    assert [row[2] for row in periods] == [50_000] * 20 + [1_000_000]
+    assert [row[3] for row in periods] == pytest.approx([30_000] * 20 + [300_000], rel=0.05)
 
 
 def test_amount_quantiles_are_within_their_rank_error(spark, any_dir):

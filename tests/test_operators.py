@@ -68,10 +68,10 @@ def test_null_safe_join_matches_null_groups(spark):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
-def test_an_id_set_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, is_broadcast):
+def test_an_id_filter_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "_MAX_BROADCAST_IDS", limit)
     with settings(spark, AS_IF_LARGE):
-        picked = spark.range(100).join(joins.id_set(spark.range(10), "id"), "id", "left_semi")
+        picked = joins.id_filter(spark.range(10, 30, 2), "id")(spark.range(100))
         assert ("BroadcastHashJoin" in final_plan(picked)) == is_broadcast
         assert picked.count() == 10
 

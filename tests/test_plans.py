@@ -10,9 +10,9 @@ from tests.support import final_plan, sample_dir, settings
 QUERIES = all_queries()
 READ_ONLY = [name for name, query in QUERIES.items() if not stores_output(query)]
 
-# Queries that read a table twice, one of the times for a column or two.
+# The tables that a query may scan more than once.
 SECOND_PASS = {
-    "cohort_retention": {"raw_transactions", "raw_users"},
+    "cohort_retention": {"raw_users"},
     "activation_survival_curve": {"raw_users", "raw_cards"},
     "recent_activation_intervals": {"raw_users"},
     "raw_quality_audit": {"raw_users"},
