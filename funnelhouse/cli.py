@@ -11,7 +11,8 @@ from funnelhouse.plans import daily, dashboard, refresh
 from funnelhouse.semantic import explore, where
 from funnelhouse.semantic.views import VIEWS
 from funnelhouse.session import session_builder
-from funnelhouse.sources.delivery import Delivery, read_file_lines
+from funnelhouse.sources.csv_lines import read_file_lines
+from funnelhouse.sources.delivery import Delivery
 from funnelhouse.sources.feeds import read_raw_tables
 from funnelhouse.warehouse.store import read_warehouse, register_warehouse
 
@@ -110,4 +111,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows, truncate=40)
+        in_order = result if args.command == "sql" else result.orderBy(*result.columns)
+        in_order.show(args.rows, truncate=40)

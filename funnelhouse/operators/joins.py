@@ -13,8 +13,8 @@ from funnelhouse.functions.times import time_slot
 from funnelhouse.operators.ordered import TIME_BLOCK, last_known, over_blocks, over_keys
 from funnelhouse.operators.skew import LANE, HotKeys, find_hot_keys
 
-# About 50 MB as a hash table.
-_MAX_BROADCAST_IDS = 1_000_000
+# Only rows of a few numbers are broadcast on a count, which makes this well under 100 MB.
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -58,6 +58,16 @@ def salted_join(
     )
 
 
+def lookup_from(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that left-joins ``lookup``, a table of a few numeric columns, to a large table.
+
+    The lookup is counted first. It is broadcast if it has few rows, and joined with salt otherwise.
+    """
+    if lookup.count() <= _MAX_BROADCAST_ROWS:
+        return lambda rows: rows.join(F.broadcast(lookup), list(keys), "left")
+    return lambda rows: salted_join(rows, lookup, keys, "left")
+
+
 def id_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps those rows of a large table whose numeric id occurs in ``wanted``.
 
@@ -66,7 +76,7 @@ def id_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFr
     """
     ids = wanted.select(id_column).distinct()
     count, low, high = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
-    ids = F.broadcast(ids) if count <= _MAX_BROADCAST_IDS else ids
+    ids = F.broadcast(ids) if count <= _MAX_BROADCAST_ROWS else ids
     in_range = F.col(id_column).between(low, high)
     return lambda rows: rows.where(in_range).join(ids, id_column, "left_semi")
 

@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.plans import daily, dashboard, export, refresh
-from funnelhouse.sources.delivery import Delivery, read_landed_lines
+from funnelhouse.sources.csv_lines import read_landed_lines
+from funnelhouse.sources.delivery import Delivery
 from funnelhouse.sources.feeds import read_raw_tables
 from funnelhouse.sources.files import join_path
 from funnelhouse.sources.scratch import scratch_folder

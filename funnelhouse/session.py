@@ -14,7 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark remove a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build a wide plan.
+    # The jobs add no jars, and a class loader per session compiles generated code twice.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

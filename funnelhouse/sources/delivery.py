@@ -18,60 +18,22 @@ non-empty data line is either accepted or rejected with the first of these reaso
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from funnelhouse.functions.columns import one_row_each, present
 from funnelhouse.functions.csv_fields import null_if_missing, parse_field, split_fields
-from funnelhouse.operators.joins import salted_join, stack
-from funnelhouse.operators.ordered import over_blocks, position
-from funnelhouse.sources.feeds import FEEDS, FUNNEL_EVENTS, Feed, RawTables, read_table
-from funnelhouse.sources.files import join_path, list_names
+from funnelhouse.operators.joins import lookup_from
+from funnelhouse.sources.feeds import FEEDS, FUNNEL_EVENTS, Feed, RawTables
 from funnelhouse.sources.scratch import materialize
 
-LINES_SCHEMA = "file_id long, line_no long, feed string, line_text string"
-
 REASONS = ("bad_header", "field_count", "bad_value", "missing_step_order")
 BAD_HEADER, FIELD_COUNT, BAD_VALUE, MISSING_STEP_ORDER = REASONS
 
-# A layout takes under 100 bytes whatever the header holds, so this many make a 50 MB broadcast.
-MAX_BROADCAST_LAYOUTS = 500_000
-
 _ORIGIN = ("file_id", "line_no", "feed")
 
 
-def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a delivery that has been landed as the table ``csv_lines``."""
-    return read_table(spark, data_dir, "csv_lines", LINES_SCHEMA)
-
-
-def read_file_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The lines of a delivery of files: per feed, ``<feed>.csv`` or a folder ``<feed>`` of files.
-
-    ``file_id`` is the ``xxhash64`` of the file's URI. A large file is read and numbered by many
-    tasks. A feed that is absent is an error, because loading without it would empty its table.
-    """
-    present = list_names(spark, csv_dir)
-
-    def feed_lines(feed: Feed) -> DataFrame:
-        names = [name for name in (feed.name, f"{feed.name}.csv") if name in present]
-        if not names:
-            raise FileNotFoundError(f"{csv_dir} holds neither {feed.name}.csv nor {feed.name}/")
-        # A task reads its part of a file from front to back, so the id rises with the line.
-        text = spark.read.text([join_path(csv_dir, name) for name in names]).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("part_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-        return over_blocks(
-            text, ["file_id"], ["read_order"], F.col("part_start"), line_no=position()
-        ).select("file_id", "line_no", F.lit(feed.name).alias("feed"), "line_text")
-
-    return stack(map(feed_lines, FEEDS))
-
-
 class Delivery:
     """The lines of a delivery, bound to the headers of their files.
 
@@ -79,10 +41,10 @@ class Delivery:
     shuffle unless there are too many files to broadcast their layouts.
     """
 
-    def __init__(self, lines: DataFrame, max_broadcast_layouts: int = MAX_BROADCAST_LAYOUTS):
+    def __init__(self, lines: DataFrame):
         self._data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-        self._layouts = materialize(_layouts(lines.where(F.col("line_no") == 1)))
-        self._few_files = self._layouts.count() <= max_broadcast_layouts
+        layouts = materialize(_layouts(lines.where(F.col("line_no") == 1)))
+        self._with_layout = lookup_from(layouts, ["file_id"])
 
     def checked(self) -> DataFrame:
         """Every non-empty data line with its ``reason`` and ``bad_column``, null if it is valid."""
@@ -111,11 +73,7 @@ class Delivery:
         return RawTables(*map(valid_rows, FEEDS))
 
     def _check(self, lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-        if self._few_files:
-            bound = lines.join(F.broadcast(self._layouts), "file_id", "left")
-        else:
-            bound = salted_join(lines, self._layouts, ["file_id"], "left")
-        return _typed_with_verdict(bound, feeds)
+        return _typed_with_verdict(self._with_layout(lines), feeds)
 
 
 def _is_of(feed: Feed) -> Column:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from funnelhouse.functions.csv_fields import parse_field, split_fields
+from funnelhouse.operators import joins
 from funnelhouse.sources.csv_export import IncompleteExportError, read_export, write_export
-from funnelhouse.sources.delivery import Delivery, read_file_lines, read_landed_lines
+from funnelhouse.sources.csv_lines import read_file_lines, read_landed_lines
+from funnelhouse.sources.delivery import Delivery
 from funnelhouse.sources.feeds import FEEDS, TRANSACTIONS, read_raw_tables
 from tests.support import AS_IF_LARGE, assert_rows, at, final_plan, frame, rows_of, settings
 
@@ -72,12 +74,15 @@ def test_field_grammar(spark, data_type, valid, invalid):
     assert parsed == valid | dict.fromkeys(invalid)
 
 
-def test_a_delivery_of_too_many_files_is_joined_without_a_broadcast(spark, awkward_dir):
+def test_layouts_are_broadcast_only_while_the_files_are_few(spark, awkward_dir, monkeypatch):
     lines = read_landed_lines(spark, awkward_dir)
     with settings(spark, AS_IF_LARGE):
-        shuffled = Delivery(lines, max_broadcast_layouts=1).checked()
-        assert "Broadcast" not in final_plan(shuffled)
-        assert_rows(shuffled, Delivery(lines).checked())
+        few = Delivery(lines).checked()
+        monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 1)
+        too_many = Delivery(lines).checked()
+        assert "Exchange hashpartitioning" not in final_plan(few)
+        assert "Broadcast" not in final_plan(too_many)
+        assert_rows(too_many, few)
 
 
 def test_lines_of_files_are_numbered_across_tasks(spark, tmp_path):

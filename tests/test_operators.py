@@ -57,6 +57,16 @@ def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, hot_id, paylo
     assert max(sizes) < 600_000 / 6
 
 
+def test_a_retried_task_picks_the_same_lanes_even_if_its_rows_come_in_another_order(spark):
+    rows = spark.range(300, numPartitions=3).select(F.lit(1).alias("key"), "id")
+    with settings(spark, AS_IF_LARGE):
+        hot = find_hot_keys(rows, ["key"])
+    first_try, _, _ = hot.split(rows, rows)
+    retry, _, _ = hot.split(rows.sortWithinPartitions(F.desc("id")), rows)
+    assert len({lane for *_, lane in rows_of(first_try)}) > 1
+    assert rows_of(retry) == rows_of(first_try)
+
+
 def test_no_key_is_hot_in_even_data(spark):
     assert not find_hot_keys(spark.range(300_000).select((F.col("id") % 50).alias("key")), ["key"])
 
@@ -69,7 +79,7 @@ def test_null_safe_join_matches_null_groups(spark):
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
 def test_an_id_filter_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_IDS", limit)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", limit)
     with settings(spark, AS_IF_LARGE):
         picked = joins.id_filter(spark.range(10, 30, 2), "id")(spark.range(100))
         assert ("BroadcastHashJoin" in final_plan(picked)) == is_broadcast

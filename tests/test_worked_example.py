@@ -11,7 +11,8 @@ import pytest
 
 from funnelhouse.reports import activation, amounts, engagement, funnel, kyc, spend, volumes
 from funnelhouse.semantic import explore
-from funnelhouse.sources.delivery import LINES_SCHEMA, Delivery
+from funnelhouse.sources.csv_lines import LINES_SCHEMA
+from funnelhouse.sources.delivery import Delivery
 from funnelhouse.warehouse.store import rebuild_warehouse
 from tests.support import assert_rows, frame, rows_of
 
