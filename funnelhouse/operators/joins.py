@@ -133,13 +133,18 @@ def followed_within(
     """Pairs of rows of one key where the later lies 0 to ``limit`` after the earlier, inclusive.
 
     Time is cut into slots as wide as the limit. A row meets only partners in its own slot and the
-    next, not the key's whole history.
+    next, not the key's whole history, and crowded slots are spread over several tasks.
     """
     start, end = F.col(earlier_time), F.col(later_time)
     slot = time_slot(start, limit)
-    return (
-        earlier.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
-        .join(later.withColumn("_slot", time_slot(end, limit)), [key, "_slot"])
-        .where(end.between(start, start + F.lit(limit)))
-        .drop("_slot")
-    )
+    earlier = earlier.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
+    later = later.withColumn("_slot", time_slot(end, limit))
+
+    crowded = find_hot_keys(earlier, [key, "_slot"], many_to_many=True)
+    earlier, later, keys = crowded.split(earlier, later)
+    if crowded:
+        # Spark sizes tasks by their input, which here is far smaller than their output.
+        tasks = int(earlier.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        earlier, later = earlier.repartition(tasks, *keys), later.repartition(tasks, *keys)
+    in_time = end.between(start, start + F.lit(limit))
+    return earlier.join(later, keys).where(in_time).drop("_slot", LANE)

@@ -7,7 +7,7 @@ windows do not, and adaptive execution splits only some join shapes and no windo
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,16 +72,18 @@ class HotKeys:
         return self.is_hot() & present(*self.keys)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], many_to_many: bool = False) -> HotKeys:
     """Find the keys with more rows than the session's ``spark.funnelhouse.hotKeyRows``.
 
     Runs one job that reads the key columns and estimates their frequencies. The thousand busiest
     keys are kept. Any other holds under 0.1% of the rows and takes the ordinary, equally exact
-    path.
+    path. With ``many_to_many`` the work is pairs of rows, so the threshold's square root applies.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if threshold < 1:
         raise ValueError(f"{HOT_KEY_ROWS_SETTING} must be positive, not {threshold}")
+    if many_to_many:
+        threshold = isqrt(threshold)
     fraction = min(1.0, _SAMPLE_ROWS_AT_THRESHOLD / threshold)
     busiest = (
         rows.select(*keys)

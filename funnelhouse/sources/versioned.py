@@ -28,10 +28,11 @@ class VersionedTable:
     Args:
         spark: the session to read with.
         folder: where the table lives.
-        schema: its columns, as a DDL string. Files are sorted by the first, so that Parquet's
-            statistics let a filter on that column skip most of the data.
+        schema: its columns, as a DDL string.
         key: the columns that identify a row, in which null is a value. Without a key, rows are
             only ever added.
+        sort_by: the column that rows are looked up by, by default the first of the key. Files are
+            sorted by it, so that Parquet's statistics let a filter on it skip most of the data.
         snapshot_every: the number of versions between full copies.
     """
 
@@ -41,6 +42,7 @@ class VersionedTable:
         folder: str,
         schema: str,
         key: Sequence[str] = (),
+        sort_by: str | None = None,
         snapshot_every: int = 24,
     ):
         self.spark = spark
@@ -48,6 +50,7 @@ class VersionedTable:
         self.key = list(key)
         self.schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {_VERSION} long, {_DELETED} boolean"
+        self._order = [sort_by] if sort_by else self.key[:1]
         self._snapshot_every = snapshot_every
 
     def version(self) -> int:
@@ -102,8 +105,8 @@ class VersionedTable:
             return
         self._write(_CHANGES, version, rows, deleted)
         if version % self._snapshot_every == 0:
-            order = self.key or self.schema.fieldNames()
-            self._write(_SNAPSHOT, version, self.read(version).repartitionByRange(*order))
+            ranges = dict.fromkeys([*self._order, *(self.key or self.schema.fieldNames())])
+            self._write(_SNAPSHOT, version, self.read(version).repartitionByRange(*ranges))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither the last two versions nor later ones need, for a retention job."""
@@ -122,14 +125,12 @@ class VersionedTable:
         if deleted is not None:
             parts.append(deleted.select(*self.key).withColumn(_DELETED, F.lit(True)))
         declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        stamp = F.lit(version).cast("long").alias(_VERSION)
+        stored = stack(parts).select(*declared, stamp, _DELETED)
+        if self._order:
+            stored = stored.sortWithinPartitions(*self._order)
         path = self._path(kind, version)
-        (
-            stack(parts)
-            .select(*declared, F.lit(version).cast("long").alias(_VERSION), _DELETED)
-            .sortWithinPartitions(self.schema.fieldNames()[0])
-            .write.mode("overwrite")
-            .parquet(path)
-        )
+        stored.write.mode("overwrite").parquet(path)
         mark_complete(self.spark, path)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -29,7 +29,7 @@ class ApprovalToCard(StreamJob):
     def milestones(self) -> VersionedTable:
         """Every distinct approval and activation so far."""
         schema = "slot long, user_id long, is_approval boolean, time timestamp_ntz"
-        return self._table("milestones", schema)
+        return self._table("milestones", schema, sort_by="slot")
 
     @cached_property
     def matches(self) -> VersionedTable:

@@ -51,8 +51,10 @@ class StreamJob(ABC):
                 query.stop()
         return self.read()
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.folder, name), schema, key)
+    def _table(
+        self, name: str, schema: str, key: Sequence[str] = (), sort_by: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, join_path(self.folder, name), schema, key, sort_by)
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         checkpoint = join_path(self.folder, "_checkpoints", name)
@@ -90,7 +92,7 @@ class StreamJob(ABC):
 
 
 def periods_in(batch: DataFrame, column: str) -> list:
-    """The distinct values of a date column, to read only that part of a stored table.
+    """The distinct days, months or time slots in a column, to read only those of a stored table.
 
     There are no more of them than the calendar has days.
     """

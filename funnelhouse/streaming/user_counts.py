@@ -47,7 +47,8 @@ class DailyFunnel(StreamJob):
     @cached_property
     def seen(self) -> VersionedTable:
         """The users already counted."""
-        return self._table("seen_users", "event_date date, step_name string, user_id long")
+        schema = "event_date date, step_name string, user_id long"
+        return self._table("seen_users", schema, sort_by="event_date")
 
     @cached_property
     def counts(self) -> VersionedTable:
@@ -80,7 +81,8 @@ class MonthlyActiveUsers(StreamJob):
     @cached_property
     def seen(self) -> VersionedTable:
         """The users already counted."""
-        return self._table("seen_users", "transaction_month date, user_id long")
+        schema = "transaction_month date, user_id long"
+        return self._table("seen_users", schema, sort_by="transaction_month")
 
     @cached_property
     def counts(self) -> VersionedTable:

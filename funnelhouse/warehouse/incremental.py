@@ -180,7 +180,7 @@ class TransactionLedger:
     a task meets few months, and nothing needs to be shuffled.
     """
 
-    _SCHEMA = f"{FCT_TRANSACTIONS_SCHEMA}, transaction_month date, load_number int"
+    _SCHEMA = f"{FCT_TRANSACTIONS_SCHEMA}, load_date date, transaction_month date, load_number int"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -188,12 +188,12 @@ class TransactionLedger:
         self._receipts = join_path(folder, "_loads")
 
     def append(self, load_number: int, transactions: DataFrame) -> None:
-        """Add a load, unless it was added before."""
+        """Add a load, unless it was added before. Rows need a ``load_date``."""
         receipt = join_path(self._receipts, str(load_number))
         if is_complete(self.spark, receipt):
             return
         (
-            fct_transactions(transactions)
+            fct_transactions(transactions, "load_date")
             .withColumn("transaction_month", month_of("transaction_date"))
             .withColumn("load_number", F.lit(load_number))
             .write.mode("overwrite")

@@ -24,6 +24,7 @@ AS_IF_LARGE = {
     HOT_KEY_ROWS_SETTING: "12",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "Europe/Berlin",
 }
 
