@@ -5,7 +5,7 @@ import re
 import pytest
 
 from funnelhouse.catalog import all_queries, stores_output
-from tests.support import final_plan, sample_dir, settings
+from tests.support import final_plan, run_ahead, sample_dir, settings
 
 QUERIES = all_queries()
 READ_ONLY = [name for name, query in QUERIES.items() if not stores_output(query)]
@@ -32,9 +32,19 @@ BOUNDED_BROADCASTS = {
 }
 
 
-def plan_of(spark, name: str) -> str:
+@pytest.fixture(scope="module", autouse=True)
+def no_side_is_small(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        return final_plan(QUERIES[name](spark, sample_dir("sf0.001")))
+        yield
+
+
+@pytest.fixture(scope="module")
+def plans(request, spark):
+    return run_ahead(request, lambda name: plan_of(spark, name))
+
+
+def plan_of(spark, name: str) -> str:
+    return final_plan(QUERIES[name](spark, sample_dir("sf0.001")))
 
 
 def scans(plan: str) -> list[tuple[str, set[str]]]:
@@ -45,8 +55,8 @@ def scans(plan: str) -> list[tuple[str, set[str]]]:
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_plan_scales(spark, name):
-    plan = plan_of(spark, name)
+def test_plan_scales(plans, name):
+    plan = plans[name].result()
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan)
     assert ("BroadcastExchange" in plan) == (name in BOUNDED_BROADCASTS)
     tables = [table for table, _ in scans(plan)]
