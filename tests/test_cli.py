@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from funnelhouse.catalog import all_queries
 from funnelhouse.cli import main
 from tests.support import rows_of, sample_dir
 
@@ -64,3 +67,8 @@ def test_listing_and_running_queries(spark, capsys):
     assert "FIRST_TOPUP" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main([*command, "--output", "unused"])
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []
