@@ -8,7 +8,9 @@ is exact up to 9 * 10^16 euros and, unlike wide decimals, stays on primitive val
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ColumnOrName, as_column
+from funnelhouse.functions.columns import ColumnOrName, as_column, or_zero
+
+_LARGEST_WITH_CENTS = 2**53 / 100
 
 
 def to_cents(euros: ColumnOrName = "amount_eur") -> Column:
@@ -27,5 +29,17 @@ def sum_cents(euros: ColumnOrName = "amount_eur") -> Column:
 
 
 def sum_euros(euros: ColumnOrName = "amount_eur") -> Column:
-    """Aggregate: the total in euros, exact to the cent; null without amounts."""
-    return to_euros(sum_cents(euros))
+    """Aggregate: the total in euros, exact to the cent; null without amounts.
+
+    Amounts too large for a double to hold their cents are added as they are, so that one absurd
+    value cannot overflow the cents and stop a load.
+    """
+    euros = as_column(euros)
+    is_absurd = F.abs(euros) > _LARGEST_WITH_CENTS
+    ordinary = sum_cents(F.when(is_absurd, 0.0).otherwise(euros))
+    return to_euros(ordinary) + or_zero(F.sum(F.when(is_absurd, euros)))
+
+
+def to_whole_cents(euros: ColumnOrName) -> Column:
+    """A euro amount rounded to the cent, which removes the error of adding two amounts."""
+    return F.rint(as_column(euros) * 100) / 100

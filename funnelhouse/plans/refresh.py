@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import or_zero, present
-from funnelhouse.functions.money import sum_cents, to_euros
+from funnelhouse.functions.money import sum_euros
 from funnelhouse.functions.times import month_of
 from funnelhouse.operators.joins import stack
 from funnelhouse.sources.delivery import REASONS, Delivery
@@ -44,33 +44,34 @@ def file_report(delivery: Delivery) -> DataFrame:
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, users and amounts per table and month, to reconcile a load with its source."""
 
-    def totals(name: str, time: str, **sums: Column) -> DataFrame:
-        sums["row_count"] = F.count("*")
-        per_user = (
+    def per_user(name: str, time: str, *figures: Column) -> DataFrame:
+        return (
             warehouse.by_name()[name]
             .groupBy(month_of(time).alias("month_start"), "user_id")
-            .agg(*(total.alias(key) for key, total in sums.items()))
-        )
-        return per_user.groupBy(F.lit(name).alias("table_name"), "month_start").agg(
-            F.count("user_id").alias("users"), *(F.sum(key).alias(key) for key in sums)
+            .agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *figures)
         )
 
-    of_users = totals(
-        "dim_users",
-        "signup_at",
-        cents=or_zero(sum_cents("total_amount_eur")),
-        approved=F.count_if("has_kyc_approved"),
-        activated=F.count_if("has_card_activated"),
-        topped_up=F.count_if("has_topup"),
-    )
-    of_transactions = totals("fct_transactions", "transaction_time", cents=or_zero(sum_cents()))
-    return stack([of_users, of_transactions, totals("fct_funnel", "event_time")]).select(
-        "table_name",
-        "month_start",
-        "row_count",
-        "users",
-        to_euros("cents").alias("amount_eur"),
-        "approved",
-        "activated",
-        "topped_up",
+    def amount(column: str) -> Column:
+        return or_zero(sum_euros(column)).alias("amount_eur")
+
+    flags = {
+        "approved": "has_kyc_approved",
+        "activated": "has_card_activated",
+        "topped_up": "has_topup",
+    }
+    flagged = (F.count_if(flag).alias(name) for name, flag in flags.items())
+    tables = [
+        per_user("dim_users", "signup_at", amount("total_amount_eur"), *flagged),
+        per_user("fct_transactions", "transaction_time", amount("amount_eur")),
+        per_user("fct_funnel", "event_time"),
+    ]
+    return (
+        stack(tables)
+        .groupBy("table_name", "month_start")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("user_id").alias("users"),
+            sum_euros().alias("amount_eur"),
+            *(F.sum(name).alias(name) for name in flags),
+        )
     )

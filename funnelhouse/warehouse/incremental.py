@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import present
+from funnelhouse.functions.money import to_whole_cents
 from funnelhouse.functions.steps import is_funnel_step, step_number
 from funnelhouse.functions.times import month_of
 from funnelhouse.operators.joins import stack
@@ -59,16 +60,15 @@ def _add(left: Column, right: Column) -> Column:
 class UserDimension:
     """``dim_users`` with ``last_load_date``, into which each load is merged.
 
-    Beside the dimension's columns, a stored row keeps what merging needs: the time behind the
-    latest status and card type, and the total in cents. Activity that arrives before its user is
-    stored too, and becomes visible when the profile follows.
+    Beside the dimension's columns, a stored row keeps what merging needs, such as the time behind
+    the latest status and card type. Activity that arrives before its user is stored too, and
+    becomes visible when the profile follows.
     """
 
     _OBSERVATION = "struct<undated: boolean, time: timestamp_ntz, value: string>"
     _SCHEMA = f"""
         {DIM_USERS_SCHEMA}, last_load_date date, has_profile boolean,
-        latest_kyc {_OBSERVATION}, kyc_rows long, latest_card {_OBSERVATION}, card_rows long,
-        total_cents long
+        latest_kyc {_OBSERVATION}, kyc_rows long, latest_card {_OBSERVATION}, card_rows long
     """
     # How a loaded and a stored value combine. Each rule skips a null on either side.
     _MERGE_RULES = {
@@ -82,7 +82,7 @@ class UserDimension:
         "card_rows": _add,
         "first_transaction_at": F.least,
         "total_transactions": _add,
-        "total_cents": _add,
+        "total_amount_eur": lambda loaded, stored: to_whole_cents(_add(loaded, stored)),
         "last_load_date": F.greatest,
     }
 

@@ -14,7 +14,6 @@ from funnelhouse.domain import (
     Step,
 )
 from funnelhouse.functions.columns import present
-from funnelhouse.functions.money import to_euros
 from funnelhouse.functions.times import day_of, hours_between
 from funnelhouse.operators.joins import salted_join, stack
 from funnelhouse.sources.feeds import FUNNEL_EVENTS, TRANSACTIONS, USERS, RawTables
@@ -97,7 +96,6 @@ def derived_user_columns() -> dict[str, Column]:
         "has_kyc_approved": flag("kyc_rows", status.eqNullSafe(APPROVED)),
         "card_type": F.col("latest_card.value"),
         "has_card_activated": flag("card_rows", F.col("card_activated_at").isNotNull()),
-        "total_amount_eur": to_euros("total_cents"),
         "has_topup": flag("total_transactions", F.col("first_transaction_at").isNotNull()),
         "time_to_kyc_hours": hours_between("signup_at", "first_kyc_completed_at"),
         "time_kyc_to_card_hours": hours_between("first_kyc_completed_at", "card_activated_at"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import or_zero
 from funnelhouse.functions.latest import latest_observation
-from funnelhouse.functions.money import sum_cents
+from funnelhouse.functions.money import sum_euros
 
 
 def _per_user(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -46,6 +46,6 @@ def transaction_summary(transactions: DataFrame, *extra: Column) -> DataFrame:
         transactions,
         F.min("transaction_time").alias("first_transaction_at"),
         F.count("transaction_time").alias("total_transactions"),
-        or_zero(sum_cents()).alias("total_cents"),
+        or_zero(sum_euros()).alias("total_amount_eur"),
         *extra,
     )

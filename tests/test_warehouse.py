@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelhouse.catalog import all_queries, sql_definition
-from funnelhouse.plans import daily
+from funnelhouse.plans import daily, refresh
 from funnelhouse.plans.dashboard import CHARTS, publish_dashboard
 from funnelhouse.sources import csv_export, versioned
-from funnelhouse.sources.feeds import FUNNEL_EVENTS, read_raw_tables
+from funnelhouse.sources.csv_lines import LINES_SCHEMA
+from funnelhouse.sources.delivery import Delivery
+from funnelhouse.sources.feeds import FUNNEL_EVENTS, TRANSACTIONS, USERS, read_raw_tables
 from funnelhouse.warehouse import incremental, models, queries, store
 from tests.awkward_data import awkward_tables, land
 from tests.support import (
@@ -68,6 +70,19 @@ def test_a_rebuild_replaces_the_tables_and_can_partition_by_date(spark, raw, awk
     assert "PartitionFilters: [isnotnull(transaction_date" in final_plan(one_day)
 
 
+def test_an_absurd_but_well_formed_amount_does_not_stop_the_refresh(spark, tmp_path):
+    # Made-up lines; the amount is the largest that the CSV grammar allows.
+    lines = [
+        (1, 1, "users", ",".join(USERS.columns)),
+        (1, 2, "users", "1,,,,"),
+        (2, 1, "transactions", ",".join(TRANSACTIONS.columns)),
+        (2, 2, "transactions", f"1,,{2**63 - 1}.99,,,"),
+    ]
+    warehouse = refresh.refresh_warehouse(Delivery(frame(spark, LINES_SCHEMA, lines)), tmp_path)
+    totals = refresh.control_totals(warehouse).select("table_name", "amount_eur")
+    assert rows_of(totals) == [("dim_users", 2.0**63), ("fct_transactions", 2.0**63)]
+
+
 def test_registering_again_replaces_the_sql_names(spark, raw, empty_dir):
     store.register_warehouse(models.model_warehouse(read_raw_tables(spark, empty_dir)))
     store.register_warehouse(models.model_warehouse(raw))
