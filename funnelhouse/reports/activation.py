@@ -23,6 +23,7 @@ def _rates(dim_users: DataFrame, *keys: str) -> DataFrame:
 
 def ranked_rates(dim_users: DataFrame, segment: str) -> DataFrame:
     """The share of all users with a card per non-null segment, ranked from best to worst."""
+    # Only the aggregated rows, one per segment, are ranked in this single window.
     best_first = Window.orderBy(F.desc("activation_rate"), segment)
     rates = _rates(dim_users.where(present(segment)), segment)
     return rates.withColumn("rate_rank", F.row_number().over(best_first))
@@ -94,7 +95,7 @@ def mix_adjusted_rates(
         totals = sorted(cells.groupBy(attribute).agg(F.sum("users")).collect())
         return F.lit([float(users) for _, users in totals]).cast("array<double>")
 
-    # A channel's cells in order of country and device, cut into one row per country.
+    # A channel has at most one cell per listed pair. In order, they make one row per country.
     width = len(devices)
     rows = (F.slice("cells.users", 1 + index * width, width) for index in range(len(countries)))
     country_totals = overall("country")
