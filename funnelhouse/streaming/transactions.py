@@ -55,10 +55,12 @@ class HourlySpend(StreamJob):
                 F.max("amount_eur").alias("max_amount_eur"),
             )
         )
-        return [
-            self._upsert_aggregates(hourly, self.totals),
-            self._append_files(transactions.where(~in_time), "set_aside"),
-        ]
+        totals = self._upsert_aggregates(hourly, self.totals)
+        try:
+            return [totals, self._append_files(transactions.where(~in_time), "set_aside")]
+        except Exception:
+            totals.stop()
+            raise
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -28,7 +28,7 @@ LINES_SCHEMA = (
     .add("line_text", "string")
 )
 
-_ODD_TEXT = [None, "", " ", "NA", "de", "DE ", 'a "b", c\\', "é", "é", "～", "🐾", "a\r\nb"]
+_ODD_TEXT = [None, "", " ", "NA", "de", "DE\xa0", 'a "b", c\\', "é", "e\u0301", "～", "🐾", "a\r\nb"]
 # A clock change in Europe, a launch, a new year within a week, and the days that loads begin on.
 _ANCHORS = ["2024-03-31 01:30", "2024-06-30 23:30", "2024-12-30 00:00", "2025-02-28 12:00"]
 _OFFSETS = [

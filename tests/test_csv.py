@@ -19,7 +19,7 @@ from funnelhouse.sources.delivery import Delivery
 from funnelhouse.sources.feeds import FEEDS, TRANSACTIONS, read_raw_tables
 from tests.support import AS_IF_LARGE, assert_rows, at, final_plan, frame, rows_of, settings
 
-FIELDS = st.lists(st.text(alphabet='a,"\\ \t 🐾', max_size=5), min_size=2, max_size=5)
+FIELDS = st.lists(st.text(alphabet='a,"\\ \t\u2028🐾', max_size=5), min_size=2, max_size=5)
 
 
 @trials(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))

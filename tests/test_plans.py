@@ -23,7 +23,7 @@ SECOND_PASS = {
     "explore_signup_cohort_spend": {"raw_transactions"},
     "ordered_funnel": {"raw_funnel_events"},
 }
-# The only broadcasts that the code asks for: six categories, and counted CSV layouts.
+# Without hot keys, the code asks to broadcast only six categories and counted CSV layouts.
 BOUNDED_BROADCASTS = {
     "category_amount_box",
     "category_amount_outliers",
