@@ -36,3 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for a result that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to a new Parquet table and read that back.
+
+    Unlike :func:`materialize`, the result is compressed, has a known size and can be pruned.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
