@@ -49,14 +49,18 @@ class SparseRows:
 
 
 def fit_paired_logistic(
-    examples: SparseRows, labels: np.ndarray, pairs: SparseRows, ridge: np.ndarray
+    examples: SparseRows,
+    labels: np.ndarray,
+    pairs: SparseRows,
+    prior: np.ndarray,
+    ridge: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise log loss, ridge and the squared logit gaps of the pairs.
 
-    A row of ``pairs`` is the difference between two inputs. The loss is convex, and damped Newton
-    steps run until it has settled; it is an error if it does not.
+    A row of ``pairs`` is the difference between two inputs, and the ridge pulls towards ``prior``.
+    The loss is convex. Damped Newton steps run until it has settled; it is an error if it does not.
     """
-    ridge, prior = np.r_[ridge, _BIAS_RIDGE], np.r_[np.zeros(examples.width), _BIAS_PRIOR]
+    ridge, prior = np.r_[ridge, _BIAS_RIDGE], np.r_[prior, _BIAS_PRIOR]
 
     def logits(point: np.ndarray) -> np.ndarray:
         return examples.times(point) + point[-1]
@@ -70,7 +74,7 @@ def fit_paired_logistic(
         penalty = pairs.weights @ pairs.times(point) ** 2 + ridge @ (point - prior) ** 2 / 2
         return examples.weights @ (np.logaddexp(0, z) - labels * z) + penalty
 
-    point = prior
+    point = np.zeros_like(prior)
     for _ in range(_MOST_STEPS):
         chances = (1 + np.tanh(logits(point) / 2)) / 2
         slope = combined(examples.weights * (chances - labels), point) - ridge * prior

@@ -16,7 +16,7 @@ from functools import partial
 from math import ceil, fsum, tanh
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName, present
@@ -47,7 +47,7 @@ IDENTITY_TERMS = (
 
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
-_BEGINNINGS = (4, 5)
+_BEGINNINGS = (4, 5, 6, 7)
 _COUNTED_AT_A_TIME = 400_000
 # The G statistic at which chance explains a feature's lean to toxic texts once in a thousand times.
 _LEAST_EVIDENCE = 10.8
@@ -63,10 +63,10 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The chance, from 0 to 1, that the whole text is toxic. Null scores as an empty text."""
-        return per_text(self._chance, text, "double")
+        return per_text(partial(self._chance, _Vocabulary(self.weights)), text, "double")
 
-    def _chance(self, text: bytes) -> float:
-        found = self.weights.keys() & _features(_WORD.findall(_lowered(text)))
+    def _chance(self, vocabulary: "_Vocabulary", text: bytes) -> float:
+        found = vocabulary.found_in(set(_WORD.findall(_lowered(text))))
         return (1 + tanh((self.bias + fsum(self.weights[name] for name in found)) / 2)) / 2
 
 
@@ -89,8 +89,8 @@ def train_toxicity(
     get the same score, which is below one half unless the examples are toxic.
     """
     examples = _examples(documents, labels, max_examples)
-    leans = _telling_features(examples, max_features)
-    index = {name: number for number, name in enumerate(leans)}
+    telling = _telling_features(examples, max_features)
+    index = {row.feature: number for number, row in enumerate(telling)}
     swaps = {term: [t for t in kind if t != term] for kind in identity_terms for term in kind}
     patterns = (
         map_rows(
@@ -109,10 +109,13 @@ def train_toxicity(
         weights = [scale * row.weight * row["count"] for row in rows]
         return SparseRows.of([(row.added, row.removed) for row in rows], weights, len(index))
 
-    # A feature that hardly leans to toxic texts is held near 0, so that long texts gather no noise.
-    ridge = _SHRINKAGE / np.array(list(leans.values()), float) ** 4
+    # A sure feature is pulled towards its lean, so that it counts even where it always had company.
+    # One that hardly leans is held near 0, so that long texts gather no noise.
+    lean, belief = (np.array([row[name] for row in telling], float) for name in ("lean", "belief"))
     is_toxic = np.array([row.toxic for row in seen], float)
-    weights, bias = fit_paired_logistic(sparse(seen, 1), is_toxic, sparse(swapped, fairness), ridge)
+    weights, bias = fit_paired_logistic(
+        sparse(seen, 1), is_toxic, sparse(swapped, fairness), lean * belief, _SHRINKAGE / lean**4
+    )
     return ToxicityModel(dict(zip(index, weights.tolist(), strict=True)), bias)
 
 
@@ -145,6 +148,18 @@ def _features(words: Iterable[str]) -> set[str]:
     return words | {f"{beginning}-" for beginning in beginnings}
 
 
+class _Vocabulary:
+    """Finds chosen features, passing over the many words that begin like none of them."""
+
+    def __init__(self, features: Iterable[str]):
+        self._features = frozenset(features)
+        self._starts = {name[: _BEGINNINGS[0]] for name in self._features}
+
+    def found_in(self, words: set[str]) -> set[str]:
+        size, starts = _BEGINNINGS[0], self._starts
+        return _features([word for word in words if word[:size] in starts]) & self._features
+
+
 def _count_features(examples: Iterator[tuple]) -> Iterator[tuple]:
     texts, toxic_texts = Counter(), Counter()
     for toxic, text in examples:
@@ -158,8 +173,12 @@ def _count_features(examples: Iterator[tuple]) -> Iterator[tuple]:
     yield from ((name, n, toxic_texts[name]) for name, n in texts.items())
 
 
-def _telling_features(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The features that lean most surely to toxic texts, with their smoothed log odds ratio."""
+def _telling_features(examples: DataFrame, limit: int) -> list[Row]:
+    """The features that lean most surely to toxic texts.
+
+    ``lean`` is the smoothed log odds ratio, and ``belief`` the chance that it is no accident among
+    so many features.
+    """
     counts = stage(
         map_rows(examples, _count_features, "feature string, texts long, toxic long")
         .groupBy("feature")
@@ -167,9 +186,9 @@ def _telling_features(examples: DataFrame, limit: int) -> dict[str, float]:
         .where("texts > 1"),
         "features",
     )
-    share = counts.agg(F.try_divide(F.sum("toxic"), F.sum("texts"))).first()[0]
-    if share is None:
-        return {}
+    tried, share = counts.agg(F.count("*"), F.try_divide(F.sum("toxic"), F.sum("texts"))).first()
+    if not tried:
+        return []
     share = min(max(share, 1e-6), 1 - 1e-6)
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
 
@@ -182,17 +201,18 @@ def _telling_features(examples: DataFrame, limit: int) -> dict[str, float]:
         (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence"),
     )
     telling = rated.where((F.col("lean") > 0) & (F.col("evidence") >= _LEAST_EVIDENCE))
-    best = telling.orderBy(F.desc("evidence"), "feature").take(limit)
-    return {row.feature: row.lean for row in best}
+    belief = 1 / (1 + tried * F.exp(-F.col("evidence") / 2))
+    return telling.withColumn("belief", belief).orderBy(F.desc("evidence"), "feature").take(limit)
 
 
 def _patterns(
     examples: Iterator[tuple], index: Mapping[str, int], swaps: Mapping[str, list[str]]
 ) -> Iterator[tuple]:
     """Each example's features, and with no label, those that each swap adds and removes."""
+    vocabulary = _Vocabulary(index)
 
     def numbers(words: set[str]) -> set[int]:
-        return {index[name] for name in index.keys() & _features(words)}
+        return {index[name] for name in vocabulary.found_in(words)}
 
     for toxic, text in examples:
         sentences = [set(_WORD.findall(part)) for part in _SENTENCE_END.split(_lowered(text))]
