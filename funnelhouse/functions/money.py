@@ -1,45 +1,40 @@
 """Exact arithmetic on euro amounts.
 
 Amounts are stored as doubles that hold a whole number of cents. A sum of doubles depends on the
-order in which tasks finish, so totals are taken over 64-bit cents and turned into euros last. That
-is exact up to 9 * 10^16 euros and, unlike wide decimals, stays on primitive values.
+order in which tasks finish, so totals are taken over decimal cents and turned into euros last. Their
+38 digits hold any total of amounts that the feeds allow.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ColumnOrName, as_column, or_zero
+from funnelhouse.functions.columns import ColumnOrName, as_column
 
-_LARGEST_WITH_CENTS = 2**53 / 100
+_CENTS = "decimal(38, 0)"
 
 
 def to_cents(euros: ColumnOrName = "amount_eur") -> Column:
-    """A euro amount as whole cents."""
-    return F.rint(as_column(euros) * 100).cast("long")
+    """A euro amount as a double of whole cents, to compare or group by."""
+    return F.rint(as_column(euros) * 100)
 
 
 def to_euros(cents: ColumnOrName) -> Column:
     """Cents as a euro amount."""
-    return as_column(cents) / 100
+    return as_column(cents).cast("double") / 100
 
 
 def sum_cents(euros: ColumnOrName = "amount_eur") -> Column:
     """Aggregate: the total in cents, which can be summed again; null without amounts."""
-    return F.sum(to_cents(euros))
+    cents = to_cents(euros)
+    # A double becomes a decimal by way of its text. By way of a long it is much faster.
+    return F.sum(F.coalesce(cents.try_cast("long").cast(_CENTS), cents.cast(_CENTS)))
 
 
 def sum_euros(euros: ColumnOrName = "amount_eur") -> Column:
-    """Aggregate: the total in euros, exact to the cent; null without amounts.
-
-    Amounts too large for a double to hold their cents are added as they are, so that one absurd
-    value cannot overflow the cents and stop a load.
-    """
-    euros = as_column(euros)
-    is_absurd = F.abs(euros) > _LARGEST_WITH_CENTS
-    ordinary = sum_cents(F.when(is_absurd, 0.0).otherwise(euros))
-    return to_euros(ordinary) + or_zero(F.sum(F.when(is_absurd, euros)))
+    """Aggregate: the total in euros, exact to the cent; null without amounts."""
+    return to_euros(sum_cents(euros))
 
 
 def to_whole_cents(euros: ColumnOrName) -> Column:
     """A euro amount rounded to the cent, which removes the error of adding two amounts."""
-    return F.rint(as_column(euros) * 100) / 100
+    return to_euros(to_cents(euros))

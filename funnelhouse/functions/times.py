@@ -30,6 +30,11 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def midnight(day: date) -> Column:
+    """The time at which the day begins. Comparing a time with it reaches the Parquet scan."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the calendar month."""
     return period_start(time, "month")
@@ -61,5 +66,4 @@ def hour_start(time: ColumnOrName) -> Column:
 
 def time_slot(time: ColumnOrName, width: timedelta) -> Column:
     """Number of the fixed-width slot that holds ``time``. Later slots have greater numbers."""
-    origin = F.lit(date(1970, 1, 1)).cast("timestamp_ntz")
-    return F.floor(seconds_between(origin, time) / width.total_seconds())
+    return F.floor(seconds_between(midnight(date(1970, 1, 1)), time) / width.total_seconds())

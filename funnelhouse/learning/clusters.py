@@ -12,7 +12,7 @@ from funnelhouse.functions.columns import present
 from funnelhouse.sources.scratch import materialize
 
 _TOLERANCE = 1e-3
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 1_000
 _MAX_STARTS = 20
 
 
@@ -48,11 +48,12 @@ def spend_behaviour_clusters(
         return users.withColumn("segment", own_segment.cast("int"))
 
     features = array_to_vector(profile)
-    model = _fit_without_empty_segment(profiles.withColumn("features", features), segments)
+    model = _fit_until_settled(profiles.withColumn("features", features), segments)
     return model.transform(users.withColumn("features", features)).drop("features")
 
 
-def _fit_without_empty_segment(profiles: DataFrame, segments: int) -> KMeansModel:
+def _fit_until_settled(profiles: DataFrame, segments: int) -> KMeansModel:
+    """The first start whose centres come to rest with no segment empty."""
     k_means = KMeans(
         k=segments,
         weightCol="users",
@@ -62,6 +63,6 @@ def _fit_without_empty_segment(profiles: DataFrame, segments: int) -> KMeansMode
     )
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(profiles)
-        if all(model.summary.clusterSizes):
+        if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
             return model
-    raise RuntimeError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")
+    raise RuntimeError(f"k-means did not settle on {segments} segments in {_MAX_STARTS} starts")

@@ -16,8 +16,8 @@ from funnelhouse.sources.scratch import materialize
 EARLY_DAYS = 14
 TOTAL_DAYS = 90
 
-_FEWEST_EXAMPLES = 30
-_SHRINKAGE = 0.01
+# The ridge pulls the slopes to 0 like this many examples without a trend, so it fades with size.
+_PRIOR_EXAMPLES = 10
 _MEDIAN_RANK_ERROR = 0.0001
 
 
@@ -71,11 +71,11 @@ def _learn_median_spend(train: DataFrame) -> Column:
     spenders = train.where(F.col("later_eur") > 0)
 
     fitted = F.lit(0.0)
-    if spenders.count() >= _FEWEST_EXAMPLES:
+    if count := spenders.count():
         examples = spenders.select(
             array_to_vector(F.array(*features)).alias("features"), target.alias("label")
         )
-        model = LinearRegression(solver="normal", regParam=_SHRINKAGE).fit(examples)
+        model = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / count).fit(examples)
         slopes = model.coefficients.toArray().tolist()
         fitted = sum(slope * feature for slope, feature in zip(slopes, features, strict=True))
 

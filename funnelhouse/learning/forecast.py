@@ -1,36 +1,43 @@
 """A forecast of the daily users at each funnel step."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import or_zero
+from funnelhouse.functions.statistics import ratio
 from funnelhouse.reports.volumes import daily_series
 
-_TREND_DAYS = 182
-_FEWEST_TREND_DAYS = 28
 
+def funnel_volume_forecast(
+    events: DataFrame, horizon_days: int = 28, half_life_days: float = 91
+) -> DataFrame:
+    """Forecast the last ``horizon_days`` from all days before them, beside the actual ``users``.
 
-def funnel_volume_forecast(events: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Forecast the last ``horizon_days`` from the days before them, beside the actual ``users``.
-
-    The forecast is a straight trend through the preceding 26 weeks times a factor for the weekday.
-    That factor is the median ratio of actual to trend, so campaigns and outages hardly move it. A
-    history of under four weeks gets no trend, and none at all gives a forecast of 0.
+    The forecast is a straight trend times a factor for the weekday. A day's weight in the trend
+    halves with every ``half_life_days`` of age, and the slope shrinks towards 0 as far as chance
+    could explain it. The factor is the median ratio of actual to trend, so campaigns and outages
+    hardly move it. Without any history the forecast is 0.
     """
     of_step = Window.partitionBy("step_name")
     of_weekday = Window.partitionBy("step_name", F.dayofweek("event_date"))
     day, known, trend = F.col("days_ahead"), F.col("known_users"), F.col("trend")
+    weight = F.when(day <= 0, F.pow(2.0, day / half_life_days))
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(weight * value).over(of_step), F.sum(weight).over(of_step))
 
-    line = F.regr_intercept(known, day).over(of_step) + F.regr_slope(known, day).over(of_step) * day
-    has_trend = F.count(known).over(of_step) >= _FEWEST_TREND_DAYS
-    level = F.when(has_trend, line).otherwise(F.avg(known).over(of_step))
-    weekday_factor = F.percentile(F.try_divide(known, trend), 0.5).over(of_weekday)
+    x, y, slope = day - F.col("mean_day"), known - F.col("mean_users"), F.col("slope")
+    evidence = mean((slope * x) ** 2) * (F.count(known).over(of_step) - 2)
+    trust = F.greatest(1 - ratio(mean((y - slope * x) ** 2), evidence), F.lit(0.0))
+    weekday_factor = F.percentile(ratio(known, trend), 0.5).over(of_weekday)
     days_ahead = horizon_days - F.datediff(F.max("event_date").over(of_step), "event_date")
     return (
         daily_series(events)
         .withColumn("days_ahead", days_ahead)
-        .where(day > -_TREND_DAYS)
         .withColumn("known_users", F.when(day <= 0, F.col("users")))
-        .withColumn("trend", F.greatest(level, F.lit(0.0)))
+        .withColumns({"mean_day": mean(day), "mean_users": mean(known)})
+        .withColumn("slope", or_zero(ratio(mean(x * y), mean(x * x))))
+        .withColumn("trend", F.greatest(F.col("mean_users") + trust * slope * x, F.lit(0.0)))
         .withColumn("forecast_users", trend * F.coalesce(weekday_factor, F.lit(1.0)))
         .where(day > 0)
         .select("event_date", "step_name", "users", "forecast_users")

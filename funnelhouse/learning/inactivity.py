@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import one_row_each, present
-from funnelhouse.functions.times import day_of
+from funnelhouse.functions.times import day_of, midnight
 from funnelhouse.learning.chances import with_score
 from funnelhouse.sources.scratch import materialize
 
@@ -46,8 +46,11 @@ def _histories(transactions: DataFrame, cutoffs: dict[str, date]) -> DataFrame:
         {"split": split, "days_before_cutoff": F.datediff(F.lit(day), day_of("transaction_time"))}
         for split, day in cutoffs.items()
     )
+    time = F.col("transaction_time")
+    since = midnight(min(cutoffs.values()) - timedelta(HISTORY_DAYS))
+    until = midnight(max(cutoffs.values()) + timedelta(HORIZON_DAYS))
     return (
-        transactions.where(present("user_id", "transaction_time"))
+        transactions.where(present("user_id") & (time >= since) & (time < until))
         .select("user_id", per_cutoff)
         .where(age.between(1 - HORIZON_DAYS, HISTORY_DAYS))
         .groupBy("split", "user_id")

@@ -1,10 +1,16 @@
-"""Iterative proportional fitting ("raking") of a small two-way table held in one row."""
+"""Proportional fitting ("raking") of a small two-way table held in one row.
+
+Scaling rows and columns in turn can take tens of thousands of sweeps when the table nearly falls
+into blocks. Newton steps on the logarithms of the column factors reach the same limit in a few dozen.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TOLERANCE = 1e-13
-_MAX_SWEEPS = 5_000
+_MAX_STEPS = 200
 
 
 def array_total(values: Column) -> Column:
@@ -13,26 +19,83 @@ def array_total(values: Column) -> Column:
 
 
 def rake(table: Column, row_totals: Column, column_totals: Column) -> Column:
-    """Scale the table's rows and columns in turn until both have the given totals.
+    """The table with its rows and columns scaled so that both have the given totals.
 
     ``table`` is an array of rows of positive numbers, and both sets of totals have the same sum.
-    Ordinary tables settle within a few dozen sweeps.
+    The job fails if they cannot be met.
     """
 
-    def sweep(matrix: Column) -> Column:
-        return _scale_and_transpose(_scale_and_transpose(matrix, row_totals), column_totals)
+    def fit_rows(matrix: Column) -> Column:
+        def scaled(row: Column, goal: Column) -> Column:
+            return F.transform(row, lambda cell: cell / array_total(row) * goal)
+
+        return F.zip_with(matrix, row_totals, scaled)
+
+    def is_settled(matrix: Column) -> Column:
+        gaps = F.transform(column_totals, lambda goal, j: F.abs(_column_total(matrix, j) / goal - 1))
+        return F.array_max(gaps) <= _TOLERANCE
+
+    def step(matrix: Column, _: Column) -> Column:
+        def rescaled(factors: Column) -> Column:
+            return F.transform(matrix, lambda row: F.zip_with(row, factors, lambda a, b: a * b))
+
+        direction = _solve(_newton_equations(matrix, column_totals))
+        better = fit_rows(_let(_let(direction, _damped_factors), rescaled))
+        return F.when(is_settled(matrix), matrix).otherwise(better)
+
+    def checked(matrix: Column) -> Column:
+        failure = F.raise_error(F.lit(f"raking has not settled after {_MAX_STEPS} steps"))
+        return F.when(is_settled(matrix), matrix).otherwise(failure)
+
+    return F.aggregate(F.array_repeat(F.size(table), _MAX_STEPS), fit_rows(table), step, checked)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _column_total(matrix: Column, column: Column) -> Column:
+    return array_total(F.transform(matrix, lambda row: row[column]))
+
+
+def _newton_equations(matrix: Column, goals: Column) -> Column:
+    """Per column: how its total responds to each log factor, followed by what the total lacks.
+
+    Scaling all columns alike changes nothing. The constant in each response rules that out.
+    """
+
+    def equation(goal: Column, j: Column) -> Column:
+        def response(_: Column, k: Column) -> Column:
+            shared = array_total(F.transform(matrix, lambda row: row[j] * row[k] / array_total(row)))
+            own = F.when(j == k, _column_total(matrix, j)).otherwise(0.0)
+            return own - shared + F.array_min(goals)
+
+        return F.array_append(F.transform(goals, response), goal - _column_total(matrix, j))
+
+    return F.transform(goals, equation)
+
+
+def _solve(equations: Column) -> Column:
+    """Gauss-Jordan elimination of a positive definite system."""
+
+    def eliminate(rows: Column, pivot: Column) -> Column:
+        def reduced(row: Column, index: Column) -> Column:
+            multiple = F.when(index != pivot, row[pivot] / rows[pivot][pivot]).otherwise(0.0)
+            return F.zip_with(row, rows[pivot], lambda own, other: own - multiple * other)
+
+        return F.transform(rows, reduced)
 
-    def sweep_unless_settled(matrix: Column, _: Column) -> Column:
-        # A sweep ends with exact column totals, so only the rows can be off.
-        gaps = F.zip_with(matrix, row_totals, lambda row, goal: F.abs(array_total(row) / goal - 1))
-        return F.when(F.array_max(gaps) > _TOLERANCE, sweep(matrix)).otherwise(matrix)
+    diagonal = _let(equations, lambda rows: F.aggregate(_indices(rows), rows, eliminate))
+    return F.transform(diagonal, lambda row, index: F.element_at(row, -1) / row[index])
 
-    sweeps = F.array_repeat(F.size(table), _MAX_SWEEPS)
-    return F.aggregate(sweeps, sweep(table), sweep_unless_settled)
 
+def _indices(values: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(values) - 1)
 
-def _scale_and_transpose(matrix: Column, goals: Column) -> Column:
-    def scaled_column(_: Column, index: Column) -> Column:
-        return F.zip_with(matrix, goals, lambda row, goal: row[index] / array_total(row) * goal)
 
-    return F.transform(matrix[0], scaled_column)
+def _damped_factors(direction: Column) -> Column:
+    """A long step is cut to the logarithm of its length, which is sure to bring the totals closer."""
+    spread = F.array_max(direction) - F.array_min(direction)
+    damping = F.coalesce(F.try_divide(F.log1p(spread), spread), F.lit(1.0))
+    return F.transform(direction, lambda change: F.exp(change * damping))

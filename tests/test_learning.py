@@ -110,6 +110,24 @@ def test_spend_prediction_ignores_the_later_spend_of_other_than_train_users(spar
     )
 
 
+def test_a_few_examples_already_shape_the_spend_prediction(spark):
+    rows = [
+        (user, at("2024-01-01") + timedelta(day), 10.0 * user)
+        for user in range(1, 6)
+        for day in (0, 89)
+    ]
+    spend = frame(spark, "user_id long, transaction_time timestamp_ntz, amount_eur double", rows)
+    predicted = [row[-1] for row in rows_of(early_spend.early_spend_prediction(spend, date.max))]
+    assert predicted == sorted(set(predicted))
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clusters, "_MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        queries.spend_behaviour_clusters(spark, sample_dir("sf0.001"))
+
+
 def test_users_are_nearest_to_the_mean_of_their_own_segment(spark, any_dir):
     users = queries.spend_behaviour_clusters(spark, any_dir).toArrow().to_pandas()
     profiles = users.filter(like="_share")
@@ -151,12 +169,25 @@ def test_the_forecast_beats_the_mean_of_earlier_days(spark):
     ids=["no_history", "short_history", "steady_growth"],
 )
 def test_the_forecast_follows_the_history_alone(spark, history, expected):
-    volumes = [*history, *[1] * 28]
+    assert_rows(forecast_after(spark, history), [(float(users),) for users in expected])
+
+
+def test_a_day_from_long_ago_still_moves_the_forecast(spark):
+    steady = [3 + day % 5 for day in range(300)]
+    usual, moved = (forecast_after(spark, [first, *steady]) for first in (3, 900))
+    assert rows_of(usual)[0] != pytest.approx(rows_of(moved)[0], rel=1e-3)
+
+
+def test_a_slope_that_chance_explains_is_hardly_followed(spark):
+    [(lowest,), *_, (highest,)] = rows_of(forecast_after(spark, [10, 14, 9, 11, 13]))
+    assert 8 < lowest and highest < 15
+
+
+def forecast_after(spark, history):
     rows = [
         (user, 1, "VIEWED_SIGNUP", at("2024-01-01") + timedelta(day))
-        for day, users in enumerate(volumes)
+        for day, users in enumerate([*history, *[1] * 28])
         for user in range(users)
     ]
     result = forecast.funnel_volume_forecast(frame(spark, FUNNEL_EVENTS.schema, rows))
-    predicted = result.where("step_name = 'VIEWED_SIGNUP'").select("forecast_users")
-    assert_rows(predicted, [(float(users),) for users in expected])
+    return result.where("step_name = 'VIEWED_SIGNUP'").select("forecast_users")
