@@ -5,11 +5,11 @@ table. Aggregations cope with that by combining rows before the shuffle. Row-lev
 windows do not, and adaptive execution splits only some join shapes and no window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil, isqrt
+from math import ceil, isqrt, log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -22,7 +22,7 @@ LANE = "_lane"
 _MAX_HOT_KEYS = 1_000
 _MAX_LANES = 65_536
 _LANES_AT_THRESHOLD = 16
-_SAMPLE_ROWS_AT_THRESHOLD = 200
+_SAMPLE_ROWS_AT_THRESHOLD = 30
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,10 @@ class HotKeys:
     """
 
     fields: tuple[StructField, ...]
-    hashes: tuple[int, ...]
-    lanes: int
+    lanes_by_hash: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.lanes_by_hash)
 
     @property
     def keys(self) -> list[str]:
@@ -47,8 +46,7 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether the row has one of the hot keys; never null."""
-        key = (F.col(field.name).try_cast(field.dataType) for field in self.fields)
-        return F.xxhash64(*key).isin(*self.hashes)
+        return self._key_hash().isin(*self.lanes_by_hash)
 
     def split(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Prepare both sides of a join, and return them with the columns to join on.
@@ -59,8 +57,8 @@ class HotKeys:
         """
         if not self:
             return rows, lookup, self.keys
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.lanes))
-        last_lane = F.when(self.is_copied(), self.lanes - 1).otherwise(0)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._lanes())
+        last_lane = F.when(self.is_copied(), self._lanes() - 1).otherwise(0)
         return (
             rows.withColumn(LANE, F.when(self.is_hot(), salt).otherwise(0)),
             lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane))),
@@ -71,6 +69,23 @@ class HotKeys:
         """Whether :meth:`split` copies this lookup row. A null key matches nothing, so is not."""
         return self.is_hot() & present(*self.keys)
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self.fields))
+
+    def _lanes(self) -> Column:
+        keys_with: dict[int, list[int]] = {}
+        for key_hash, lanes in self.lanes_by_hash.items():
+            keys_with.setdefault(lanes, []).append(key_hash)
+        return F.coalesce(*(F.when(self._key_hash().isin(keys), n) for n, keys in keys_with.items()))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which the session treats a key as hot."""
+    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if threshold < 1:
+        raise ValueError(f"{HOT_KEY_ROWS_SETTING} must be positive, not {threshold}")
+    return threshold
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], many_to_many: bool = False) -> HotKeys:
     """Find the keys with more rows than the session's ``spark.funnelhouse.hotKeyRows``.
@@ -79,9 +94,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], many_to_many: bool = Fal
     keys are kept. Any other holds under 0.1% of the rows and takes the ordinary, equally exact
     path. With ``many_to_many`` the work is pairs of rows, so the threshold's square root applies.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if threshold < 1:
-        raise ValueError(f"{HOT_KEY_ROWS_SETTING} must be positive, not {threshold}")
+    threshold = hot_key_rows(rows.sparkSession)
     if many_to_many:
         threshold = isqrt(threshold)
     fraction = min(1.0, _SAMPLE_ROWS_AT_THRESHOLD / threshold)
@@ -94,9 +107,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], many_to_many: bool = Fal
         .orderBy(F.desc("rows"), "key_hash")
         .take(_MAX_HOT_KEYS)
     )
-    largest = busiest[0].rows if busiest else 0
-    return HotKeys(
-        fields=tuple(rows.schema[key] for key in keys),
-        hashes=tuple(row.key_hash for row in busiest),
-        lanes=min(_MAX_LANES, max(1, ceil(_LANES_AT_THRESHOLD * largest / threshold))),
-    )
+
+    def lanes(key_rows: float) -> int:
+        # Powers of two leave few different counts to tell apart for each row.
+        return min(_MAX_LANES, 2 ** ceil(log2(_LANES_AT_THRESHOLD * key_rows / threshold)))
+
+    fields = tuple(rows.schema[key] for key in keys)
+    return HotKeys(fields, {row.key_hash: lanes(row.rows) for row in busiest})

@@ -19,7 +19,8 @@ from funnelhouse.functions.steps import (
 )
 from funnelhouse.functions.times import hours_between
 from funnelhouse.operators.ordered import following, last_known, over_time
-from funnelhouse.operators.skew import find_hot_keys
+from funnelhouse.operators.skew import HotKeys, find_hot_keys
+from funnelhouse.sources.scratch import materialize
 
 
 def _timed_steps(events: DataFrame) -> DataFrame:
@@ -30,26 +31,17 @@ def ordered_funnel(events: DataFrame, within: timedelta = timedelta(days=30)) ->
     """Users who pass the steps in order, no later than ``within`` after their first signup view.
 
     A step is reached at its earliest event that is not before the time at which the previous step
-    was reached. Each step is one join and one aggregation by user, which share their partitioning,
-    and no user's events are ever gathered into a list.
+    was reached. One sort of each user's events finds all five times. Only the events of hot users,
+    which no single task should sort, take a salted join per step.
     """
-    steps = _timed_steps(events)
-    hot = find_hot_keys(steps, ["user_id"])
+    steps = _timed_steps(events).select("user_id", "step_name", "event_time")
     start = F.col(VIEWED_SIGNUP.time_column)
-    progress = (
-        steps.where(is_step(VIEWED_SIGNUP))
-        .groupBy("user_id")
-        .agg(F.min("event_time").alias(VIEWED_SIGNUP.time_column))
-    )
-    for move in TRANSITIONS:
-        candidates = steps.where(is_step(move.end)).select("user_id", "event_time")
-        candidates, so_far, keys = hot.split(candidates, progress)
-        in_time = F.col("event_time").between(F.col(move.start.time_column), start + F.lit(within))
-        progress = (
-            so_far.join(candidates, keys, "left")
-            .groupBy(*progress.columns)
-            .agg(F.min(F.when(in_time, F.col("event_time"))).alias(move.end.time_column))
-        )
+    if hot := find_hot_keys(steps, ["user_id"]):
+        busy = materialize(steps.where(hot.is_hot()).distinct())
+        ordinary = _progress_by_sorting(steps.where(~hot.is_hot()), within)
+        progress = ordinary.unionByName(_progress_by_joining(busy, hot, within))
+    else:
+        progress = _progress_by_sorting(steps, within)
 
     def figures(step: Step) -> dict[str, Column]:
         users = F.count(step.time_column)
@@ -62,6 +54,40 @@ def ordered_funnel(events: DataFrame, within: timedelta = timedelta(days=30)) ->
     return progress.agg(row_per_step(figures))
 
 
+def _progress_by_sorting(steps: DataFrame, within: timedelta) -> DataFrame:
+    """Each step's time is a running minimum over the events that follow the step before."""
+    in_order = Window.partitionBy("user_id").orderBy("event_time", "step")
+    time, start = F.col("event_time"), VIEWED_SIGNUP.time_column
+
+    def earliest(counts: Column) -> Column:
+        return F.min(F.when(counts, time)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    steps = steps.withColumn("step", step_number())
+    steps = steps.withColumn(start, earliest(F.col("step") == VIEWED_SIGNUP.order))
+    for move in TRANSITIONS:
+        in_turn = (F.col("step") == move.end.order) & present(move.start.time_column)
+        in_time = time <= F.col(start) + F.lit(within)
+        steps = steps.withColumn(move.end.time_column, earliest(in_turn & in_time))
+    return steps.groupBy("user_id").agg(*(F.min(s.time_column).alias(s.time_column) for s in STEPS))
+
+
+def _progress_by_joining(steps: DataFrame, hot: HotKeys, within: timedelta) -> DataFrame:
+    start = VIEWED_SIGNUP.time_column
+    views = steps.where(is_step(VIEWED_SIGNUP))
+    progress = views.groupBy("user_id").agg(F.min("event_time").alias(start))
+    for move in TRANSITIONS:
+        candidates = steps.where(is_step(move.end)).select("user_id", "event_time")
+        candidates, so_far, keys = hot.split(candidates, progress)
+        deadline = F.col(start) + F.lit(within)
+        in_time = F.col("event_time").between(F.col(move.start.time_column), deadline)
+        progress = (
+            so_far.join(candidates, keys, "left")
+            .groupBy(*progress.columns)
+            .agg(F.min(F.when(in_time, F.col("event_time"))).alias(move.end.time_column))
+        )
+    return progress
+
+
 def funnel_paths(events: DataFrame) -> DataFrame:
     """Users and mean hours per path, such as ``VIEWED_SIGNUP>KYC_COMPLETED``.
 

@@ -7,7 +7,7 @@ from funnelhouse import domain
 from funnelhouse.functions.columns import one_row_each, or_zero, present
 from funnelhouse.functions.money import sum_cents, to_euros
 from funnelhouse.functions.times import day_of, seconds_between
-from funnelhouse.operators.joins import stack
+from funnelhouse.operators.joins import salted_join, stack
 from funnelhouse.operators.skew import find_hot_keys
 from funnelhouse.sources.feeds import FEEDS, Feed, RawTables
 
@@ -27,37 +27,29 @@ def audit(raw: RawTables) -> DataFrame:
     The faults are a null or unknown user, a null time, a time before the user's signup, being a
     repeat of another row, and a null or unlisted code. One row may have several.
 
-    Ordinary users' rows are shuffled once, by user, which serves both to find repeats and to meet
-    the signup. Rows of the at most thousand hot users are spread by their whole content instead,
-    and their signups are broadcast.
+    Each table is read once and grouped by its whole content, which spreads any user. The few columns
+    that are left then meet the signups in one salted join.
     """
     hot = find_hot_keys(stack(rows.select("user_id") for rows in raw), ["user_id"])
     signup = F.struct(F.min("signup_at").alias("at")).alias("signup")
     signups = raw.users.groupBy("user_id").agg(signup)
 
-    def distinct_rows(feed: Feed, rows: DataFrame, signups: DataFrame) -> DataFrame:
+    def distinct_rows(feed: Feed, rows: DataFrame) -> DataFrame:
         code, expected = _EXPECTED_CODES[feed.name]
         return (
             rows.groupBy(*feed.columns)
             .agg(F.count("*").alias("copies"))
-            .join(signups, "user_id", "left")
             .select(
                 F.lit(feed.table).alias("table_name"),
                 "user_id",
                 F.col(feed.time_column).alias("time"),
                 F.coalesce(~F.col(code).isin(*expected), F.lit(True)).alias("has_bad_code"),
                 "copies",
-                "signup",
             )
         )
 
-    records = []
-    for feed, rows in raw.by_feed():
-        if hot:
-            hot_signups = F.broadcast(signups.where(hot.is_hot()))
-            records.append(distinct_rows(feed, rows.where(hot.is_hot()), hot_signups))
-            rows = rows.where(~hot.is_hot())
-        records.append(distinct_rows(feed, rows.repartition("user_id"), signups))
+    distinct = stack(distinct_rows(feed, rows) for feed, rows in raw.by_feed())
+    records = salted_join(distinct, signups, ["user_id"], "left", hot)
 
     def rows_where(fault: Column) -> Column:
         return F.when(fault, F.col("copies"))
@@ -75,7 +67,7 @@ def audit(raw: RawTables) -> DataFrame:
     one_row = raw.users.sparkSession.range(1, numPartitions=1)
     every_table = one_row.select(one_row_each({"table_name": feed.table} for feed in FEEDS))
     return (
-        stack([*records, every_table])
+        stack([records, every_table])
         .groupBy("table_name")
         .agg(*(or_zero(F.sum(rows)).alias(name) for name, rows in counts.items()))
     )

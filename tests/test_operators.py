@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from funnelhouse.operators import joins, ordered
+from funnelhouse.operators import joins, ordered, raking
 from funnelhouse.operators.calendar import fill_gaps
 from funnelhouse.operators.histogram import histogram
 from funnelhouse.operators.quantiles import count_values, exact_quantiles
@@ -67,6 +67,13 @@ def test_a_retried_task_picks_the_same_lanes_even_if_its_rows_come_in_another_or
     assert rows_of(retry) == rows_of(first_try)
 
 
+def test_each_hot_key_gets_lanes_for_its_own_size(spark):
+    rows = spark.range(1_020).select((F.col("id") < 1_000).alias("key"))
+    with settings(spark, AS_IF_LARGE):
+        _, copies, _ = find_hot_keys(rows, ["key"]).split(rows, rows.distinct())
+    assert rows_of(copies.groupBy("key").count()) == [(False, 32), (True, 2_048)]
+
+
 def test_no_key_is_hot_in_even_data(spark):
     assert not find_hot_keys(spark.range(300_000).select((F.col("id") % 50).alias("key")), ["key"])
 
@@ -192,3 +199,15 @@ def test_raking_meets_both_margins_and_keeps_odds_ratios(spark):
     assert raked.sum(axis=1) == pytest.approx([3, 7], rel=1e-11)
     assert raked.sum(axis=0) == pytest.approx([6, 4], rel=1e-11)
     assert raked[0, 0] * raked[1, 1] / (raked[0, 1] * raked[1, 0]) == pytest.approx(180_000)
+
+
+def test_raking_reaches_the_limit_for_a_table_that_nearly_falls_into_blocks(spark, monkeypatch):
+    table = np.kron(np.diag([999, 9_999, 99_999]), [[1], [1]]) + 1.0
+    # The limit is unique, so the table scaled by any factors is the limit for its own margins.
+    limit = table * np.outer([1, 2, 0.1, 0.3, 40, 5], [0.5, 30, 0.02])
+    given = [F.lit(each.tolist()) for each in (table, limit.sum(1), limit.sum(0))]
+    assert np.array(spark.range(1).select(rake(*given)).first()[0]) == pytest.approx(limit, rel=1e-9)
+
+    monkeypatch.setattr(raking, "_MAX_STEPS", 2)
+    with pytest.raises(Exception, match="has not settled"):
+        spark.range(1).select(rake(*given)).first()
