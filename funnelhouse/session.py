@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark remove a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep the state of streams on disk. It has a record per user, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The jobs add no jars, and a class loader per session compiles generated code twice.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows down building wide plans.

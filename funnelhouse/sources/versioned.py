@@ -1,25 +1,57 @@
 """A Parquet table that takes numbered batches of changes, each exactly once.
 
 Parquet cannot change rows in place, and rewriting a large table for every small load costs too
-much. A batch is therefore written to a folder of its own, ``changes-<version>``, and counts once
-that folder is marked complete. Reading lays the changes over the last full copy, and every so many
-versions a new full copy, ``snapshot-<version>``, is written to keep reading cheap.
+much. The bulk of the table therefore rests in parts, such as buckets of users or months, each in a
+folder of its own. A later batch is written to ``changes-<version>``, and counts once that folder is
+marked complete. Reading opens only the wanted parts and lays the changes over them.
+
+Every so many versions, ``snapshot-<version>`` gathers the changes. It rewrites just the parts whose
+changes have grown to a fair share of their size, and carries the other changes forward.
 
 A writer that stops halfway leaves an unmarked folder, which readers ignore and the next attempt
 overwrites. There must be one writer at a time.
 """
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelhouse.functions.columns import or_zero
 from funnelhouse.operators.joins import id_filter, null_safe_join, stack
-from funnelhouse.sources.files import is_complete, join_path, list_names, mark_complete
+from funnelhouse.sources.files import (
+    is_complete,
+    join_path,
+    list_names,
+    mark_complete,
+    read_text,
+    write_text,
+)
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
-_VERSION, _DELETED = "_version", "_deleted"
+_VERSION, _DELETED, _PART, _FOLDER = "_version", "_deleted", "_part", "part"
+_CARRIED, _HOLDERS = "carried", "parts.json"
+_REWRITE_SHARE = 0.1
+
+
+def user_bucket(buckets: int = 32) -> Column:
+    """The part of a table that is looked up by ``user_id``."""
+    return F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(buckets))
+
+
+def month_part(time: str) -> Column:
+    """The part of a table that is looked up by time."""
+    return F.year(time) * 100 + F.month(time)
+
+
+class _Layout(NamedTuple):
+    """A version's files: which version's folder holds each part, and the folders of changes."""
+
+    holders: dict[int, int]
+    changes: list[str]
 
 
 class VersionedTable:
@@ -31,9 +63,11 @@ class VersionedTable:
         schema: its columns, as a DDL string.
         key: the columns that identify a row, in which null is a value. Without a key, rows are
             only ever added.
+        part: the number of a row's part. It must follow from the key, if there is one, and stay the
+            same for the life of the table. By default there is one part.
         sort_by: the column that rows are looked up by, by default the first of the key. Files are
             sorted by it, so that Parquet's statistics let a filter on it skip most of the data.
-        snapshot_every: the number of versions between full copies.
+        snapshot_every: the number of versions between snapshots.
     """
 
     def __init__(
@@ -42,6 +76,7 @@ class VersionedTable:
         folder: str,
         schema: str,
         key: Sequence[str] = (),
+        part: Column | None = None,
         sort_by: str | None = None,
         snapshot_every: int = 24,
     ):
@@ -49,7 +84,8 @@ class VersionedTable:
         self.folder = folder
         self.key = list(key)
         self.schema = StructType.fromDDL(schema)
-        self._stored_schema = f"{schema}, {_VERSION} long, {_DELETED} boolean"
+        self._stored_schema = f"{schema}, {_VERSION} long, {_DELETED} boolean, {_PART} long"
+        self._part = or_zero(F.lit(part)).cast("long").alias(_PART)
         self._order = [sort_by] if sort_by else self.key[:1]
         self._snapshot_every = snapshot_every
 
@@ -60,31 +96,19 @@ class VersionedTable:
     def read(self, version: int | None = None, of_users: DataFrame | None = None) -> DataFrame:
         """The table as of a committed version, by default the last.
 
-        With ``of_users``, only rows whose ``user_id`` occurs there are read. They are picked right
-        at the scan, so looking up a small batch does not shuffle the table.
+        With ``of_users``, only the parts that those rows would fall into are opened, and only rows
+        with their ``user_id`` are kept. That happens right at the scan, so looking up a small batch
+        does not shuffle the table.
         """
-        version = self.version() if version is None else version
-        if version == 0:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-
-        snapshot = self._last_complete(_SNAPSHOT, up_to=version)
-        folders = [self._path(_SNAPSHOT, snapshot)] if snapshot else []
-        folders += [self._path(_CHANGES, each) for each in range(snapshot + 1, version + 1)]
-        pick = None if of_users is None else id_filter(of_users, "user_id")
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            return pick(self._scan(folders)) if pick else self._scan(folders)
-
-        if not self.key or len(folders) == 1:
-            return self._live_rows(scan(folders))
-
-        # A key has at most two rows per version, so this window's groups stay tiny.
-        base, changes = scan(folders[:1]), scan(folders[1:])
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION), _DELETED)
-        newest = changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
-        untouched = null_safe_join(base, changes.select(*self.key), self.key, "left_anti")
-        return self._live_rows(untouched).unionByName(self._live_rows(newest))
+        holders, changes = self._layout(self.version() if version is None else version)
+        if of_users is None or not (holders or changes):
+            base, recent = self._scan_parts(holders), self._scan(changes)
+        else:
+            parts = [part for (part,) in of_users.select(self._part).distinct().collect()]
+            base = self._scan_parts({part: holders[part] for part in parts if part in holders})
+            recent = self._scan(changes).where(F.col(_PART).isin(parts))
+            base, recent = map(id_filter(of_users, "user_id"), (base, recent))
+        return self._live_rows(self._overlay(base, recent) if changes else base)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that a committed version added or replaced."""
@@ -103,42 +127,103 @@ class VersionedTable:
             raise ValueError(f"{self.folder} has no key, so no rows can be deleted from it")
         if version <= current:
             return
-        self._write(_CHANGES, version, rows, deleted)
-        if version % self._snapshot_every == 0:
-            ranges = dict.fromkeys([*self._order, *(self.key or self.schema.fieldNames())])
-            self._write(_SNAPSHOT, version, self.read(version).repartitionByRange(*ranges))
+
+        changes = [rows.select(*self.schema.fieldNames()).withColumn(_DELETED, F.lit(False))]
+        if deleted is not None and version > 1:
+            changes.append(deleted.select(*self.key).withColumn(_DELETED, F.lit(True)))
+        declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        stamp = F.lit(version).cast("long").alias(_VERSION)
+        stored = stack(changes).select(*declared, stamp, _DELETED).select("*", self._part)
+
+        path = self._path(_CHANGES, version)
+        (self._write_parts if version == 1 else self._write_changes)(stored, path)
+        mark_complete(self.spark, path)
+        if version > 1 and version % self._snapshot_every == 0:
+            self._snapshot(version)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither the last two versions nor later ones need, for a retention job."""
         needed_from = self._last_complete(_SNAPSHOT, up_to=self.version() - 1)
-        return [
-            self._path(kind, version)
-            for kind in (_CHANGES, _SNAPSHOT)
-            for version in self._versions(kind)
-            if version < needed_from
-        ]
-
-    def _write(
-        self, kind: str, version: int, rows: DataFrame, deleted: DataFrame | None = None
-    ) -> None:
-        parts = [rows.select(*self.schema.fieldNames()).withColumn(_DELETED, F.lit(False))]
-        if deleted is not None:
-            parts.append(deleted.select(*self.key).withColumn(_DELETED, F.lit(True)))
-        declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        stamp = F.lit(version).cast("long").alias(_VERSION)
-        stored = stack(parts).select(*declared, stamp, _DELETED)
-        if self._order:
-            stored = stored.sortWithinPartitions(*self._order)
-        path = self._path(kind, version)
-        stored.write.mode("overwrite").parquet(path)
+        holders = self._layout(needed_from).holders
+        in_use = {self._base_path(version): version for version in holders.values()}
+        folders = []
+        for kind in (_CHANGES, _SNAPSHOT):
+            for path in (self._path(kind, n) for n in self._versions(kind) if n < needed_from):
+                if path in in_use:
+                    replaced = (p for p in self._parts_in(path) if holders.get(p) != in_use[path])
+                    folders += [join_path(path, f"{_FOLDER}={part}") for part in replaced]
+                else:
+                    folders.append(path)
+        return folders
+
+    def _snapshot(self, version: int) -> None:
+        holders, changes = self._layout(version)
+        recent, path = self._scan(changes), self._path(_SNAPSHOT, version)
+        changed = dict(recent.groupBy(_PART).count().collect())
+        touched = self._scan_parts({part: holders[part] for part in changed if part in holders})
+        sizes = dict(touched.groupBy(_PART).count().collect())
+        due = [part for part, rows in changed.items() if rows >= _REWRITE_SHARE * sizes.get(part, 0)]
+
+        outdated = self._scan_parts({part: holders.pop(part) for part in due if part in holders})
+        is_due = F.col(_PART).isin(due)
+        self._write_parts(self._overlay(outdated, recent.where(is_due)), path)
+        carried = self._newest(recent.where(~is_due)).hint("rebalance", _PART)
+        self._write_changes(carried, join_path(path, _CARRIED))
+        holders |= dict.fromkeys(self._parts_in(path), version)
+        write_text(self.spark, join_path(path, _HOLDERS), json.dumps(sorted(holders.items())))
         mark_complete(self.spark, path)
 
+    def _layout(self, version: int) -> _Layout:
+        if snapshot := self._last_complete(_SNAPSHOT, up_to=version):
+            path = self._path(_SNAPSHOT, snapshot)
+            holders = dict(json.loads(read_text(self.spark, join_path(path, _HOLDERS))))
+            carried = [join_path(path, _CARRIED)]
+        else:
+            holders = dict.fromkeys(self._parts_in(self._base_path(1)) if version else [], 1)
+            carried = []
+        later = range(max(snapshot, 1) + 1, version + 1)
+        return _Layout(holders, carried + [self._path(_CHANGES, each) for each in later])
+
+    def _overlay(self, base: DataFrame, recent: DataFrame) -> DataFrame:
+        if self.key:
+            base = null_safe_join(base, recent.select(*self.key), self.key, "left_anti")
+        return base.unionByName(self._newest(recent)).where(~F.col(_DELETED))
+
+    def _newest(self, recent: DataFrame) -> DataFrame:
+        if not self.key:
+            return recent
+        # A key has at most two rows per version, so this window's groups stay tiny.
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION), _DELETED)
+        ranked = recent.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where("_rank = 1").drop("_rank")
+
+    def _write_parts(self, stored: DataFrame, path: str) -> None:
+        by_part = stored.withColumn(_FOLDER, F.col(_PART)).hint("rebalance", _FOLDER)
+        in_order = by_part.sortWithinPartitions(_FOLDER, *self._order)
+        writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(path, partitionBy=_FOLDER)
+
+    def _write_changes(self, stored: DataFrame, path: str) -> None:
+        stored.sortWithinPartitions(_PART, *self._order).write.mode("overwrite").parquet(path)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+        stored = self.spark.read.schema(self._stored_schema).parquet(*folders)
+        return stored if folders else stored.limit(0)
+
+    def _scan_parts(self, holders: dict[int, int]) -> DataFrame:
+        return self._scan(
+            [join_path(self._base_path(holder), f"{_FOLDER}={n}") for n, holder in holders.items()]
+        )
 
     def _live_rows(self, stored: DataFrame) -> DataFrame:
         return stored.where(~F.col(_DELETED)).select(*self.schema.fieldNames())
 
+    def _parts_in(self, path: str) -> list[int]:
+        return [int(name.partition("=")[2]) for name in list_names(self.spark, path, f"{_FOLDER}=*")]
+
+    def _base_path(self, version: int) -> str:
+        return self._path(_CHANGES if version == 1 else _SNAPSHOT, version)
+
     def _path(self, kind: str, version: int) -> str:
         return join_path(self.folder, f"{kind}-{version:010d}")
 

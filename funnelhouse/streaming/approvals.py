@@ -11,16 +11,16 @@ from funnelhouse.domain import APPROVED
 from funnelhouse.functions.columns import present
 from funnelhouse.functions.times import hours_between, time_slot
 from funnelhouse.operators.joins import followed_within, stack
-from funnelhouse.sources.versioned import VersionedTable
-from funnelhouse.streaming.job import StreamJob, periods_in
+from funnelhouse.sources.versioned import VersionedTable, month_part
+from funnelhouse.streaming.job import StreamJob
 
 
 class ApprovalToCard(StreamJob):
     """Appends each pair of an approval and an activation up to ``LIMIT`` later, exactly once.
 
     Either side may arrive first and any time late, so a stream-to-stream join could never release
-    its state. The milestones wait in a table instead. A micro-batch reads only the time slots next
-    to its own, and reports the pairs in which at least one side is new.
+    its state. The milestones wait in a table instead. A micro-batch reads only its own users in the
+    weeks around its own, and reports the pairs in which at least one side is new.
     """
 
     LIMIT = timedelta(days=7)
@@ -29,7 +29,7 @@ class ApprovalToCard(StreamJob):
     def milestones(self) -> VersionedTable:
         """Every distinct approval and activation so far."""
         schema = "slot long, user_id long, is_approval boolean, time timestamp_ntz"
-        return self._table("milestones", schema, sort_by="slot")
+        return self._table("milestones", schema, part=F.floor(F.col("slot") / 4), sort_by="slot")
 
     @cached_property
     def matches(self) -> VersionedTable:
@@ -38,7 +38,7 @@ class ApprovalToCard(StreamJob):
             user_id long, kyc_completed_at timestamp_ntz, card_activated_at timestamp_ntz,
             hours_to_card double
         """
-        return self._table("matches", schema)
+        return self._table("matches", schema, part=month_part("card_activated_at"))
 
     def start(self, kyc: DataFrame, cards: DataFrame) -> list[StreamingQuery]:
         def milestones(rows: DataFrame, time: str, is_approval: bool) -> DataFrame:
@@ -52,15 +52,17 @@ class ApprovalToCard(StreamJob):
         approved = kyc.where(F.col("kyc_status") == APPROVED)
         approvals = milestones(approved, "kyc_completed_at", is_approval=True)
         activations = milestones(cards, "card_activated_at", is_approval=False)
-        return [self._for_each_batch(stack([approvals, activations]), self._match)]
+        both = stack([approvals, activations])
+        return [self._for_each_batch(both, lambda batch: batch.distinct(), self._match)]
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
     def _match(self, batch: DataFrame, version: int) -> None:
-        slots = {slot + offset for slot in periods_in(batch, "slot") for offset in (-1, 0, 1)}
-        waiting = self.milestones.read(version - 1).where(F.col("slot").isin(sorted(slots)))
-        self.milestones.commit(version, batch.distinct().join(waiting, batch.columns, "left_anti"))
+        slot = F.col("slot")
+        around = batch.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        waiting = self.milestones.read(version - 1, of_users=around)
+        self.milestones.commit(version, batch.join(waiting, batch.columns, "left_anti"))
 
         new = self.milestones.written_in(version)
         nearby = stack([new.withColumn("is_new", F.lit(True)), waiting])

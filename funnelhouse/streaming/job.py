@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelhouse.sources.files import join_path
@@ -52,31 +52,54 @@ class StreamJob(ABC):
         return self.read()
 
     def _table(
-        self, name: str, schema: str, key: Sequence[str] = (), sort_by: str | None = None
+        self,
+        name: str,
+        schema: str,
+        key: Sequence[str] = (),
+        part: Column | None = None,
+        sort_by: str | None = None,
     ) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.folder, name), schema, key, sort_by)
+        return VersionedTable(self.spark, join_path(self.folder, name), schema, key, part, sort_by)
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         checkpoint = join_path(self.folder, "_checkpoints", name)
         return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**self._trigger)
 
-    def _append_files(self, stream: DataFrame, name: str) -> StreamingQuery:
+    def _append_files(self, stream: DataFrame, name: str, *folders_by: str) -> StreamingQuery:
         """Append to a Parquet folder. Spark's file sink logs its files, so replays add none."""
-        return self._writer(stream, name).format("parquet").start(join_path(self.folder, name))
+        writer = self._writer(stream, name).format("parquet")
+        return writer.start(join_path(self.folder, name), partitionBy=list(folders_by) or None)
 
     def _read_files(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(join_path(self.folder, name))
 
     def _for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None]
+        self,
+        stream: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        apply: Callable[[DataFrame, int], None],
     ) -> StreamingQuery:
-        """Call ``apply(rows, version)`` for each micro-batch, with versions counted from 1.
+        """Call ``apply(reduce(rows), version)`` for each micro-batch, with versions counted from 1.
 
-        After a stop, Spark repeats the last batch with the same rows. ``apply`` must therefore read
-        its tables as of ``version - 1`` and commit ``version`` to each of them.
+        The reduced rows are kept for the call, so the batch's files are read once. After a stop,
+        Spark repeats the last batch with the same rows. ``apply`` must therefore read its tables as
+        of ``version - 1`` and commit ``version`` to each of them.
         """
+
+        def run(rows: DataFrame, version: int) -> None:
+            reduced = reduce(rows).persist()
+            try:
+                apply(reduced, version)
+            finally:
+                reduced.unpersist()
+
+        return self._start_batches(stream, run)
+
+    def _start_batches(
+        self, stream: DataFrame, run: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         writer = self._writer(stream, "batches").outputMode("update")
-        return writer.foreachBatch(lambda rows, batch_id: apply(rows, batch_id + 1)).start()
+        return writer.foreachBatch(lambda rows, batch_id: run(rows, batch_id + 1)).start()
 
     def _upsert_aggregates(self, aggregates: DataFrame, table: VersionedTable) -> StreamingQuery:
         """Store the groups of a streaming aggregation that each micro-batch changes."""
@@ -88,7 +111,7 @@ class StreamJob(ABC):
                 # Already stored, but Spark saves its own state only while the rows are consumed.
                 changed.write.format("noop").mode("append").save()
 
-        return self._for_each_batch(aggregates, upsert)
+        return self._start_batches(aggregates, upsert)
 
 
 def periods_in(batch: DataFrame, column: str) -> list:

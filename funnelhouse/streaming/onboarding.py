@@ -11,7 +11,7 @@ from funnelhouse.functions.columns import present
 from funnelhouse.functions.latest import latest_value
 from funnelhouse.functions.steps import in_stage
 from funnelhouse.operators.joins import stack
-from funnelhouse.sources.versioned import VersionedTable
+from funnelhouse.sources.versioned import VersionedTable, user_bucket
 from funnelhouse.streaming.job import StreamJob
 
 
@@ -30,7 +30,7 @@ class OnboardingState(StreamJob):
             user_id long, signup_at timestamp_ntz, kyc_status string,
             card_activated_at timestamp_ntz, first_transaction_at timestamp_ntz, stage string
         """
-        return self._table("onboarding_state", schema, ["user_id"])
+        return self._table("onboarding_state", schema, ["user_id"], user_bucket())
 
     def start(
         self, users: DataFrame, kyc: DataFrame, cards: DataFrame, transactions: DataFrame

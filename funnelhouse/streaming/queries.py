@@ -29,7 +29,7 @@ def stream_fct_transactions(
 ) -> DataFrame:
     """Feed the transaction fact from arriving files, each row exactly once."""
     job = TransactionFact(spark, output_dir or scratch_folder(spark, "transaction_fact"))
-    return job.run(stream_feed(spark, data_dir, TRANSACTIONS))
+    return job.run(stream_feed(spark, data_dir, TRANSACTIONS)).drop("transaction_month")
 
 
 def stream_hourly_spend(

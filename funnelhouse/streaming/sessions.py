@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelhouse.functions.columns import present
 from funnelhouse.functions.steps import step_number
-from funnelhouse.functions.times import time_slot
-from funnelhouse.sources.versioned import VersionedTable
+from funnelhouse.functions.times import day_of, time_slot
+from funnelhouse.sources.versioned import VersionedTable, user_bucket
 from funnelhouse.streaming.job import StreamJob
 
 
@@ -19,7 +19,7 @@ class OnboardingSessions(StreamJob):
 
     Spark's ``session_window`` emits a session only after a watermark has closed it for good. Here
     the latest session is stored at once, and an event that is months late can still extend a
-    session or unite two. A micro-batch rewrites only the sessions of the users it has events for.
+    session or unite two. A micro-batch rewrites only the sessions within ``GAP`` of its events.
     """
 
     GAP = timedelta(minutes=30)
@@ -31,7 +31,7 @@ class OnboardingSessions(StreamJob):
             user_id long, session_start timestamp_ntz, session_end timestamp_ntz,
             events long, furthest_step int
         """
-        return self._table("sessions", schema, ["user_id", "session_start"])
+        return self._table("sessions", schema, ["user_id", "session_start"], user_bucket())
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         single_events = events.where(present("user_id", "event_time")).select(
@@ -41,17 +41,39 @@ class OnboardingSessions(StreamJob):
             F.lit(1).alias("events"),
             step_number().alias("furthest_step"),
         )
-        return [self._for_each_batch(single_events, self._update)]
+        return [self._for_each_batch(single_events, self._pieces, self._update)]
 
     def read(self) -> DataFrame:
         return self.sessions.read()
 
-    def _update(self, batch: DataFrame, version: int) -> None:
+    def _pieces(self, batch: DataFrame) -> DataFrame:
         # Events in one slot as wide as the gap always share a session. Combining them before the
         # shuffle leaves even the busiest user with at most 48 pieces a day to put in order.
-        pieces = _combine(batch, time_slot("session_start", self.GAP))
-        stored = self.sessions.read(version - 1, of_users=batch)
-        self.sessions.commit(version, self._unite(pieces.unionByName(stored)), deleted=stored)
+        return _combine(batch, time_slot("session_start", self.GAP))
+
+    def _update(self, pieces: DataFrame, version: int) -> None:
+        near = self._within_reach(self.sessions.read(version - 1, of_users=pieces), pieces)
+        self.sessions.commit(version, self._unite(pieces.unionByName(near)), deleted=near)
+
+    def _within_reach(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The stored sessions that a piece joins. They meet day by day, not history by history."""
+        start, end = F.col("session_start"), F.col("session_end")
+        since, until = start - F.lit(self.GAP), end + F.lit(self.GAP)
+
+        def each_day(first: Column, last: Column) -> Column:
+            days = F.sequence(F.unix_date(day_of(first)), F.unix_date(day_of(last)))
+            return F.explode(days).alias("day")
+
+        reach = pieces.select(
+            "user_id", each_day(since, until), since.alias("since"), until.alias("until")
+        )
+        return (
+            stored.select("*", each_day(start, end))
+            .join(reach, ["user_id", "day"])
+            .where((start <= F.col("until")) & (end >= F.col("since")))
+            .select(*stored.columns)
+            .distinct()
+        )
 
     def _unite(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelhouse.domain import STEPS, TRANSITIONS
 from funnelhouse.functions.columns import any_of, one_row_each, present
-from funnelhouse.functions.steps import first_time_per_step, is_funnel_step
+from funnelhouse.functions.steps import first_time_per_step
 from funnelhouse.functions.times import day_of
-from funnelhouse.sources.versioned import VersionedTable
+from funnelhouse.sources.versioned import VersionedTable, user_bucket
 from funnelhouse.streaming.job import StreamJob
 
 _STEP_TIMES = [step.time_column for step in STEPS]
@@ -36,7 +36,8 @@ class StalledOnboarding(StreamJob):
     def timelines(self) -> VersionedTable:
         """Each user's earliest time at each step, and the date of the last of these."""
         times = ", ".join(f"{name} timestamp_ntz" for name in _STEP_TIMES)
-        return self._table("timelines", f"user_id long, {times}, last_date date", ["user_id"])
+        schema = f"user_id long, {times}, last_date date"
+        return self._table("timelines", schema, ["user_id"], user_bucket())
 
     @cached_property
     def stalls(self) -> VersionedTable:
@@ -45,17 +46,21 @@ class StalledOnboarding(StreamJob):
             user_id long, step_order long, step_name string,
             reached_at timestamp_ntz, resumed_at timestamp_ntz
         """
-        return self._table("stalls", schema, ["user_id", "step_order"])
+        return self._table("stalls", schema, ["user_id", "step_order"], user_bucket())
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         timed = events.where(present("event_time")).select("user_id", "step_name", "event_time")
-        return [self._for_each_batch(timed, self._update)]
+        return [self._for_each_batch(timed, self._per_user, self._update)]
 
     def read(self) -> DataFrame:
         return self.stalls.read()
 
+    def _per_user(self, events: DataFrame) -> DataFrame:
+        latest = F.max("event_time").alias("latest")
+        return events.groupBy("user_id").agg(*first_time_per_step(), latest)
+
     def _update(self, batch: DataFrame, version: int) -> None:
-        self.clock.commit(version, batch.agg(F.max("event_time").alias("event_time")))
+        self.clock.commit(version, batch.agg(F.max("latest").alias("event_time")))
         self.timelines.commit(version, self._merged_timelines(batch, version))
 
         cutoff, last_cutoff = self._cutoff(version), self._cutoff(version - 1)
@@ -75,9 +80,8 @@ class StalledOnboarding(StreamJob):
         return self.clock.read(version).agg(cutoff.cast(data_type)).scalar()
 
     def _merged_timelines(self, batch: DataFrame, version: int) -> DataFrame:
-        steps = batch.where(is_funnel_step() & present("user_id"))
-        new = steps.groupBy("user_id").agg(*first_time_per_step()).alias("new")
-        old = self.timelines.read(version - 1, of_users=steps).alias("old")
+        new = batch.where(present("user_id") & any_of(map(present, _STEP_TIMES))).alias("new")
+        old = self.timelines.read(version - 1, of_users=new).alias("old")
         earliest = (F.least(f"new.{time}", f"old.{time}").alias(time) for time in _STEP_TIMES)
         merged = new.join(old, "user_id", "left").select("user_id", *earliest)
         return merged.withColumn("last_date", day_of(F.greatest(*_STEP_TIMES)))

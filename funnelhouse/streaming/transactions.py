@@ -7,21 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelhouse.functions.money import sum_euros
-from funnelhouse.functions.times import day_of, hour_start
+from funnelhouse.functions.times import day_of, hour_start, month_of
 from funnelhouse.sources.feeds import TRANSACTIONS
-from funnelhouse.sources.versioned import VersionedTable
+from funnelhouse.sources.versioned import VersionedTable, month_part
 from funnelhouse.streaming.job import StreamJob
 from funnelhouse.warehouse.models import FCT_TRANSACTIONS_SCHEMA, fct_transactions
 
 
 class TransactionFact(StreamJob):
-    """Appends every transaction exactly once to ``fct_transactions``, with its ``load_date``."""
+    """Appends every transaction exactly once to ``fct_transactions``, with its ``load_date``.
+
+    Files lie in a folder per ``transaction_month``. Rows arrive roughly in time order, so that needs
+    no shuffle.
+    """
 
     def start(self, transactions: DataFrame) -> list[StreamingQuery]:
-        return [self._append_files(fct_transactions(transactions, "load_date"), "fct_transactions")]
+        fact = fct_transactions(transactions, "load_date")
+        by_month = fact.withColumn("transaction_month", month_of("transaction_date"))
+        return [self._append_files(by_month, "fct_transactions", "transaction_month")]
 
     def read(self) -> DataFrame:
-        return self._read_files("fct_transactions", f"{FCT_TRANSACTIONS_SCHEMA}, load_date date")
+        schema = f"{FCT_TRANSACTIONS_SCHEMA}, load_date date, transaction_month date"
+        return self._read_files("fct_transactions", schema)
 
 
 class HourlySpend(StreamJob):
@@ -41,7 +48,8 @@ class HourlySpend(StreamJob):
             hour_start timestamp_ntz, transaction_type string,
             transactions long, total_amount_eur double, max_amount_eur double
         """
-        return self._table("hourly_spend", schema, ["hour_start", "transaction_type"])
+        key = ["hour_start", "transaction_type"]
+        return self._table("hourly_spend", schema, key, month_part("hour_start"))
 
     def start(self, transactions: DataFrame) -> list[StreamingQuery]:
         days_late = F.datediff("load_date", day_of("transaction_time"))

@@ -2,7 +2,7 @@
 
 Counting a user once means remembering every user of every period, and no period ever closes. That
 set would outgrow the executors' state stores, so it is kept as a table. A micro-batch reads only
-the periods that it has rows in, and writes only first sightings and the counts that changed.
+its own users in its own periods, and writes only first sightings and the counts that changed.
 """
 
 from functools import cached_property
@@ -14,18 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelhouse.functions.columns import or_zero, present
 from funnelhouse.functions.steps import is_funnel_step
 from funnelhouse.functions.times import day_of, month_of
-from funnelhouse.operators.joins import null_safe_join, stack
-from funnelhouse.sources.versioned import VersionedTable
+from funnelhouse.operators.joins import id_filter, null_safe_join, stack
+from funnelhouse.sources.versioned import VersionedTable, month_part
 from funnelhouse.streaming.job import StreamJob, periods_in
 
 
 def _record_first_sightings(
     seen: VersionedTable, batch: DataFrame, period: str, version: int
 ) -> DataFrame:
-    """Add the batch's rows that ``seen`` does not hold yet, once each, and return them."""
+    """Add those of the batch's distinct rows that ``seen`` does not hold yet, and return them."""
     columns = seen.schema.fieldNames()
-    known = seen.read(version - 1).where(F.col(period).isin(periods_in(batch, period)))
-    sightings = batch.where(present("user_id")).select(*columns).distinct()
+    sightings = batch.where(present("user_id")).select(*columns)
+    in_periods = F.col(period).isin(periods_in(batch, period))
+    known = seen.read(version - 1, of_users=sightings).where(in_periods)
     seen.commit(version, sightings.join(known, columns, "left_anti"))
     return seen.written_in(version)
 
@@ -48,7 +49,7 @@ class DailyFunnel(StreamJob):
     def seen(self) -> VersionedTable:
         """The users already counted."""
         schema = "event_date date, step_name string, user_id long"
-        return self._table("seen_users", schema, sort_by="event_date")
+        return self._table("seen_users", schema, part=month_part("event_date"), sort_by="event_date")
 
     @cached_property
     def counts(self) -> VersionedTable:
@@ -60,15 +61,18 @@ class DailyFunnel(StreamJob):
         steps = events.where(is_funnel_step() & present("event_time")).select(
             day_of("event_time").alias("event_date"), "step_name", "user_id"
         )
-        return [self._for_each_batch(steps, self._count)]
+
+        def per_user(batch: DataFrame) -> DataFrame:
+            return batch.groupBy(*self._GROUP, "user_id").agg(F.count("*").alias("events"))
+
+        return [self._for_each_batch(steps, per_user, self._count)]
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
     def _count(self, batch: DataFrame, version: int) -> None:
         newcomers = _record_first_sightings(self.seen, batch, "event_date", version)
-        increments = [batch.withColumn("events", F.lit(1)), newcomers.withColumn("users", F.lit(1))]
-        _add_to_counts(self.counts, stack(increments), version)
+        _add_to_counts(self.counts, stack([batch, newcomers.withColumn("users", F.lit(1))]), version)
 
 
 class MonthlyActiveUsers(StreamJob):
@@ -82,7 +86,8 @@ class MonthlyActiveUsers(StreamJob):
     def seen(self) -> VersionedTable:
         """The users already counted."""
         schema = "transaction_month date, user_id long"
-        return self._table("seen_users", schema, sort_by="transaction_month")
+        part = month_part("transaction_month")
+        return self._table("seen_users", schema, part=part, sort_by="user_id")
 
     @cached_property
     def counts(self) -> VersionedTable:
@@ -95,13 +100,13 @@ class MonthlyActiveUsers(StreamJob):
 
         def count(batch: DataFrame, version: int) -> None:
             newcomers = _record_first_sightings(self.seen, batch, "transaction_month", version)
-            by_channel = newcomers.join(channels, "user_id", "left")
+            by_channel = newcomers.join(id_filter(newcomers, "user_id")(channels), "user_id", "left")
             _add_to_counts(self.counts, by_channel.withColumn("active_users", F.lit(1)), version)
 
         activity = transactions.where(present("user_id", "transaction_time")).select(
             month_of("transaction_time").alias("transaction_month"), "user_id"
         )
-        return [self._for_each_batch(activity, count)]
+        return [self._for_each_batch(activity, lambda batch: batch.distinct(), count)]
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelhouse.sources import versioned
 from funnelhouse.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
@@ -80,6 +81,26 @@ def test_a_table_without_a_key_keeps_repeats(spark, tmp_path):
     assert rows_of(log.read()) == [(1, 10)] * 3
 
 
+def test_snapshots_rewrite_only_parts_that_changed_much_and_lookups_open_one(spark, tmp_path):
+    part = F.floor(F.col("user_id") / 100)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["user_id"], part, snapshot_every=12)
+    state = dict.fromkeys(range(300), 0)
+    commit(table, 1, state.items())
+    commit(table, 2, [(100, 2)], deleted=[101])
+    for version in range(3, 26):
+        commit(table, version, [(version, version)])
+    state |= {100: 2} | {version: version for version in range(3, 26)}
+    del state[101]
+
+    assert {folder.name for folder in tmp_path.glob("snapshot-*/part=*")} == {"part=0"}
+    for folder in table.obsolete_folders():
+        shutil.rmtree(folder)
+    assert rows_of(table.read()) == rows_of(state.items())
+    lookup = table.read(of_users=frame(spark, "user_id long", [(250,)]))
+    assert rows_of(lookup) == [(250, 0)]
+    assert {Path(file).parent.name for file in lookup.inputFiles() if "part=" in file} == {"part=2"}
+
+
 def test_scratch_folders_are_new_and_below_the_shared_folder(spark):
     first, second = scratch_folder(spark, "run"), scratch_folder(spark, "run")
     assert first != second

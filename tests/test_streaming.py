@@ -10,6 +10,8 @@ from funnelhouse.catalog import all_queries, sql_definition
 from funnelhouse.sources import versioned
 from funnelhouse.sources.feeds import FUNNEL_EVENTS, TRANSACTIONS, stream_feed
 from funnelhouse.streaming import queries
+from funnelhouse.streaming.sessions import OnboardingSessions
+from funnelhouse.streaming.stalls import StalledOnboarding
 from funnelhouse.streaming.transactions import HourlySpend
 from funnelhouse.streaming.user_counts import DailyFunnel
 from tests.awkward_data import awkward_tables, land
@@ -126,3 +128,24 @@ def test_a_late_event_unites_two_sessions(spark, tmp_path):
         [(1, NOON, NOON, 1, None), (1, NOON + hour, NOON + hour, 1, 3)],
         [(1, NOON, NOON + hour, 3, 3)],
     ]
+
+
+def test_one_event_beside_many_sessions_writes_three_rows(spark, tmp_path):
+    hour = timedelta(hours=1)
+    batches = [[(1, "HELP_OPENED", n * hour) for n in range(5_000)], [(1, "HELP_OPENED", 11.5 * hour)]]
+    results = results_after_each(spark, queries.stream_onboarding_sessions, tmp_path, batches)
+    assert list(map(len, results)) == [5_000, 4_999]
+    [changes] = tmp_path.glob("job/sessions/changes-*2")
+    assert spark.read.parquet(str(changes)).count() == 3
+
+
+@pytest.mark.parametrize("job", [DailyFunnel, OnboardingSessions, StalledOnboarding])
+def test_a_batch_is_read_once(spark, tmp_path, job):
+    for number in (0, 1):
+        rows = [(user, 1, "VIEWED_SIGNUP", NOON, date(2025, 1, 1)) for user in range(50)]
+        events = {FUNNEL_EVENTS.table: arrow_table(rows, FUNNEL_EVENTS.landed_schema)}
+        data_dir = land(events, tmp_path / "landed", number)
+    stream = stream_feed(spark, data_dir, FUNNEL_EVENTS, files_per_batch=1)
+    [query] = job(spark, str(tmp_path / "job")).start(stream)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [50, 50]
