@@ -46,7 +46,7 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Combine named dimensions, measures and filters of the warehouse."""
     filters = [where(view, condition) for view, condition in args.where]
     warehouse = read_warehouse(spark, args.warehouse)
-    return explore(warehouse, args.base, args.dimensions, args.measures, filters)
+    return explore(warehouse, args.base, args.dimensions, args.measures, filters, args.formatted)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--dimensions", nargs="+", default=[], metavar="NAME")
     options.add_argument("--measures", nargs="+", default=[], metavar="NAME")
     options.add_argument("--where", nargs=2, action="append", default=[], metavar=("VIEW", "SQL"))
+    options.add_argument("--formatted", action="store_true", help="use the display formats")
 
     options = command("query", _query, "data")
     options.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.statistics import ratio
 
 Expression = str | Column
+# Turns a value into the text that people see, such as ``labels.euro_label``.
+Display = Callable[[Column], Column]
 
 
 def to_column(expression: Expression) -> Column:
@@ -25,14 +27,15 @@ def to_column(expression: Expression) -> Column:
 class Dimension:
     """A value of each row of one view, to group or filter by.
 
-    Set ``few_values`` if even the busiest user has no more than a few thousand different values.
-    That saves the search for busy users and never changes a result.
+    ``values_per_user`` is about how many different values even the busiest user has, if that is
+    known. It can save the search for busy users and never changes a result.
     """
 
     name: str
     view: str
     expression: Expression
-    few_values: bool = False
+    values_per_user: int | None = None
+    display: Display | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,6 +45,7 @@ class DerivedDimension:
     name: str
     inputs: Sequence["str | Dimension | DerivedDimension"]
     formula: Callable[..., Column]
+    display: Display | None = None
 
 
 class Aggregation(Enum):
@@ -68,6 +72,7 @@ class Measure:
     aggregation: Aggregation
     expression: Expression = "1"
     only: Expression | None = None
+    display: Display | None = None
 
     def value(self) -> Column:
         """What a row contributes; null for a row that is not measured."""
@@ -84,6 +89,7 @@ class DerivedMeasure:
     name: str
     inputs: Sequence["str | Measure | DerivedMeasure"]
     formula: Callable[..., Column]
+    display: Display | None = None
 
 
 AnyDimension = str | Dimension | DerivedDimension
@@ -96,8 +102,12 @@ def where(view: str, condition: Expression) -> Dimension:
 
 
 def average(
-    name: str, view: str, expression: Expression, total: Aggregation = Aggregation.SUM
+    name: str,
+    view: str,
+    expression: Expression,
+    total: Aggregation = Aggregation.SUM,
+    display: Display | None = None,
 ) -> DerivedMeasure:
     """The mean of the non-null values. Use ``total=Aggregation.SUM_EUROS`` for amounts."""
     parts = [Measure(name, view, kind, expression) for kind in (total, Aggregation.COUNT)]
-    return DerivedMeasure(name, parts, ratio)
+    return DerivedMeasure(name, parts, ratio, display)

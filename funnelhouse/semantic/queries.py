@@ -58,6 +58,16 @@ def explore_funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.funnel_by_segment(live.warehouse(spark, data_dir))
 
 
+def explore_recorded_vs_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded against app-tracked card activations per signup month and device."""
+    return saved.recorded_vs_tracked(live.warehouse(spark, data_dir))
+
+
+def explore_user_spend_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's spend per category, lifetime total and onboarding hours, as display strings."""
+    return saved.user_spend_display(live.warehouse(spark, data_dir))
+
+
 def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per country as display strings."""
     return saved.formatted_kpis(live.warehouse(spark, data_dir))

@@ -1,13 +1,14 @@
 """The named dimensions and measures of the three warehouse tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from funnelhouse.domain import APPROVED, ATM_WITHDRAWAL, CARD_PAYMENT, STEPS, TRANSFER
+from funnelhouse.functions.labels import decimal_label, euro_label, percent_label
 from funnelhouse.functions.statistics import ratio
-from funnelhouse.semantic.fields import Aggregation, DerivedMeasure, Measure, average
+from funnelhouse.semantic.fields import Aggregation, DerivedMeasure, Display, Measure, average
 
 USERS, TRANSACTIONS, FUNNEL = "dim_users", "fct_transactions", "fct_funnel"
 
@@ -29,12 +30,16 @@ class View:
         computed: SQL of the dimensions that are added to, or replace, the table's columns.
         measures: the named measures.
         joins: the views that an explore based on this one may use.
+        displays: the display format of each dimension that has one.
+        values_per_user: about how many values one user can have, for dimensions that are coarse.
     """
 
     name: str
     computed: Mapping[str, str]
     measures: Sequence[Measure | DerivedMeasure]
     joins: Sequence[str]
+    displays: Mapping[str, Display] = field(default_factory=dict)
+    values_per_user: Mapping[str, int] = field(default_factory=dict)
 
     def dimensions(self, table: DataFrame) -> DataFrame:
         """The table's rows with one column per named dimension."""
@@ -46,6 +51,15 @@ def _frames(time: str, *frames: str, prefix: str | None = None) -> dict[str, str
     return {f"{prefix or time}_{frame}": _FRAMES[frame].format(time) for frame in frames}
 
 
+def _periods_in_a_decade(prefix: str) -> dict[str, int]:
+    periods = {"date": 3_653, "week": 523, "month": 120, "year": 10}
+    return {f"{prefix}_{frame}": count for frame, count in periods.items()}
+
+
+def _euros(name: str, view: str, amount: str) -> Measure:
+    return Measure(name, view, Aggregation.SUM_EUROS, amount, display=euro_label)
+
+
 def _yes_no(*flags: str) -> dict[str, str]:
     return {flag: f"coalesce({flag}, false)" for flag in flags}
 
@@ -70,12 +84,21 @@ USERS_VIEW = View(
         _count("approved_users", USERS, f"kyc_status = '{APPROVED}'"),
         _count("card_activated_users", USERS, "has_card_activated"),
         _count("topup_users", USERS, "has_topup"),
-        Measure("total_amount_all_users_eur", USERS, Aggregation.SUM_EUROS, "total_amount_eur"),
+        _euros("total_amount_all_users_eur", USERS, "total_amount_eur"),
         DerivedMeasure(
-            "card_activation_rate", [f"{USERS}.card_activated_users", f"{USERS}.users_count"], ratio
+            "card_activation_rate",
+            [f"{USERS}.card_activated_users", f"{USERS}.users_count"],
+            ratio,
+            percent_label,
         ),
     ],
     joins=[TRANSACTIONS, FUNNEL],
+    displays={
+        "total_amount_eur": euro_label,
+        "time_to_kyc_hours": decimal_label,
+        "time_kyc_to_card_hours": decimal_label,
+        "time_card_to_first_tx_hours": decimal_label,
+    },
 )
 
 TRANSACTIONS_VIEW = View(
@@ -83,13 +106,28 @@ TRANSACTIONS_VIEW = View(
     computed=_frames("transaction_time", "week", "month", "year", prefix="transaction"),
     measures=[
         _count("transactions_count", TRANSACTIONS),
-        Measure("total_amount_eur", TRANSACTIONS, Aggregation.SUM_EUROS, "amount_eur"),
-        average("avg_transaction_amount_eur", TRANSACTIONS, "amount_eur", Aggregation.SUM_EUROS),
+        _euros("total_amount_eur", TRANSACTIONS, "amount_eur"),
+        average(
+            "avg_transaction_amount_eur",
+            TRANSACTIONS,
+            "amount_eur",
+            Aggregation.SUM_EUROS,
+            euro_label,
+        ),
         _count("card_payments_count", TRANSACTIONS, f"transaction_type = '{CARD_PAYMENT}'"),
         _count("atm_withdrawals_count", TRANSACTIONS, f"transaction_type = '{ATM_WITHDRAWAL}'"),
         _count("transfers_count", TRANSACTIONS, f"transaction_type = '{TRANSFER}'"),
     ],
     joins=[USERS],
+    displays={"amount_eur": euro_label},
+    values_per_user={
+        "user_id": 1,
+        "category": 1_000,
+        "merchant_country": 250,
+        "transaction_type": 20,
+        "transaction_hour": 24,
+        **_periods_in_a_decade("transaction"),
+    },
 )
 
 FUNNEL_VIEW = View(
@@ -109,6 +147,12 @@ FUNNEL_VIEW = View(
         ),
     ],
     joins=[USERS],
+    values_per_user={
+        "user_id": 1,
+        "step_order": 100,
+        "step_name": 100,
+        **_periods_in_a_decade("event"),
+    },
 )
 
 VIEWS = {view.name: view for view in (USERS_VIEW, TRANSACTIONS_VIEW, FUNNEL_VIEW)}

@@ -36,6 +36,10 @@ FCT_TRANSACTIONS_SCHEMA = """
 FCT_FUNNEL_SCHEMA = "user_id long, step_order long, step_name string, event_time timestamp_ntz"
 
 DIM_USERS_COLUMNS = tuple(column.split()[0] for column in DIM_USERS_SCHEMA.split(","))
+_SPEND_TOTALS = ("first_transaction_at", "total_transactions", "total_amount_eur")
+_SPEND_DERIVED = ("has_topup", "time_card_to_first_tx_hours")
+# The columns of ``dim_users`` that come from the transactions.
+SPEND_COLUMNS = (*_SPEND_TOTALS, *_SPEND_DERIVED)
 
 
 class Warehouse(NamedTuple):
@@ -50,9 +54,16 @@ class Warehouse(NamedTuple):
         return self._asdict()
 
 
+class LiveWarehouse(Warehouse):
+    """Tables that are computed on demand, where ``dim_users`` sums the same transactions."""
+
+    def _replace(self, **tables: DataFrame) -> Warehouse:
+        return Warehouse(*self)._replace(**tables)
+
+
 def model_warehouse(raw: RawTables, unique_users: bool = True) -> Warehouse:
     """All three tables from the raw feeds. See :func:`dim_users` for ``unique_users``."""
-    return Warehouse(
+    return LiveWarehouse(
         dim_users(raw.users, raw.kyc, raw.cards, raw.transactions, unique_users),
         fct_transactions(raw.transactions),
         fct_funnel(raw.funnel_events),
@@ -84,6 +95,13 @@ def dim_users(
     return joined.withColumns(derived_user_columns()).select(*DIM_USERS_COLUMNS)
 
 
+def with_spend(users: DataFrame, summary: DataFrame) -> DataFrame:
+    """``dim_users`` with its ``SPEND_COLUMNS`` taken from another copy of the transaction summary."""
+    derived = {name: derived_user_columns()[name] for name in _SPEND_DERIVED}
+    joined = users.drop(*SPEND_COLUMNS).join(summary, "user_id", "left")
+    return joined.withColumns(derived).select(*users.columns)
+
+
 def derived_user_columns() -> dict[str, Column]:
     """The columns of ``dim_users`` that follow from a user's profile and three summaries."""
 

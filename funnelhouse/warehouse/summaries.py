@@ -42,10 +42,23 @@ def card_summary(cards: DataFrame, *extra: Column) -> DataFrame:
 
 def transaction_summary(transactions: DataFrame, *extra: Column) -> DataFrame:
     """First time, number of timed rows, total of all amounts, and any ``extra`` aggregates."""
-    return _per_user(
-        transactions,
+    return _per_user(transactions, *spend_aggregates(), *extra)
+
+
+def spend_aggregates() -> list[Column]:
+    """The aggregates of :func:`transaction_summary`, for any group of transactions."""
+    return [
         F.min("transaction_time").alias("first_transaction_at"),
         F.count("transaction_time").alias("total_transactions"),
         or_zero(sum_euros()).alias("total_amount_eur"),
-        *extra,
+    ]
+
+
+def merged_spend(groups: DataFrame) -> DataFrame:
+    """The :func:`transaction_summary`, from :func:`spend_aggregates` of groups within each user."""
+    return _per_user(
+        groups,
+        F.min("first_transaction_at").alias("first_transaction_at"),
+        F.sum("total_transactions").alias("total_transactions"),
+        sum_euros("total_amount_eur").alias("total_amount_eur"),
     )
