@@ -73,6 +73,7 @@ CARD_PAYMENT, ATM_WITHDRAWAL, TRANSFER = "CARD_PAYMENT", "ATM_WITHDRAWAL", "TRAN
 TRANSACTION_TYPES = (CARD_PAYMENT, ATM_WITHDRAWAL, TRANSFER)
 CARD_TYPES = ("Virtual", "Physical")
 DEVICES = ("iOS", "Android", "Web")
+CHANNELS = ("Organic", "Paid Search", "Referral", "Social", "Influencer")
 COUNTRIES = ("AT", "DE", "UK", "FR", "ES", "IT")
 MAIN_CATEGORIES = (
     "Groceries",

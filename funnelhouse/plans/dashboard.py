@@ -12,6 +12,7 @@ from funnelhouse.functions.columns import or_zero
 from funnelhouse.operators.joins import stack
 from funnelhouse.reports import activation, amounts, engagement, funnel, kyc, spend, volumes
 from funnelhouse.sources.files import join_path
+from funnelhouse.sources.runs import Runs
 from funnelhouse.warehouse.store import read_warehouse
 
 
@@ -46,18 +47,22 @@ CHARTS = {
 def publish_dashboard(
     spark: SparkSession, warehouse_dir: str, output_dir: str
 ) -> dict[str, DataFrame]:
-    """Replace each chart's table in ``<output_dir>/<chart>``, and return the tables as stored."""
+    """Replace the tables of all charts together, and return them as stored."""
     tables = read_warehouse(spark, warehouse_dir).by_name()
 
-    def publish(name: str) -> DataFrame:
+    def write(name: str, run: str) -> None:
         chart = CHARTS[name]
-        rows = chart.report(tables[chart.source_table])
-        folder = join_path(output_dir, name)
-        rows.write.mode("overwrite").parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
+        chart.report(tables[chart.source_table]).write.parquet(join_path(run, name))
 
-    published = run_together(spark, (partial(publish, name) for name in CHARTS))
-    return dict(zip(CHARTS, published, strict=True))
+    with Runs(spark, output_dir).publishing() as run:
+        run_together(spark, (partial(write, name, run) for name in CHARTS))
+    return read_dashboard(spark, output_dir)
+
+
+def read_dashboard(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """Each chart's table, all from the last complete run."""
+    folders = Runs(spark, output_dir).locate(CHARTS)
+    return {name: spark.read.parquet(folder) for name, folder in folders.items()}
 
 
 def report_totals(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,16 +4,18 @@ Each writes below ``output_dir``, by default a new scratch folder, and returns f
 reads back from what it wrote.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.plans import daily, dashboard, export, refresh
+from funnelhouse.plans import codes, daily, dashboard, export, refresh
+from funnelhouse.sources.arrivals import Load
 from funnelhouse.sources.csv_lines import read_landed_lines
 from funnelhouse.sources.delivery import Delivery
-from funnelhouse.sources.feeds import read_raw_tables
+from funnelhouse.sources.feeds import RawTables, read_raw_tables
 from funnelhouse.sources.files import join_path
 from funnelhouse.sources.scratch import scratch_folder
+from funnelhouse.warehouse.changes import user_changes
 from funnelhouse.warehouse.store import rebuild_warehouse
 
 
@@ -72,3 +74,25 @@ def publish_dashboard(
     rebuild_warehouse(read_raw_tables(spark, data_dir), warehouse_dir)
     published = dashboard.publish_dashboard(spark, warehouse_dir, join_path(output_dir, "reports"))
     return dashboard.report_totals(published)
+
+
+def warehouse_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = date(2025, 3, 1),
+) -> DataFrame:
+    """Publish the warehouse as of a load date and as of now, and list the users who changed."""
+    warehouse_dir = output_dir or scratch_folder(spark, "warehouse")
+    raw = read_raw_tables(spark, data_dir)
+    old = rebuild_warehouse(RawTables(*map(Load(1, None, since).of, raw)), warehouse_dir)
+    new = rebuild_warehouse(raw, warehouse_dir)
+    return user_changes(old.dim_users, new.dim_users)
+
+
+def standardize_raw_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the raw tables with one spelling per code, and return what each raw value became."""
+    output_dir = output_dir or scratch_folder(spark, "clean")
+    return codes.standardize_codes(read_raw_tables(spark, data_dir), output_dir)

@@ -8,6 +8,7 @@ from funnelhouse.reports import (
     activation,
     amounts,
     approximate,
+    backlog,
     engagement,
     experiments,
     funnel,
@@ -17,6 +18,7 @@ from funnelhouse.reports import (
     spend,
     volumes,
 )
+from funnelhouse.sources.arrivals import Arrivals
 from funnelhouse.sources.feeds import (
     CARDS,
     KYC,
@@ -64,6 +66,11 @@ def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.user_funnel(dim_users(spark, data_dir))
 
 
+def onboarding_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users standing at each onboarding stage at the end of every day, and for how long."""
+    return backlog.backlog_by_day(dim_users(spark, data_dir))
+
+
 def stage_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels bring valuable users: the user funnel per channel, with spend per stage."""
     return funnel.stage_spend(dim_users(spark, data_dir))
@@ -267,8 +274,11 @@ def approx_active_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a small summary per day, and estimate active users at every grain from those alone."""
-    activity = approximate.DailyActivity(spark, output_dir or scratch_folder(spark, "activity"))
-    activity.add(1, fct_transactions(spark, data_dir))
+    folder = output_dir or scratch_folder(spark, "activity")
+    activity = approximate.DailyActivity(spark, folder)
+    arrivals = Arrivals(spark, data_dir, [TRANSACTIONS], folder)
+    for number, tables in arrivals.loads_after(activity.table.version()):
+        activity.add(number, *tables)
     return activity.active_users()
 
 

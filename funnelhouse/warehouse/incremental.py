@@ -4,11 +4,6 @@ Loads are numbered 1, 2, 3 and so on. What a load writes grows with the load, no
 Applying a load again changes nothing, so after a stop the whole sequence can simply be repeated.
 """
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +14,7 @@ from funnelhouse.functions.times import month_of
 from funnelhouse.operators.joins import stack
 from funnelhouse.sources.feeds import USERS
 from funnelhouse.sources.files import is_complete, join_path, list_names, mark_complete
-from funnelhouse.sources.versioned import VersionedTable
+from funnelhouse.sources.versioned import VersionedTable, user_bucket
 from funnelhouse.warehouse.models import (
     DIM_USERS_COLUMNS,
     DIM_USERS_SCHEMA,
@@ -31,28 +26,6 @@ from funnelhouse.warehouse.models import (
 from funnelhouse.warehouse.summaries import card_summary, kyc_summary, transaction_summary
 
 
-class Load(NamedTuple):
-    """The rows that arrived from ``first_day`` until before ``end_day``; None is open-ended."""
-
-    number: int
-    first_day: date | None
-    end_day: date | None
-
-    def of(self, landed: DataFrame) -> DataFrame:
-        """This load's rows of a landed table."""
-        if self.first_day is not None:
-            landed = landed.where(F.col("load_date") >= self.first_day)
-        if self.end_day is not None:
-            landed = landed.where(F.col("load_date") < self.end_day)
-        return landed
-
-
-def loads_starting_on(days: Sequence[date]) -> list[Load]:
-    """An initial load of everything before the first day, then one load from each day on."""
-    bounds = [None, *sorted(days), None]
-    return [Load(number, *span) for number, span in enumerate(pairwise(bounds), start=1)]
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
@@ -87,7 +60,7 @@ class UserDimension:
     }
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, self._SCHEMA, key=["user_id"])
+        self.table = VersionedTable(spark, folder, self._SCHEMA, ["user_id"], user_bucket())
 
     def merge(
         self,
@@ -145,7 +118,7 @@ class FirstStepEvents:
     _KEY = ("user_id", "step_order")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, self._SCHEMA, self._KEY)
+        self.table = VersionedTable(spark, folder, self._SCHEMA, self._KEY, user_bucket())
 
     def upsert(self, load_number: int, events: DataFrame) -> None:
         """Insert new pairs of user and step, and update those that get an earlier event."""

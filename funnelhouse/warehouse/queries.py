@@ -1,7 +1,7 @@
 """Warehouse jobs as functions of a session and a folder of landed tables.
 
 Jobs that store a table do so in ``output_dir``, by default a new scratch folder, and return what
-they stored.
+they stored. Called again with the same folder, the incremental ones load the files that are new.
 """
 
 from datetime import date
@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.money import sum_euros
+from funnelhouse.sources.arrivals import Arrivals, loads_starting_on
 from funnelhouse.sources.feeds import CARDS, FUNNEL_EVENTS, KYC, TRANSACTIONS, USERS, read_feed
 from funnelhouse.sources.scratch import scratch_folder
 from funnelhouse.warehouse import live, models, store
-from funnelhouse.warehouse.incremental import (
-    FirstStepEvents,
-    TransactionLedger,
-    UserDimension,
-    loads_starting_on,
-)
+from funnelhouse.warehouse.incremental import FirstStepEvents, TransactionLedger, UserDimension
 
 # The history up to March 2025, then the two halves of that month, which each hold a backfill.
 LOADS = loads_starting_on([date(2025, 3, 1), date(2025, 3, 16)])
@@ -58,10 +54,11 @@ def milestones_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_dim_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each load into a stored user dimension, and return its milestones and totals."""
-    dimension = UserDimension(spark, output_dir or scratch_folder(spark, "dim_users"))
-    landed = [read_feed(spark, data_dir, feed) for feed in _USER_FEEDS]
-    for load in LOADS:
-        dimension.merge(load.number, *map(load.of, landed))
+    folder = output_dir or scratch_folder(spark, "dim_users")
+    dimension = UserDimension(spark, folder)
+    arrivals = Arrivals(spark, data_dir, _USER_FEEDS, folder, LOADS)
+    for number, tables in arrivals.loads_after(dimension.table.version()):
+        dimension.merge(number, *tables)
     return dimension.read().select(
         "user_id",
         "first_kyc_completed_at",
@@ -79,10 +76,11 @@ def append_late_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add each load to a stored transaction fact, and show which loads fed each date."""
-    ledger = TransactionLedger(spark, output_dir or scratch_folder(spark, "fct_transactions"))
-    transactions = read_feed(spark, data_dir, TRANSACTIONS)
-    for load in LOADS:
-        ledger.append(load.number, load.of(transactions))
+    folder = output_dir or scratch_folder(spark, "fct_transactions")
+    ledger = TransactionLedger(spark, folder)
+    arrivals = Arrivals(spark, data_dir, [TRANSACTIONS], folder, LOADS)
+    for number, tables in arrivals.loads_after(len(ledger.loads())):
+        ledger.append(number, *tables)
     return (
         ledger.read()
         .groupBy("transaction_date")
@@ -99,8 +97,9 @@ def upsert_first_step_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert each load into a stored table of every user's earliest event per step."""
-    first_events = FirstStepEvents(spark, output_dir or scratch_folder(spark, "first_steps"))
-    events = read_feed(spark, data_dir, FUNNEL_EVENTS)
-    for load in LOADS:
-        first_events.upsert(load.number, load.of(events))
+    folder = output_dir or scratch_folder(spark, "first_steps")
+    first_events = FirstStepEvents(spark, folder)
+    arrivals = Arrivals(spark, data_dir, [FUNNEL_EVENTS], folder, LOADS)
+    for number, tables in arrivals.loads_after(first_events.table.version()):
+        first_events.upsert(number, *tables)
     return first_events.read()

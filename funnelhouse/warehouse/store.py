@@ -1,7 +1,7 @@
 """Storing the warehouse as Parquet, reading it, and binding it to SQL names.
 
-Each table is a folder below the warehouse folder. Writing a table replaces it, so a run that was
-interrupted is repaired by running it again.
+Tables are published in runs below the warehouse folder. Readers see the last complete run, so a build
+that fails or stops leaves the earlier tables current, and is repaired by running it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from funnelhouse.concurrency import run_together
 from funnelhouse.sources.feeds import RawTables
-from funnelhouse.sources.files import is_complete, join_path, mark_complete
+from funnelhouse.sources.files import join_path
+from funnelhouse.sources.runs import Runs
 from funnelhouse.warehouse import models
 from funnelhouse.warehouse.models import Warehouse
 
@@ -22,10 +23,6 @@ _SCHEMAS = {
 _FUNNEL_ORDER = ("user_id", "step_order", "event_time")
 
 
-class IncompleteTableError(RuntimeError):
-    """A warehouse table is missing, or its last write did not finish."""
-
-
 def write_table(rows: DataFrame, name: str, warehouse_dir: str, by_date: bool = False) -> None:
     """Replace one warehouse table.
 
@@ -35,57 +32,42 @@ def write_table(rows: DataFrame, name: str, warehouse_dir: str, by_date: bool =
     """
     if name not in _SCHEMAS:
         raise ValueError(f"unknown warehouse table {name!r}")
-    partition_columns = []
-    if name == "fct_funnel":
-        rows = rows.sortWithinPartitions(*map(F.asc_nulls_last, _FUNNEL_ORDER))
-    elif name == "fct_transactions" and by_date:
-        partition_columns = ["transaction_date"]
-        rows = rows.hint("rebalance", *partition_columns)
-    folder = join_path(warehouse_dir, name)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .parquet(folder, partitionBy=partition_columns or None)
-    )
-    mark_complete(rows.sparkSession, folder)
-
-
-def read_table(spark: SparkSession, name: str, warehouse_dir: str) -> DataFrame:
-    """One stored warehouse table, provided that it was written completely."""
-    schema = StructType.fromDDL(_SCHEMAS[name])
-    folder = join_path(warehouse_dir, name)
-    if not is_complete(spark, folder):
-        raise IncompleteTableError(f"{folder} does not hold a complete table")
-    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+    with Runs(rows.sparkSession, warehouse_dir).publishing() as run:
+        _write(rows, name, run, by_date)
 
 
 def rebuild_warehouse(
     raw: RawTables, warehouse_dir: str, by_date: bool = False, unique_users: bool = True
 ) -> Warehouse:
-    """Replace all three tables, and return them as stored.
+    """Replace all three tables together with models of the feeds, and return them as stored.
 
     The user totals are taken from the transaction fact once that is written, so the largest feed
     is parsed only once. See :func:`write_table` and ``models.dim_users`` for the options.
     """
     spark = raw.users.sparkSession
+    with Runs(spark, warehouse_dir).publishing() as run:
 
-    def write_transactions_and_users() -> None:
-        fact = models.fct_transactions(raw.transactions)
-        write_table(fact, "fct_transactions", warehouse_dir, by_date)
-        transactions = read_table(spark, "fct_transactions", warehouse_dir)
-        users = models.dim_users(raw.users, raw.kyc, raw.cards, transactions, unique_users)
-        write_table(users, "dim_users", warehouse_dir)
+        def write_transactions_and_users() -> None:
+            fact = _write(models.fct_transactions(raw.transactions), "fct_transactions", run, by_date)
+            users = models.dim_users(raw.users, raw.kyc, raw.cards, fact, unique_users)
+            _write(users, "dim_users", run)
 
-    def write_funnel() -> None:
-        write_table(models.fct_funnel(raw.funnel_events), "fct_funnel", warehouse_dir)
+        def write_funnel() -> None:
+            _write(models.fct_funnel(raw.funnel_events), "fct_funnel", run)
 
-    run_together(spark, [write_transactions_and_users, write_funnel])
+        run_together(spark, [write_transactions_and_users, write_funnel])
     return read_warehouse(spark, warehouse_dir)
 
 
-def read_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-    """The three stored tables."""
-    return Warehouse(**{name: read_table(spark, name, warehouse_dir) for name in _SCHEMAS})
+def read_table(spark: SparkSession, name: str, warehouse_dir: str) -> DataFrame:
+    """One warehouse table as it was last published."""
+    return _read(spark, name, Runs(spark, warehouse_dir).locate([name])[name])
+
+
+def read_warehouse(spark: SparkSession, warehouse_dir: str, run: int | None = None) -> Warehouse:
+    """The three tables as of a published run, by default the last."""
+    folders = Runs(spark, warehouse_dir).locate(_SCHEMAS, run)
+    return Warehouse(**{name: _read(spark, name, folder) for name, folder in folders.items()})
 
 
 def register_warehouse(warehouse: Warehouse) -> Warehouse:
@@ -96,4 +78,21 @@ def register_warehouse(warehouse: Warehouse) -> Warehouse:
     spark = warehouse.dim_users.sparkSession
     for name, rows in warehouse.by_name().items():
         rows.createOrReplaceTempView(name)
-    return Warehouse(**{name: spark.table(name) for name in warehouse.by_name()})
+    return type(warehouse)(**{name: spark.table(name) for name in warehouse.by_name()})
+
+
+def _write(rows: DataFrame, name: str, run: str, by_date: bool = False) -> DataFrame:
+    partition_columns = []
+    if name == "fct_funnel":
+        rows = rows.sortWithinPartitions(*map(F.asc_nulls_last, _FUNNEL_ORDER))
+    elif name == "fct_transactions" and by_date:
+        partition_columns = ["transaction_date"]
+        rows = rows.hint("rebalance", *partition_columns)
+    folder = join_path(run, name)
+    rows.write.parquet(folder, partitionBy=partition_columns or None)
+    return _read(rows.sparkSession, name, folder)
+
+
+def _read(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    schema = StructType.fromDDL(_SCHEMAS[name])
+    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())

@@ -47,13 +47,16 @@ def test_from_csv_files_to_answers(spark, tmp_path, capsys):
     assert saved("warehouse/quarantine", "line_no", "bad_column") == [(5, "amount_eur")]
 
     main(["dashboard", *warehouse, "--reports", str(tmp_path / "reports")])
-    assert saved("reports/activation_by_country") == [("DE", 2, 1, 0.5, 1)]
+    assert saved("reports/run-*/activation_by_country") == [("DE", 2, 1, 0.5, 1)]
 
     fields = ["--dimensions", "country", "--measures", "total_amount_eur", "steps_count"]
     only_groceries = ["--where", "fct_transactions", "category = 'Groceries'"]
     main(["explore", "dim_users", *warehouse, *fields, *only_groceries, "--save", f"{tmp_path}/a"])
     assert saved("a") == [("DE", 20.0, 2)]
 
+    main(["explore", "dim_users", *warehouse, *fields, "--formatted"])
+    assert "€50" in capsys.readouterr().out
+
     statement = "SELECT time_to_kyc_hours, time_card_to_first_tx_hours FROM dim_users"
     main(["sql", statement, *warehouse, "--save", f"{tmp_path}/b"])
     assert saved("b") == [(None, None), (1.0, 36.0)]

@@ -1,10 +1,13 @@
 """The shape of physical plans, which decides whether a query still works on far more data."""
 
 import re
+import threading
+from unittest.mock import patch
 
 import pytest
 
 from funnelhouse.catalog import all_queries, stores_output
+from funnelhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.support import final_plan, run_ahead, sample_dir, settings
 
 QUERIES = all_queries()
@@ -17,11 +20,6 @@ SECOND_PASS = {
     "recent_activation_intervals": {"raw_users"},
     "raw_quality_audit": {"raw_users"},
     "users_with_transactions": {"raw_transactions"},
-    "warehouse_sql_measures": {"raw_transactions"},
-    "explore_users_by_segment": {"raw_transactions"},
-    "explore_users_across_facts": {"raw_transactions"},
-    "explore_signup_cohort_spend": {"raw_transactions"},
-    "ordered_funnel": {"raw_funnel_events"},
 }
 # Without hot keys, the code asks to broadcast only six categories and counted CSV layouts.
 BOUNDED_BROADCASTS = {
@@ -30,6 +28,7 @@ BOUNDED_BROADCASTS = {
     "load_raw_csv",
     "delivery_file_report",
 }
+BEFORE_CHECKPOINTS = threading.local()
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -38,13 +37,29 @@ def no_side_is_small(spark):
         yield
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checkpoints_are_recorded(spark):
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        BEFORE_CHECKPOINTS.plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    with patch.object(frame_type, "checkpoint", recording):
+        yield
+
+
 @pytest.fixture(scope="module")
 def plans(request, spark):
     return run_ahead(request, lambda name: plan_of(spark, name))
 
 
 def plan_of(spark, name: str) -> str:
-    return final_plan(QUERIES[name](spark, sample_dir("sf0.001")))
+    """The plans of the query's checkpoints, followed by that of its result."""
+    BEFORE_CHECKPOINTS.plans = []
+    last = final_plan(QUERIES[name](spark, sample_dir("sf0.001")))
+    return "\n".join([*BEFORE_CHECKPOINTS.plans, last])
 
 
 def scans(plan: str) -> list[tuple[str, set[str]]]:
@@ -84,3 +99,31 @@ def test_the_user_dimension_shuffles_each_feed_once(spark):
 
 def test_top_spenders_are_cut_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, "top_spenders_by_country"))
+
+
+def test_the_ordered_funnel_shuffles_ordinary_users_once(spark):
+    plan = plan_of(spark, "ordered_funnel")
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_inactivity_risk_reads_only_the_days_it_needs(spark):
+    plan = plan_of(spark, "inactivity_risk")
+    assert "GreaterThanOrEqual(transaction_time,2024-10-03T00:00)" in plan
+    assert "LessThan(transaction_time,2025-03-31T00:00)" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ordered_funnel",
+        "raw_quality_audit",
+        "warehouse_sql_measures",
+        "explore_users_by_segment",
+        "explore_users_across_facts",
+        "explore_signup_cohort_spend",
+    ],
+)
+def test_hot_keys_add_no_full_scan(spark, name):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "5"}):
+        tables = [table for table, _ in scans(plan_of(spark, name))]
+    assert {table for table in tables if tables.count(table) > 1} <= SECOND_PASS.get(name, set())

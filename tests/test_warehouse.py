@@ -6,11 +6,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from funnelhouse.catalog import all_queries, sql_definition
 from funnelhouse.plans import daily, refresh
-from funnelhouse.plans.dashboard import CHARTS, publish_dashboard
-from funnelhouse.sources import csv_export, versioned
+from funnelhouse.plans.dashboard import CHARTS, publish_dashboard, read_dashboard
+from funnelhouse.sources import csv_export, runs, versioned
 from funnelhouse.sources.csv_lines import LINES_SCHEMA
 from funnelhouse.sources.delivery import Delivery
 from funnelhouse.sources.feeds import FUNNEL_EVENTS, TRANSACTIONS, USERS, read_raw_tables
@@ -23,6 +24,7 @@ from tests.support import (
     final_plan,
     frame,
     rows_of,
+    run_sql,
     sample_dir,
     stop_at_call,
 )
@@ -51,13 +53,35 @@ def test_funnel_files_are_ordered_with_nulls_last(raw, tmp_path):
         assert keys == sorted(keys)
 
 
-def test_a_missing_step_order_fails_the_build_and_leaves_no_readable_table(spark, tmp_path):
-    events = frame(spark, FUNNEL_EVENTS.schema, [(1, None, "VIEWED_SIGNUP", None)])
-    with pytest.raises(Exception, match="has no step_order"):
-        store.write_table(models.fct_funnel(events), "fct_funnel", tmp_path)
-    with pytest.raises(store.IncompleteTableError):
+def test_a_missing_step_order_fails_the_build_and_changes_nothing(spark, raw, tmp_path):
+    def build_with_a_fault():
+        events = frame(spark, FUNNEL_EVENTS.schema, [(1, None, "VIEWED_SIGNUP", None)])
+        with pytest.raises(Exception, match="has no step_order"):
+            store.write_table(models.fct_funnel(events), "fct_funnel", tmp_path)
+
+    build_with_a_fault()
+    with pytest.raises(runs.IncompleteTableError):
         store.read_table(spark, "fct_funnel", tmp_path)
 
+    good = models.fct_funnel(raw.funnel_events)
+    store.write_table(good, "fct_funnel", tmp_path)
+    build_with_a_fault()
+    assert_rows(store.read_table(spark, "fct_funnel", tmp_path), good)
+
+
+def test_a_stop_anywhere_in_a_rebuild_leaves_the_whole_earlier_run(spark, raw, awkward_dir, tmp_path):
+    store.rebuild_warehouse(raw, tmp_path)
+    other = read_raw_tables(spark, sample_dir("sf0.001"))
+    for stop in [*((store, "_write", number) for number in (1, 2, 3)), (runs, "mark_complete", 1)]:
+        with stop_at_call(*stop), pytest.raises(SimulatedStop):
+            store.rebuild_warehouse(other, tmp_path)
+        assert_warehouse_of(store.read_warehouse(spark, tmp_path), awkward_dir)
+
+    assert_warehouse_of(store.rebuild_warehouse(other, tmp_path), sample_dir("sf0.001"))
+    assert_warehouse_of(store.read_warehouse(spark, tmp_path, run=1), awkward_dir)
+    obsolete = runs.Runs(spark, tmp_path).obsolete_folders()
+    assert [int(folder[-1]) for folder in obsolete] == [2, 3, 4, 5]
+
 
 def test_a_rebuild_replaces_the_tables_and_can_partition_by_date(spark, raw, awkward_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("not part of the warehouse")
@@ -98,6 +122,30 @@ def test_the_dashboard_publishes_each_report_in_full(spark, raw, awkward_dir, tm
         assert_matches_sql(table, sql_definition(name), awkward_dir)
 
 
+def test_the_dashboard_survives_an_absurd_amount_and_a_stop(spark, raw, tmp_path):
+    absurd = raw._replace(transactions=raw.transactions.withColumn("amount_eur", F.lit(1e17)))
+    folders = tmp_path / "warehouse", tmp_path / "reports"
+    store.rebuild_warehouse(absurd, folders[0])
+    publish_dashboard(spark, *folders)
+
+    store.rebuild_warehouse(raw, folders[0])
+    with stop_at_call(runs, "mark_complete"), pytest.raises(SimulatedStop):
+        publish_dashboard(spark, *folders)
+    boxes = read_dashboard(spark, folders[1])["category_amount_box"]
+    assert rows_of(boxes.select("median").distinct()) == [(1e17,)]
+
+
+def test_cleaned_tables_follow_the_mapping_and_are_clean(spark, raw, awkward_dir, tmp_path):
+    mapping = all_queries()["standardize_raw_codes"](spark, awkward_dir, str(tmp_path))
+    clean = {(row.column_name, row.raw_value): row.clean_value for row in mapping.collect()}
+    [run] = tmp_path.iterdir()
+    for before, after in zip(raw, read_raw_tables(spark, run), strict=True):
+        cells = (row.asDict().items() for row in before.collect())
+        assert_rows(after, [[clean.get(cell, cell[1]) for cell in row] for row in cells])
+    again = run_sql(sql_definition("standardize_raw_codes"), run)
+    assert again["raw_value"].equals(again["clean_value"])
+
+
 @pytest.fixture(scope="module")
 def exported_dir(tmp_path_factory):
     """The awkward tables as they come back from CSV, where empty text is null."""
@@ -120,7 +168,7 @@ def run_daily(raw, folder):
 def test_the_daily_run_retries_each_task_once(raw, exported_dir, tmp_path):
     with (
         stop_at_call(csv_export, "touch", number=3),
-        stop_at_call(store, "mark_complete", number=2),
+        stop_at_call(store, "_write", number=2),
     ):
         assert_warehouse_of(run_daily(raw, tmp_path), exported_dir)
 
@@ -153,7 +201,7 @@ def test_loads_resume_after_a_stop_and_repeat_without_effect(
     def run():
         return all_queries()[name](spark, awkward_dir, str(tmp_path))
 
-    with stop_at_call(module, "mark_complete", number=2), pytest.raises(SimulatedStop):
+    with stop_at_call(module, "mark_complete", number=3), pytest.raises(SimulatedStop):
         run()
     assert_matches_sql(run(), sql_definition(name), awkward_dir)
     written = data_files(tmp_path)
@@ -161,6 +209,30 @@ def test_loads_resume_after_a_stop_and_repeat_without_effect(
     assert data_files(tmp_path) == written
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["merge_dim_users", "upsert_first_step_events", "append_late_transactions", "approx_active_users"],
+)
+def test_files_that_land_between_runs_count_once(spark, awkward_dir, tmp_path, name):
+    query, tables = all_queries()[name], awkward_tables(seed=1)
+    for part in (0, 1):
+        half = {table: rows[part::2] for table, rows in tables.items()}
+        result = query(spark, land(half, tmp_path / "landed", part), str(tmp_path / "job"))
+    if name == "append_late_transactions":
+        assert result.agg(F.min("first_load"), F.max("last_load")).first() == (1, 4)
+    numbers = "first_load", "last_load"
+    assert_rows(result.drop(*numbers), query(spark, awkward_dir).drop(*numbers))
+
+
+def test_a_file_that_changes_after_its_load_is_an_error(spark, tmp_path):
+    transactions = awkward_tables(seed=1)[TRANSACTIONS.table]
+    data_dir = land({TRANSACTIONS.table: transactions[:5]}, tmp_path / "landed")
+    queries.append_late_transactions(spark, data_dir, str(tmp_path / "job"))
+    land({TRANSACTIONS.table: transactions}, tmp_path / "landed")
+    with pytest.raises(ValueError, match="has changed"):
+        queries.append_late_transactions(spark, data_dir, str(tmp_path / "job"))
+
+
 def test_merging_keeps_early_activity_and_writes_only_touched_users(spark, raw, tmp_path):
     dimension = incremental.UserDimension(spark, str(tmp_path))
     users, *activity = raw[:4]
