@@ -33,7 +33,9 @@ AS_IF_LARGE = {
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / scale)
 
 
 def at(text: str) -> datetime:
