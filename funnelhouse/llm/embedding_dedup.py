@@ -2,8 +2,9 @@
 
 Exact copies collapse first. Each segment of a vector's learned code keys one table. Within a
 bucket, whole codes shortlist the vectors that have a close partner. Only those fetch their original
-vectors, so the many tables shuffle codes and hardly any embeddings. A pair counts in the first table
-that it shares, and leaves its task as a count and a link per vector, never as a list of pairs.
+vectors, so the many tables shuffle codes and hardly any embeddings. A pair counts in the first
+table that it shares, and leaves its task as a count and a link per vector, never as a list of
+pairs.
 """
 
 from functools import partial

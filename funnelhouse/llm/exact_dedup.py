@@ -31,7 +31,7 @@ _STATE_SETTINGS = {
 _MOST_NAMED_FILES = 10_000
 
 _LOCATOR = ["file", "row"]
-# The smallest of these stays: the longest original text, then the smallest id, then the first place.
+# The smallest of these stays: the longest original text, then by id, then by place.
 _COPY = "struct<minus_length: int, unnamed: boolean, doc_id: long, file: long, row: long>"
 _LEDGER = f"digest binary, copy {_COPY}"
 _BATCH = f"{_LEDGER}, group_size long, keeper {_COPY}, witness struct<file: long, row: long>"
@@ -100,7 +100,8 @@ class StreamingDeduplicator:
         collisions = self._recorded("checks", _CHECKS).where("texts > 1").select("digest")
         if not collisions.isEmpty():
             suspects = _arrivals(rows).join(collisions, "digest", "left_semi")
-            judged = stack([judged.join(collisions, "digest", "left_anti"), self._regroup(suspects)])
+            sound = judged.join(collisions, "digest", "left_anti")
+            judged = stack([sound, self._regroup(suspects)])
 
         keeper = F.coalesce("keeper", "copy")
         return judged.select(
@@ -187,7 +188,7 @@ class StreamingDeduplicator:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that :class:`StreamingDeduplicator` keeps, for rows that are not yet in files."""
+    """The documents that :class:`StreamingDeduplicator` keeps, for rows not yet in files."""
     spark = documents.sparkSession
     folder = scratch_folder(spark, "exact-dedup")
     source = join_path(folder, "documents")

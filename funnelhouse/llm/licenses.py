@@ -22,6 +22,8 @@ from funnelhouse.llm.tasks import map_rows
 
 Token = tuple[bytes, bytes]
 Labelled = Sequence[tuple[str, str]]
+# By token: the templates that have it in their prefix, and at which position.
+_Prefixes = dict[int, list[tuple[int, int]]]
 
 _MOST_TEMPLATE_BYTES = 16 << 20
 # Lower-cases A to Z, and turns every ASCII character but letters and digits into a space.
@@ -44,9 +46,9 @@ def scan_licenses(
     ``phrases`` lists every place where a phrase's words stand in a row. ``matches`` lists every
     block and template that reach ``threshold``, with positions in words. Blocks overlap by half and
     are at least twice as long as their template, so a notice lies within one however it is wrapped.
-    A match is ``best`` unless an overlapping one explains the same words and more, as a variant of a
-    licence does. ``labels`` are those of the phrases and best matches, sorted, and ``score`` is the
-    highest containment of a match, or 0.
+    A match is ``best`` unless an overlapping one explains the same words and more, as a variant of
+    a licence does. ``labels`` are those of the phrases and best matches, sorted, and ``score`` is
+    the highest containment of a match, or 0.
 
     Null and empty texts have no findings. Each row is scanned whole and alone, whatever its id.
     """
@@ -106,7 +108,7 @@ class TemplateIndex:
         ordered = sorted(_vocabulary(templates), key=lambda pair: (frequencies.get(pair, 0), pair))
         self._rank = {token: rank for rank, token in enumerate(ordered)}
         self._templates: list[_Template] = []
-        self._prefixes: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        self._prefixes: dict[int, _Prefixes] = {}
         for number, (label, text) in enumerate(templates):
             words = words_of(text.encode())
             ranks = sorted({self._rank[token] for token in pairwise(words)})
@@ -137,7 +139,12 @@ class TemplateIndex:
                         found.append(_Match(start, stop, number, containment, shared))
         return list(self._judged(sorted(found)))
 
-    def _candidates(self, block: list[int], prefixes: dict[int, list[tuple[int, int]]]) -> list[int]:
+    def _candidates(self, block: list[int], prefixes: _Prefixes) -> list[int]:
+        """The templates that pass all three filters, for a block's tokens in global order.
+
+        A match shares a token of the template's prefix, has at least as many tokens as are needed,
+        and can still reach that many with what follows each shared token on both sides.
+        """
         overlaps: dict[int, int] = {}
         for place, token in enumerate(block):
             for number, position in prefixes.get(token, ()):

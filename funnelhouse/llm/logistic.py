@@ -1,4 +1,4 @@
-"""Logistic regression with a penalty on the logit gap between paired inputs, for counted patterns."""
+"""Logistic regression with a penalty on the logit gap between paired inputs."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

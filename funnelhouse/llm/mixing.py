@@ -91,7 +91,8 @@ def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     rest = F.col("taken") - F.col("start")
     cut = F.col("row").withField("text", first_words("row.text", rest))
     if "n_chars" in documents.columns:
-        cut = cut.withField("n_chars", F.length(cut.text).cast(documents.schema["n_chars"].dataType))
+        n_chars = F.length(cut.text).cast(documents.schema["n_chars"].dataType)
+        cut = cut.withField("n_chars", n_chars)
     return (
         rows.join(wanted, "key")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("taken") - 1, "size")))
@@ -124,5 +125,6 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
         .agg(F.sum("size").alias("source_size"))
         .withColumn("weight", recipe.weight())
         .withColumn("level", F.try_divide(volume - capped, open_weight))
-        .select(F.struct("source").alias("group"), "source_size", F.least(cap, share).alias("target"))
+        .withColumn("target", F.least(cap, share))
+        .select(F.struct("source").alias("group"), "source_size", "target")
     )

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SEQUENCE_TOKENS = 4_096
 DOCUMENTS_PER_POOL = 20_000
@@ -31,9 +32,9 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset``.
 
     Pieces are dealt at random into pools, which are packed side by side, longest piece first. Every
-    row is placed once: repeated rows and null ids too, and these spread over the pools as well. Other
-    columns travel along, so drop what need not be shuffled; any of the two new names is replaced. A
-    length that is null or not from 1 to ``capacity`` is an error.
+    row is placed once: repeated rows and null ids too, and these spread over the pools as well.
+    Other columns travel along, so drop what need not be shuffled; any of the two new names is
+    replaced. A length that is null or not from 1 to ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
     lot = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
@@ -43,21 +44,20 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
         .withColumn("pool_tokens", F.sum("length").over(Window.partitionBy("pool")))
         .sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.piece")
     )
-    zero = F.lit(None).cast("long")
-    schema = pooled.select("row", zero.alias("sequence_id"), zero.alias("offset")).schema
+    schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     placed = pooled.mapInArrow(partial(_place, capacity=capacity), schema)
     return placed.select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training rows: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """The training rows: ``sequence_id``, ``ids``, and the ``doc_ids`` and ``offsets`` in them."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -32,7 +32,7 @@ class ChatTemplate:
         return F.array_join(texts, "")
 
     def mask(self, turns: Column) -> Column:
-        """The spans of :meth:`render` that carry a loss: the trained role's texts and end markers."""
+        """The spans of :meth:`render` with a loss: the trained role's texts and end markers."""
 
         def state(length: Column, spans: Column) -> Column:
             return F.struct(length.cast("long").alias("length"), spans.cast(_SPANS).alias("spans"))
@@ -40,8 +40,9 @@ class ChatTemplate:
         def advance(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self._head(turn))
             stop = start + F.length(self._body(turn))
-            longer = F.array_append(so_far.spans, F.struct(start.alias("start"), stop.alias("stop")))
-            return state(stop, F.when(turn.role == self.trained_role, longer).otherwise(so_far.spans))
+            spans = so_far.spans
+            longer = F.array_append(spans, F.struct(start.alias("start"), stop.alias("stop")))
+            return state(stop, F.when(turn.role == self.trained_role, longer).otherwise(spans))
 
         return F.aggregate(turns, state(F.lit(0), F.array()), advance).spans
 
@@ -64,8 +65,9 @@ def format_preferences(
     ``chosen_mask`` and ``rejected_mask``. The prompt is the longest run of opening turns that agree
     in number, role and text. Masks are spans of code points in their completion, end excluded.
 
-    A pair is one row. Only one whose turn numbers pass ``turns_per_part`` continues in further rows,
-    so that no task holds a boundless conversation; joined in the order of ``part``, they are whole.
+    A pair is one row. Only one whose turn numbers pass ``turns_per_part`` continues in further
+    rows, so that no task holds a boundless conversation; joined in the order of ``part``, they are
+    whole.
 
     A null role or text is empty, and a null turn number comes last. Repeated rows count once, and
     turns of one number are ordered by role and text. Rows without a ``conv_id`` belong to no pair.

@@ -78,7 +78,7 @@ def fit_coder(
                 np.hstack(normals)[:, used], np.hstack(offsets)[used], segment_bits, radius
             )
         if len(lengths) > _MOST_SEGMENTS:
-            raise ValueError(f"{len(lengths)} tables find only {found[-1]:.1%} of pairs at {cosine}")
+            raise ValueError(f"{len(lengths)} tables find only {found[-1]:.1%} of the pairs")
 
 
 def fit_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -102,10 +102,12 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every document's group of equal texts. With the same ``output_dir``, only new files are read."""
-    source = join_path(data_dir, "documents.parquet")
-    stream = StreamingDeduplicator(spark, source, output_dir or scratch_folder(spark, "exact-dedup"))
+def exact_duplicates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every document's group of equal texts. The same ``output_dir`` resumes the stream."""
+    state_dir = output_dir or scratch_folder(spark, "exact-dedup")
+    stream = StreamingDeduplicator(spark, join_path(data_dir, "documents.parquet"), state_dir)
     stream.catch_up()
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return stream.decisions().select("doc_id", "keep_id", "group_size", "kept", digest)

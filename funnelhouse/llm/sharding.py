@@ -40,10 +40,10 @@ def assign_shards(
     UTF-8 bytes plus one, and slots count from 0 within a shard in a repeatable random order.
 
     A dimension's width is its range as a share of the whole corpus's. Numbers and times keep their
-    order, with 0 for null and NaN. Other values, null included, get a fixed random place. Equal texts
-    lie at one point. They share a shard unless they outweigh both the largest document and 1% of a
-    shard; then a cut may part them by id. Repeated rows get one shard and a slot each. With fewer
-    points than shards, some shards stay empty.
+    order, with 0 for null and NaN. Other values, null included, get a fixed random place. Equal
+    texts lie at one point. They share a shard unless they outweigh both the largest document and 1%
+    of a shard; then a cut may part them by id. Repeated rows get one shard and a slot each. With
+    fewer points than shards, some shards stay empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
@@ -202,7 +202,7 @@ def _find_medians(points: DataFrame, searches: dict[int, _Search]) -> None:
 
 
 def _split(points: DataFrame, medians: dict[int, _Search]) -> DataFrame:
-    """Move each row to a child. The median itself goes to the side that most of its bytes are on."""
+    """Move each row to a child. The median goes to the side that holds most of its bytes."""
     cuts = {
         node: {"axes": s.axes, "key": s.low, "is_left": 2 * s.bytes_to_left >= s.bytes_inside}
         for node, s in medians.items()

@@ -1,8 +1,9 @@
 """Removing passages that occur more than once, by super-k-mer partitioning.
 
 A window's minimiser is the smallest hash among its short word groups, so equal windows have equal
-minimisers. Consecutive windows mostly share theirs, and such a run travels to the minimiser's bucket
-as one packed string. There the windows are unpacked, sorted and counted by their actual words.
+minimisers. Consecutive windows mostly share theirs, and such a run travels to the minimiser's
+bucket as one packed string. There the windows are unpacked, sorted and counted by their actual
+words.
 
 Three things keep the shuffle small and even. A census of minimisers comes first, and a run whose
 minimiser occurs nowhere else stays at home. Equal runs merge before they travel, and buckets report
@@ -65,7 +66,8 @@ def remove_repeated_passages(
 
     census = runs.groupBy("bucket").agg(F.count("*").alias("runs")).where("runs > 1")
     run = F.array("start", "stop", F.when(F.col("runs") <= bucket_runs, F.col("bucket")))
-    shared = salted_join(runs, census, ["bucket"]).groupBy(_KEY).agg(F.collect_set(run).alias("runs"))
+    shared = salted_join(runs, census, ["bucket"])
+    shared = shared.groupBy(_KEY).agg(F.collect_set(run).alias("runs"))
     # Both later steps read every column of this join, so that Spark shuffles the texts only once.
     suspects = texts.join(shared, _KEY, "left")
 

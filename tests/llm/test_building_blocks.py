@@ -1,7 +1,6 @@
 """Prefix sums, tiles and connected components against brute force."""
 
 import random
-from collections import Counter
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -33,17 +32,19 @@ def test_each_pair_of_a_crowded_bucket_meets_in_exactly_one_small_tile(spark):
         left, right = np.meshgrid(tile["id"][tile["stored"]], tile["id"][tile["probing"]])
         return left.ravel(), right.ravel(), np.full(left.size, len(tile["id"]))
 
-    tiled = spread_over_tiles(frame(spark, "bucket long, id long, stored boolean", entries), "id", 16)
+    table = frame(spark, "bucket long, id long, stored boolean", entries)
+    tiled = spread_over_tiles(table, "id", side=16)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         met = rows_of(map_tiles(tiled, pairs, "a long, b long, size long"))
     expected = [(a, b) for x, a, stored in entries for y, b, _ in entries if stored and x == y]
-    assert Counter((a, b) for a, b, _ in met if a != b) == Counter(p for p in expected if p[0] != p[1])
+    assert [(a, b) for a, b, _ in met if a != b] == [(a, b) for a, b in expected if a != b]
     assert max(size for *_, size in met) <= 50
 
 
 def test_components_of_a_shuffled_chain_a_star_and_loops(spark):
     chain = random.Random(1).sample(range(100), 100)
     star = [(500, leaf) for leaf in range(200, 260)] * 2
-    links = frame(spark, "node long, other long", [*pairwise(chain), *star, (900, 900), (None, 901)])
+    loops = [(900, 900), (None, 901)]
+    links = frame(spark, "node long, other long", [*pairwise(chain), *star, *loops])
     expected = [(n, 0) for n in range(1, 100)] + [(n, 200) for n in (*range(201, 260), 500)]
     assert rows_of(connected_components(links)) == expected

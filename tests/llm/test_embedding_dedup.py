@@ -63,7 +63,7 @@ def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_across_tiles(spark)
     vectors = random.permutation(np.vstack([others, crowd, crowd[[0] * 30]]))
     linked = brute_force(vectors)
     component = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    expected = [(n, links, component[n], component[n] == n) for n, links in enumerate(linked.sum(1))]
+    expected = [(n, linked[n].sum(), root, root == n) for n, root in sorted(component.items())]
     assert groups_of(spark, vectors, tile_side=32) == expected
 
 

@@ -64,9 +64,9 @@ def test_odd_documents_have_no_findings(odd_documents, no_documents):
 def test_phrases_in_the_sample(spark):
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     expected = []
-    for doc_id, text in rows_of(run_sql("SELECT doc_id, text FROM documents", sample_dir("sf0.01"))):
+    for doc_id, text, *_ in rows_of(run_sql("FROM documents", sample_dir("sf0.01"))):
         words = words_of(text)
-        runs = ((at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words) - n + 1))
+        runs = ((at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words)))
         places = {at: phrases[run] for at, run in runs if run in phrases}
         base = set(places.values())
         notices = {"All rights reserved.": "all-rights-reserved", "under CC BY-NC 4": "cc-by-nc"}

@@ -65,7 +65,8 @@ def test_each_piece_goes_where_the_sum_of_squares_becomes_smallest():
         return sum(count**2 for gap, count in Counter(gaps).items() if gap)
 
     for length in lengths:
-        options = [[*gaps[:i], g - length, *gaps[i + 1 :]] for i, g in enumerate(gaps) if g >= length]
+        fitting = (at for at, gap in enumerate(gaps) if gap >= length)
+        options = [[*gaps[:at], gaps[at] - length, *gaps[at + 1 :]] for at in fitting]
         if not options or len(gaps) < ceil(sum(lengths) / capacity):
             options.append([*gaps, capacity - length])
         sequence, offset = packer.place(length)

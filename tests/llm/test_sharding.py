@@ -26,7 +26,7 @@ def measured(rows):
 
 def test_the_tree_equals_recursive_cuts_at_weighted_medians(spark):
     dice = random.Random(1)
-    rows = [(n, prose(n, dice.randint(5, 40)), dice.random(), dice.gauss(0, 1e6)) for n in range(400)]
+    rows = [(n, prose(n, 5 + n % 36), dice.random(), dice.gauss(0, 1e6)) for n in range(400)]
 
     def width(members, axis):
         return max(row[axis] for row in members) - min(row[axis] for row in members)

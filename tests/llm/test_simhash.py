@@ -47,7 +47,8 @@ def test_the_search_is_exact_at_the_edge_of_the_distance_and_in_a_crowd(
     rows = list(enumerate([*originals, *partners, *crowd, *[crowd[0]] * 40]))
     table = frame(spark, "doc_id long, fingerprint long", [(n, signed(bits)) for n, bits in rows])
     found = fingerprint_groups(table, max_distance, segments, tile_side=16)
-    assert rows_of(found.drop("fingerprint")) == [row[::2] for row in brute_force(rows, max_distance)]
+    expected = [(doc_id, group) for doc_id, _, group in brute_force(rows, max_distance)]
+    assert rows_of(found.drop("fingerprint")) == expected
 
 
 def test_the_sample(spark):

@@ -25,7 +25,8 @@ def brute_force(rows, window):
 def test_texts_of_few_words_with_many_overlaps(spark, window, minimiser_words, bucket_runs):
     dice = random.Random(window)
     texts = [" ".join(dice.choices(["a", "ab"], k=dice.randint(5, 60))) for _ in range(40)]
-    rows = [document(n, text) for n, text in enumerate([*texts, "c " * window, "d " * (window + 1)])]
+    texts += ["c " * window, "d " * (window + 1)]
+    rows = [document(n, text) for n, text in enumerate(texts)]
     found = remove_repeated_passages(documents(spark, rows), window, minimiser_words, bucket_runs)
     assert rows_of(found.drop("removed")) == rows_of(brute_force(rows, window))
 
