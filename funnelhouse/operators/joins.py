@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import all_of, present
 from funnelhouse.functions.times import time_slot
-from funnelhouse.operators.ordered import TIME_BLOCK, last_known, over_blocks, over_keys
+from funnelhouse.operators.ordered import TIME_BLOCK, following, last_known, over_blocks, over_keys
 from funnelhouse.operators.skew import LANE, HotKeys, find_hot_keys
 
 # Only rows of a few numbers are broadcast on a count, which makes this well under 100 MB.
@@ -87,9 +87,9 @@ def asof_join(
     """Give every fact the columns of its key's latest version at or before the fact's time.
 
     The columns are null for a fact without such a version. ``versions`` must have at most one row
-    per key and time. Facts and versions are sorted into one timeline per key, so the work does not
-    grow with the product of their numbers. A key with very many facts gets several timelines, each
-    with a copy of its versions. One with very many versions is sorted hour by hour.
+    per key and time. Most keys have a few versions, whose periods of validity are simply joined to
+    the facts, with salt where those are very many. The facts and versions of a key with hundreds of
+    versions are sorted into one timeline, hour by hour, so that the work is not their product.
     """
     order, in_force = ["_time", "_is_fact"], last_known("_version")
     marks = versions.where(present(key, version_time)).select(
@@ -100,10 +100,16 @@ def asof_join(
     )
     probes = facts.withColumns({"_time": F.col(fact_time), "_is_fact": F.lit(True)})
 
-    def in_lanes(probes: DataFrame, marks: DataFrame) -> DataFrame:
-        probes, marks, lane_keys = find_hot_keys(probes, [key]).split(probes, marks)
-        timelines = over_keys(stack([probes, marks]), lane_keys, order, _in_force=in_force)
-        return timelines.where("_is_fact")
+    def by_period(probes: DataFrame, marks: DataFrame) -> DataFrame:
+        periods = over_keys(marks, [key], ["_time"], _until=following("_time")).select(
+            key, F.col("_time").alias("_since"), "_until", F.col("_version").alias("_in_force")
+        )
+        probes, periods, keys = find_hot_keys(probes, [key]).split(probes, periods)
+        renamed = {name: f"_period_{name}" for name in keys}
+        time, until = F.col("_time"), F.col("_until")
+        same_key = all_of(F.col(name) == F.col(other) for name, other in renamed.items())
+        in_period = (time >= F.col("_since")) & (until.isNull() | (time < until))
+        return probes.join(periods.withColumnsRenamed(renamed), same_key & in_period, "left")
 
     def by_hour(probes: DataFrame, marks: DataFrame) -> DataFrame:
         # Only distinct times enter the timeline, so that copies of a fact cannot crowd one hour.
@@ -113,12 +119,12 @@ def asof_join(
         answers = timelines.where("_is_fact").select(key, "_time", "_in_force")
         return salted_join(probes, answers, [key, "_time"], "left")
 
-    if many_versions := find_hot_keys(marks, [key]):
+    if many_versions := find_hot_keys(marks, [key], many_to_many=True):
         hot = many_versions.is_copied()
-        ordinary = in_lanes(probes.where(~hot), marks.where(~hot))
+        ordinary = by_period(probes.where(~hot), marks.where(~hot))
         joined = stack([ordinary, by_hour(probes.where(hot), marks.where(hot))])
     else:
-        joined = in_lanes(probes, marks)
+        joined = by_period(probes, marks)
     return joined.select(*facts.columns, "_in_force.*")
 
 
