@@ -1,8 +1,8 @@
 """Exact arithmetic on euro amounts.
 
 Amounts are stored as doubles that hold a whole number of cents. A sum of doubles depends on the
-order in which tasks finish, so totals are taken over decimal cents and turned into euros last. Their
-38 digits hold any total of amounts that the feeds allow.
+order in which tasks finish, so totals are taken over decimal cents and turned into euros last.
+Their 38 digits hold any total of amounts that the feeds allow.
 """
 
 from pyspark.sql import Column

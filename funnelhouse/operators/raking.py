@@ -1,7 +1,8 @@
 """Proportional fitting ("raking") of a small two-way table held in one row.
 
 Scaling rows and columns in turn can take tens of thousands of sweeps when the table nearly falls
-into blocks. Newton steps on the logarithms of the column factors reach the same limit in a few dozen.
+into blocks. Newton steps on the logarithms of the column factors reach the same limit in a few
+dozen.
 """
 
 from collections.abc import Callable
@@ -32,8 +33,8 @@ def rake(table: Column, row_totals: Column, column_totals: Column) -> Column:
         return F.zip_with(matrix, row_totals, scaled)
 
     def is_settled(matrix: Column) -> Column:
-        gaps = F.transform(column_totals, lambda goal, j: F.abs(_column_total(matrix, j) / goal - 1))
-        return F.array_max(gaps) <= _TOLERANCE
+        gaps = F.transform(column_totals, lambda goal, j: _column_total(matrix, j) / goal - 1)
+        return F.forall(gaps, lambda gap: F.abs(gap) <= _TOLERANCE)
 
     def step(matrix: Column, _: Column) -> Column:
         def rescaled(factors: Column) -> Column:
@@ -67,9 +68,9 @@ def _newton_equations(matrix: Column, goals: Column) -> Column:
 
     def equation(goal: Column, j: Column) -> Column:
         def response(_: Column, k: Column) -> Column:
-            shared = array_total(F.transform(matrix, lambda row: row[j] * row[k] / array_total(row)))
+            shared = F.transform(matrix, lambda row: row[j] * row[k] / array_total(row))
             own = F.when(j == k, _column_total(matrix, j)).otherwise(0.0)
-            return own - shared + F.array_min(goals)
+            return own - array_total(shared) + F.array_min(goals)
 
         return F.array_append(F.transform(goals, response), goal - _column_total(matrix, j))
 
@@ -95,7 +96,7 @@ def _indices(values: Column) -> Column:
 
 
 def _damped_factors(direction: Column) -> Column:
-    """A long step is cut to the logarithm of its length, which is sure to bring the totals closer."""
+    """A long step is cut to the logarithm of its length, which is sure to be an improvement."""
     spread = F.array_max(direction) - F.array_min(direction)
     damping = F.coalesce(F.try_divide(F.log1p(spread), spread), F.lit(1.0))
     return F.transform(direction, lambda change: F.exp(change * damping))

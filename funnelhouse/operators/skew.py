@@ -76,7 +76,8 @@ class HotKeys:
         keys_with: dict[int, list[int]] = {}
         for key_hash, lanes in self.lanes_by_hash.items():
             keys_with.setdefault(lanes, []).append(key_hash)
-        return F.coalesce(*(F.when(self._key_hash().isin(keys), n) for n, keys in keys_with.items()))
+        own = self._key_hash()
+        return F.coalesce(*(F.when(own.isin(keys), lanes) for lanes, keys in keys_with.items()))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

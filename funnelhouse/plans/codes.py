@@ -1,8 +1,8 @@
 """Cleaning the coded text of the raw tables, so that respellings of a code count as one.
 
 A value's spelling is its composed Unicode form without surrounding white space, and spellings match
-if they are equal in lower case. A match with a listed code becomes that code, and any other the most
-common of its spellings. Blank becomes null. Synonyms stay apart.
+if they are equal in lower case. A match with a listed code becomes that code, and any other the
+most common of its spellings. Blank becomes null. Synonyms stay apart.
 """
 
 import unicodedata

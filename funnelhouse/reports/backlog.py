@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.domain import STAGES, Stage
-from funnelhouse.functions.columns import one_row_each, or_zero, present
+from funnelhouse.functions.columns import as_column, one_row_each, or_zero, present
 from funnelhouse.functions.statistics import ratio
 from funnelhouse.functions.steps import row_per_stage
 from funnelhouse.functions.times import day_of
@@ -52,7 +52,7 @@ def backlog_by_day(dim_users: DataFrame) -> DataFrame:
 def _moves(dim_users: DataFrame) -> DataFrame:
     """A ``change`` of 1 on entering a stage and -1 on leaving it; 0 where it was already passed."""
     approved_at = F.when(F.col("has_kyc_approved"), F.col("first_kyc_completed_at"))
-    times = [F.col("signup_at"), approved_at, F.col("card_activated_at"), F.col("first_transaction_at")]
+    times = map(as_column, ("signup_at", approved_at, "card_activated_at", "first_transaction_at"))
     days = [F.when(time.isNotNull(), day_of(F.greatest(time, "signup_at"))) for time in times]
     stays = one_row_each(
         {

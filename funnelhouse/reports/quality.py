@@ -27,8 +27,8 @@ def audit(raw: RawTables) -> DataFrame:
     The faults are a null or unknown user, a null time, a time before the user's signup, being a
     repeat of another row, and a null or unlisted code. One row may have several.
 
-    Each table is read once and grouped by its whole content, which spreads any user. The few columns
-    that are left then meet the signups in one salted join.
+    Each table is read once and grouped by its whole content, which spreads any user. The few
+    columns that are left then meet the signups in one salted join.
     """
     hot = find_hot_keys(stack(rows.select("user_id") for rows in raw), ["user_id"])
     signup = F.struct(F.min("signup_at").alias("at")).alias("signup")

@@ -26,7 +26,7 @@ class Runs:
 
     @contextmanager
     def publishing(self) -> Iterator[str]:
-        """The folder for a new run's tables, which are published if the block ends without error."""
+        """The folder for a new run's tables, which are published unless the block raises."""
         folder = self._path(max(self._started(), default=0) + 1)
         yield folder
         mark_complete(self.spark, folder)
@@ -49,7 +49,7 @@ class Runs:
         raise IncompleteTableError(f"{self.folder} holds no complete {missing}")
 
     def obsolete_folders(self, keep: int = 2) -> list[str]:
-        """Runs that failed or hold none of any table's last ``keep`` copies, for a retention job."""
+        """Runs that hold none of any table's last ``keep`` copies, for a retention job."""
         holders: dict[str, list[int]] = {}
         for run in self.published():
             for table in list_names(self.spark, self._path(run), "[!_.]*"):
@@ -59,7 +59,8 @@ class Runs:
         return [self._path(run) for run in earlier if run not in needed]
 
     def _started(self) -> list[int]:
-        numbers = (name.removeprefix("run-") for name in list_names(self.spark, self.folder, "run-*"))
+        names = list_names(self.spark, self.folder, "run-*")
+        numbers = (name.removeprefix("run-") for name in names)
         return [int(number) for number in numbers if number.isdigit()]
 
     def _path(self, run: int) -> str:

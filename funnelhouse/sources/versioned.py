@@ -162,7 +162,7 @@ class VersionedTable:
         changed = dict(recent.groupBy(_PART).count().collect())
         touched = self._scan_parts({part: holders[part] for part in changed if part in holders})
         sizes = dict(touched.groupBy(_PART).count().collect())
-        due = [part for part, rows in changed.items() if rows >= _REWRITE_SHARE * sizes.get(part, 0)]
+        due = [part for part, n in changed.items() if n >= _REWRITE_SHARE * sizes.get(part, 0)]
 
         outdated = self._scan_parts({part: holders.pop(part) for part in due if part in holders})
         is_due = F.col(_PART).isin(due)
@@ -219,7 +219,8 @@ class VersionedTable:
         return stored.where(~F.col(_DELETED)).select(*self.schema.fieldNames())
 
     def _parts_in(self, path: str) -> list[int]:
-        return [int(name.partition("=")[2]) for name in list_names(self.spark, path, f"{_FOLDER}=*")]
+        names = list_names(self.spark, path, f"{_FOLDER}=*")
+        return [int(name.partition("=")[2]) for name in names]
 
     def _base_path(self, version: int) -> str:
         return self._path(_CHANGES if version == 1 else _SNAPSHOT, version)

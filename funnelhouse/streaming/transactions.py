@@ -17,8 +17,8 @@ from funnelhouse.warehouse.models import FCT_TRANSACTIONS_SCHEMA, fct_transactio
 class TransactionFact(StreamJob):
     """Appends every transaction exactly once to ``fct_transactions``, with its ``load_date``.
 
-    Files lie in a folder per ``transaction_month``. Rows arrive roughly in time order, so that needs
-    no shuffle.
+    Files lie in a folder per ``transaction_month``. Rows arrive roughly in time order, so that
+    needs no shuffle.
     """
 
     def start(self, transactions: DataFrame) -> list[StreamingQuery]:

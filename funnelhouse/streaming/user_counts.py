@@ -49,7 +49,8 @@ class DailyFunnel(StreamJob):
     def seen(self) -> VersionedTable:
         """The users already counted."""
         schema = "event_date date, step_name string, user_id long"
-        return self._table("seen_users", schema, part=month_part("event_date"), sort_by="event_date")
+        part = month_part("event_date")
+        return self._table("seen_users", schema, part=part, sort_by="event_date")
 
     @cached_property
     def counts(self) -> VersionedTable:
@@ -72,7 +73,8 @@ class DailyFunnel(StreamJob):
 
     def _count(self, batch: DataFrame, version: int) -> None:
         newcomers = _record_first_sightings(self.seen, batch, "event_date", version)
-        _add_to_counts(self.counts, stack([batch, newcomers.withColumn("users", F.lit(1))]), version)
+        increments = [batch, newcomers.withColumn("users", F.lit(1))]
+        _add_to_counts(self.counts, stack(increments), version)
 
 
 class MonthlyActiveUsers(StreamJob):
@@ -100,7 +102,8 @@ class MonthlyActiveUsers(StreamJob):
 
         def count(batch: DataFrame, version: int) -> None:
             newcomers = _record_first_sightings(self.seen, batch, "transaction_month", version)
-            by_channel = newcomers.join(id_filter(newcomers, "user_id")(channels), "user_id", "left")
+            theirs = id_filter(newcomers, "user_id")(channels)
+            by_channel = newcomers.join(theirs, "user_id", "left")
             _add_to_counts(self.counts, by_channel.withColumn("active_users", F.lit(1)), version)
 
         activity = transactions.where(present("user_id", "transaction_time")).select(

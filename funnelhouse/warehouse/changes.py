@@ -11,8 +11,8 @@ def user_changes(
 ) -> DataFrame:
     """The users that ``new`` inserts or updates, with the old and new values of ``shown``.
 
-    ``changed_columns`` names the columns that differ, where null equals only null. It is null for an
-    insert. Both tables must hold a user at most once.
+    ``changed_columns`` names the columns that differ, where null equals only null. It is null for
+    an insert. Both tables must hold a user at most once.
     """
 
     def rows(table: DataFrame, name: str) -> DataFrame:
@@ -30,6 +30,6 @@ def user_changes(
             "user_id",
             F.when(is_insert, "insert").otherwise("update").alias("change_type"),
             F.when(~is_insert, F.concat_ws(",", *differing)).alias("changed_columns"),
-            *(F.col(side)[name].alias(f"{side}_{name}") for name in shown for side in ("old", "new")),
+            *(F.col(run)[name].alias(f"{run}_{name}") for name in shown for run in ("old", "new")),
         )
     )

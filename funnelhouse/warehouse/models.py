@@ -96,7 +96,7 @@ def dim_users(
 
 
 def with_spend(users: DataFrame, summary: DataFrame) -> DataFrame:
-    """``dim_users`` with its ``SPEND_COLUMNS`` taken from another copy of the transaction summary."""
+    """``dim_users`` with its ``SPEND_COLUMNS`` taken from the given transaction summary."""
     derived = {name: derived_user_columns()[name] for name in _SPEND_DERIVED}
     joined = users.drop(*SPEND_COLUMNS).join(summary, "user_id", "left")
     return joined.withColumns(derived).select(*users.columns)

@@ -1,7 +1,7 @@
 """Storing the warehouse as Parquet, reading it, and binding it to SQL names.
 
-Tables are published in runs below the warehouse folder. Readers see the last complete run, so a build
-that fails or stops leaves the earlier tables current, and is repaired by running it again.
+Tables are published in runs below the warehouse folder. Readers see the last complete run, so a
+build that fails or stops leaves the earlier tables current, and is repaired by running it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +48,9 @@ def rebuild_warehouse(
     with Runs(spark, warehouse_dir).publishing() as run:
 
         def write_transactions_and_users() -> None:
-            fact = _write(models.fct_transactions(raw.transactions), "fct_transactions", run, by_date)
-            users = models.dim_users(raw.users, raw.kyc, raw.cards, fact, unique_users)
+            fact = models.fct_transactions(raw.transactions)
+            transactions = _write(fact, "fct_transactions", run, by_date)
+            users = models.dim_users(raw.users, raw.kyc, raw.cards, transactions, unique_users)
             _write(users, "dim_users", run)
 
         def write_funnel() -> None:

@@ -26,11 +26,12 @@ def run(spark, tmp_path):
     """Run a query on the given tables. Columns that a row leaves out are null."""
     schemas = SCHEMAS | {"csv_lines": StructType.fromDDL(LINES_SCHEMA)}
 
+    def padded(row, schema):
+        return *row, *[None] * (len(schema) - len(row))
+
     def query(name, **tables):
         landed = {
-            table: arrow_table(
-                [(*row, *[None] * (len(schema) - len(row))) for row in tables.get(table, [])], schema
-            )
+            table: arrow_table((padded(row, schema) for row in tables.get(table, [])), schema)
             for table, schema in schemas.items()
         }
         return all_queries()[name](spark, land(landed, tmp_path))
@@ -105,9 +106,8 @@ def test_retention_counts_calendar_months_from_the_signup_month(run):
     january, march = at("2024-01-01"), at("2024-03-01")
     spend = [(1, january - TICK, 99.0), (1, january, 10.0), (1, january, 10.0), (2, march, 4.0)]
     found = run("cohort_retention", raw_users=[(1, NOON), (2, NOON)], raw_transactions=spend)
-    assert_rows(
-        found.drop("signup_month"), [(0, 2, 1, 0.5, 10.0), (1, 2, 0, 0.0, 10.0), (2, 2, 1, 0.5, 12.0)]
-    )
+    expected = [(0, 2, 1, 0.5, 10.0), (1, 2, 0, 0.0, 10.0), (2, 2, 1, 0.5, 12.0)]
+    assert_rows(found.drop("signup_month"), expected)
 
 
 def test_rolling_windows_hold_exactly_7_and_30_days(run):
@@ -170,7 +170,8 @@ def test_a_user_counts_once_among_the_active_of_any_kind(run):
 
 def test_a_milestone_tracked_days_later_counts_on_its_own_day(run):
     events = [(1, 0, VIEW, NOON + 3 * DAY), (2, 0, VIEW, None), (3, 0, VIEW, NOON)]
-    found = run("tracking_coverage_by_day", raw_users=[(1, NOON), (2, NOON)], raw_funnel_events=events)
+    users = [(1, NOON), (2, NOON)]
+    found = run("tracking_coverage_by_day", raw_users=users, raw_funnel_events=events)
     assert rows_of(found) == [(DAY_ONE, VIEW, 2, 1, 0.5)]
 
 
@@ -183,7 +184,8 @@ def test_a_row_is_late_from_the_second_morning_on(run):
 
 def test_the_file_report_names_the_first_bad_line(run):
     lines = ["user_id,card_activated_at,card_type", f"{2**63 - 1},,", f"{2**63},,", "1,"]
-    found = run("delivery_file_report", csv_lines=[(7, n, "cards", x) for n, x in enumerate(lines, 1)])
+    numbered = [(7, number, "cards", line) for number, line in enumerate(lines, start=1)]
+    found = run("delivery_file_report", csv_lines=numbered)
     assert rows_of(found) == [(7, "cards", 3, 1, 0, 1, 1, 0, 3)]
 
 

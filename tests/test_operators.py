@@ -206,7 +206,8 @@ def test_raking_reaches_the_limit_for_a_table_that_nearly_falls_into_blocks(spar
     # The limit is unique, so the table scaled by any factors is the limit for its own margins.
     limit = table * np.outer([1, 2, 0.1, 0.3, 40, 5], [0.5, 30, 0.02])
     given = [F.lit(each.tolist()) for each in (table, limit.sum(1), limit.sum(0))]
-    assert np.array(spark.range(1).select(rake(*given)).first()[0]) == pytest.approx(limit, rel=1e-9)
+    raked = np.array(spark.range(1).select(rake(*given)).first()[0])
+    assert raked == pytest.approx(limit, rel=1e-9)
 
     monkeypatch.setattr(raking, "_MAX_STEPS", 2)
     with pytest.raises(Exception, match="has not settled"):

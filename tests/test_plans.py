@@ -20,6 +20,11 @@ SECOND_PASS = {
     "recent_activation_intervals": {"raw_users"},
     "raw_quality_audit": {"raw_users"},
     "users_with_transactions": {"raw_transactions"},
+    # These learn headers, fences or a model in one pass, and apply that to the rows in another.
+    "load_raw_csv": {"csv_lines"},
+    "delivery_file_report": {"csv_lines"},
+    "category_amount_outliers": {"raw_transactions"},
+    "activation_propensity": {"raw_users"},
 }
 # Without hot keys, the code asks to broadcast only six categories and counted CSV layouts.
 BOUNDED_BROADCASTS = {
@@ -106,6 +111,11 @@ def test_the_ordered_funnel_shuffles_ordinary_users_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def test_the_ordered_funnel_reads_hot_users_once_for_all_their_joins(spark):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "5"}):
+        assert len(scans(plan_of(spark, "ordered_funnel"))) == 2
+
+
 def test_inactivity_risk_reads_only_the_days_it_needs(spark):
     plan = plan_of(spark, "inactivity_risk")
     assert "GreaterThanOrEqual(transaction_time,2024-10-03T00:00)" in plan
@@ -115,7 +125,6 @@ def test_inactivity_risk_reads_only_the_days_it_needs(spark):
 @pytest.mark.parametrize(
     "name",
     [
-        "ordered_funnel",
         "raw_quality_audit",
         "warehouse_sql_measures",
         "explore_users_by_segment",

@@ -132,7 +132,7 @@ def test_a_late_event_unites_two_sessions(spark, tmp_path):
 
 def test_one_event_beside_many_sessions_writes_three_rows(spark, tmp_path):
     hour = timedelta(hours=1)
-    batches = [[(1, "HELP_OPENED", n * hour) for n in range(5_000)], [(1, "HELP_OPENED", 11.5 * hour)]]
+    batches = [[(1, "HELP_OPENED", n * hour) for n in hours] for hours in (range(5_000), [11.5])]
     results = results_after_each(spark, queries.stream_onboarding_sessions, tmp_path, batches)
     assert list(map(len, results)) == [5_000, 4_999]
     [changes] = tmp_path.glob("job/sessions/changes-*2")

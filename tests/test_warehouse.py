@@ -69,7 +69,7 @@ def test_a_missing_step_order_fails_the_build_and_changes_nothing(spark, raw, tm
     assert_rows(store.read_table(spark, "fct_funnel", tmp_path), good)
 
 
-def test_a_stop_anywhere_in_a_rebuild_leaves_the_whole_earlier_run(spark, raw, awkward_dir, tmp_path):
+def test_any_stop_in_a_rebuild_leaves_the_whole_earlier_run(spark, raw, awkward_dir, tmp_path):
     store.rebuild_warehouse(raw, tmp_path)
     other = read_raw_tables(spark, sample_dir("sf0.001"))
     for stop in [*((store, "_write", number) for number in (1, 2, 3)), (runs, "mark_complete", 1)]:
@@ -211,7 +211,12 @@ def test_loads_resume_after_a_stop_and_repeat_without_effect(
 
 @pytest.mark.parametrize(
     "name",
-    ["merge_dim_users", "upsert_first_step_events", "append_late_transactions", "approx_active_users"],
+    [
+        "merge_dim_users",
+        "upsert_first_step_events",
+        "append_late_transactions",
+        "approx_active_users",
+    ],
 )
 def test_files_that_land_between_runs_count_once(spark, awkward_dir, tmp_path, name):
     query, tables = all_queries()[name], awkward_tables(seed=1)
