@@ -72,7 +72,8 @@ def assign_shards(
 def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None:
     """Write the documents to the new ``folder``, one ``shard=<n>`` each, in the order of slots.
 
-    Repeated rows lie together at the first of their slots. A column named ``shard`` is replaced.
+    A large shard is several files, whose names are in that order too. Repeated rows lie together at
+    the first of their slots. A column named ``shard`` is replaced.
     """
     places = manifest.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
         F.min("shard").alias("shard"), F.min("slot").alias("slot")
@@ -82,7 +83,7 @@ def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None
         documents.drop("shard")
         .select(key.alias("key"), F.struct("*").alias("row"))
         .join(stage(places, "places"), "key")
-        .repartition("shard")
+        .repartitionByRange("shard", "slot")
         .sortWithinPartitions("shard", "slot")
         .select("row.*", "shard")
         .write.partitionBy("shard")

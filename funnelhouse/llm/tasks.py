@@ -1,7 +1,7 @@
 """Running Python on Arrow batches inside Spark tasks, a bounded number of rows at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,13 +30,25 @@ def per_text(function: Callable[[bytes], object], text: ColumnOrName, result_typ
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition through a generator of tuples."""
+    """Stream each partition through a generator of tuples.
+
+    Spark limits the bytes of an input batch. Results leave at least as often, so that long texts do
+    not pile up.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(_tuples(batches)))
-        while chunk := list(islice(results, _ROWS_AT_A_TIME)):
-            yield record_batch(zip(*chunk, strict=True), arrow_schema)
+        batches_begun = 0
+
+        def inputs() -> Iterator[tuple]:
+            nonlocal batches_begun
+            for batch in batches:
+                batches_begun += 1
+                yield from _tuples(batch)
+
+        for _, results in groupby(function(inputs()), lambda _: batches_begun):
+            while chunk := list(islice(results, _ROWS_AT_A_TIME)):
+                yield record_batch(zip(*chunk, strict=True), arrow_schema)
 
     return rows.mapInArrow(apply, schema)
 
@@ -47,8 +59,7 @@ def record_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
-            columns = batch.slice(start, _ROWS_AT_A_TIME).columns
-            yield from zip(*(column.to_pylist() for column in columns), strict=True)
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
+        columns = batch.slice(start, _ROWS_AT_A_TIME).columns
+        yield from zip(*(column.to_pylist() for column in columns), strict=True)

@@ -20,6 +20,7 @@ ID_BYTES = 4
 
 _TEXT_BYTES_AT_A_TIME = 8 << 20
 _CACHED_WORDS = 500_000
+_LONGEST_CACHED_WORD = 40
 
 # The steps before merging in word-level BPE files: lower-case, drop white space, split into words.
 _WORD_NORMALISERS = [
@@ -124,7 +125,8 @@ class TextEncoder:
         else:
             symbols = word if word.isascii() else _byte_symbols(word)
             ids = _packed([token.id for token in self._merge(symbols)])
-        self._known[word] = ids
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self._known[word] = ids
         return ids
 
     def _in_full(self, text: str) -> bytes:

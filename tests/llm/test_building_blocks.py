@@ -1,4 +1,4 @@
-"""Prefix sums, tiles and connected components against brute force."""
+"""Row streams, prefix sums, tiles and connected components against brute force."""
 
 import random
 from itertools import accumulate, groupby, pairwise
@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm.components import connected_components
 from funnelhouse.llm.prefix_sums import with_prefix_sum
+from funnelhouse.llm.tasks import map_rows
 from funnelhouse.llm.tiles import map_tiles, spread_over_tiles
 from tests.support import frame, rows_of, settings
 
 
+def test_a_generator_sees_a_whole_partition_across_batches(spark):
+    def running_totals(rows):
+        return ((total,) for total in accumulate(n for (n,) in rows))
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1500"}):
+        found = rows_of(map_rows(spark.range(4_000, numPartitions=1), running_totals, "total long"))
+    assert found == [(total,) for total in accumulate(range(4_000))]
+
+
 def test_prefix_sums_over_a_hot_group_a_null_group_and_repeated_rows(spark):
     rows = [("hot", n, n % 5) for n in range(200)] + [(None, 1, 2)] * 90 + [("", 0, 7)]
     expected = []
