@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import all_of, present
@@ -71,14 +71,28 @@ def lookup_from(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
 def id_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps those rows of a large table whose numeric id occurs in ``wanted``.
 
-    The ids are measured first. Their range is pushed down to the scan, and they are broadcast
-    only if they are few.
+    The ids are measured first. Their range is pushed down to the scan, and they are broadcast only
+    if they are few. Many ids are broadcast as a Bloom filter of fixed size instead, so that only
+    the rows that pass it are shuffled for the exact join.
     """
     ids = wanted.select(id_column).distinct()
     count, low, high = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
-    ids = F.broadcast(ids) if count <= _MAX_BROADCAST_ROWS else ids
     in_range = F.col(id_column).between(low, high)
-    return lambda rows: rows.where(in_range).join(ids, id_column, "left_semi")
+    if count <= _MAX_BROADCAST_ROWS:
+        return lambda rows: rows.where(in_range).join(F.broadcast(ids), id_column, "left_semi")
+
+    number = F.col(id_column).cast("long")
+    word = F.pmod(F.hash(number), F.lit(_MAX_BROADCAST_ROWS))
+    bits = reduce(Column.bitwiseOR, (_one_bit(F.xxhash64(F.lit(n), number)) for n in range(3)))
+    bloom = F.broadcast(ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return lambda rows: (
+        rows.where(in_range).join(bloom, may_occur, "left_semi").join(ids, id_column, "left_semi")
+    )
+
+
+def _one_bit(hashed: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
 
 
 def asof_join(

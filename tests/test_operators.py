@@ -89,8 +89,10 @@ def test_an_id_filter_is_broadcast_only_within_its_limit(spark, monkeypatch, lim
     monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", limit)
     with settings(spark, AS_IF_LARGE):
         picked = joins.id_filter(spark.range(10, 30, 2), "id")(spark.range(100))
-        assert ("BroadcastHashJoin" in final_plan(picked)) == is_broadcast
-        assert picked.count() == 10
+        plan = final_plan(picked)
+        assert ("BroadcastHashJoin [id" in plan) == is_broadcast
+        assert ("bit_or" in plan) == ("SortMergeJoin" in plan or "ShuffledHashJoin" in plan)
+        assert rows_of(picked) == [(n,) for n in range(10, 30, 2)]
 
 
 @pytest.mark.parametrize("version_count", [20, 150], ids=["few_versions", "many_versions"])
