@@ -40,7 +40,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
     lot = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
     pooled = (
         pieces.select(F.struct("*").alias("row"), F.pmod(lot, F.lit(pools)).alias("pool"), "length")
-        .repartitionById(pools, F.col("pool").cast("int"))
+        .repartition(pools, "pool")
         .withColumn("pool_tokens", F.sum("length").over(Window.partitionBy("pool")))
         .sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.piece")
     )
