@@ -110,7 +110,7 @@ def _points(rows: DataFrame, heaviest_whole_group: float) -> DataFrame:
     )
     member = F.when(F.col("bytes") > heaviest_whole_group, F.xxhash64("doc_id")).otherwise(0)
     ties = F.array("text_hash", member).cast("array<double>")
-    points = salted_join(rows, groups, ["text_hash"], "left")
+    points = salted_join(rows, stage(groups, "groups"), ["text_hash"], "left")
     points = points.withColumn("place", F.concat(F.coalesce("shared", "place"), ties))
     return stage(points.select(*rows.columns), "points")
 
