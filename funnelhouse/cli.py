@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from funnelhouse.session import session_builder
 from funnelhouse.sources.csv_lines import read_file_lines
 from funnelhouse.sources.delivery import Delivery
 from funnelhouse.sources.feeds import read_raw_tables
+from funnelhouse.warehouse.retention import purge_dormant
 from funnelhouse.warehouse.store import read_warehouse, register_warehouse
 
 _FOLDERS = {
@@ -42,6 +44,11 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dashboard.report_totals(dashboard.publish_dashboard(spark, args.warehouse, args.reports))
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the warehouse without long-silent users, and name the earlier runs to remove."""
+    return purge_dormant(spark, args.warehouse, args.cutoff).totals
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Combine named dimensions, measures and filters of the warehouse."""
     filters = [where(view, condition) for view, condition in args.where]
@@ -83,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard, "warehouse", "reports")
     command("sql", _sql, "warehouse").add_argument("statement")
 
+    options = command("purge", _purge, "warehouse")
+    options.add_argument(
+        "--cutoff", required=True, type=date.fromisoformat, help="users last seen before it go"
+    )
+
     options = command("explore", _explore, "warehouse")
     options.add_argument("base", choices=VIEWS)
     options.add_argument("--dimensions", nargs="+", default=[], metavar="NAME")

@@ -16,6 +16,7 @@ from funnelhouse.sources.feeds import RawTables, read_raw_tables
 from funnelhouse.sources.files import join_path
 from funnelhouse.sources.scratch import scratch_folder
 from funnelhouse.warehouse.changes import user_changes
+from funnelhouse.warehouse.retention import purge_dormant
 from funnelhouse.warehouse.store import rebuild_warehouse
 
 
@@ -90,6 +91,18 @@ def warehouse_change_feed(
     return user_changes(old.dim_users, new.dim_users)
 
 
+def purge_dormant_users(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2024, 4, 1),
+) -> DataFrame:
+    """Store the warehouse, publish it again without long-silent users, and count what went."""
+    warehouse_dir = output_dir or scratch_folder(spark, "warehouse")
+    rebuild_warehouse(read_raw_tables(spark, data_dir), warehouse_dir)
+    return purge_dormant(spark, warehouse_dir, cutoff).totals
+
+
 def standardize_raw_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,13 +4,15 @@ Tables are published in runs below the warehouse folder. Readers see the last co
 build that fails or stops leaves the earlier tables current, and is repaired by running it again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelhouse.concurrency import run_together
 from funnelhouse.sources.feeds import RawTables
-from funnelhouse.sources.files import join_path
+from funnelhouse.sources.files import join_path, list_names
 from funnelhouse.sources.runs import Runs
 from funnelhouse.warehouse import models
 from funnelhouse.warehouse.models import Warehouse
@@ -60,6 +62,18 @@ def rebuild_warehouse(
     return read_warehouse(spark, warehouse_dir)
 
 
+def republish_warehouse(tables: Warehouse, warehouse_dir: str) -> Warehouse:
+    """Replace all three stored tables together, in the layout they have, and return them."""
+    spark = tables.dim_users.sparkSession
+    runs = Runs(spark, warehouse_dir)
+    transactions = runs.locate(_SCHEMAS)["fct_transactions"]
+    by_date = bool(list_names(spark, transactions, "transaction_date=*"))
+    with runs.publishing() as run:
+        named = tables.by_name().items()
+        run_together(spark, (partial(_write, rows, name, run, by_date) for name, rows in named))
+    return read_warehouse(spark, warehouse_dir)
+
+
 def read_table(spark: SparkSession, name: str, warehouse_dir: str) -> DataFrame:
     """One warehouse table as it was last published."""
     return _read(spark, name, Runs(spark, warehouse_dir).locate([name])[name])
