@@ -2,7 +2,8 @@
 
 Documents get hash-random keys and are range-sorted within their source. Distributed prefix sums of
 their sizes show where the source's budget runs out. A budget above the source's size takes whole
-epochs first. Everything runs in Spark's own expressions.
+epochs first. A document then only compares its key with its source's cut, so the texts stay where
+they are. Everything runs in Spark's own expressions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import or_zero
 from funnelhouse.llm.prefix_sums import with_prefix_sum
-from funnelhouse.llm.texts import first_words, word_count
-from funnelhouse.operators.joins import salted_join
+from funnelhouse.llm.texts import first_words, has_words, or_empty, word_count
+from funnelhouse.operators.joins import lookup_from, salted_join
 from funnelhouse.sources.scratch import stage
 
 
@@ -73,34 +74,64 @@ def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mixed corpus: each row, with all its columns, as often as :func:`plan_mix` takes it.
 
     A copy that is taken in part holds the first words of the text, and its ``n_chars`` follows if
-    there is such a column. Rows with the same id, source and text stand in for each other.
+    there is such a column. Rows with the same id, source and text stand in for each other. Rows
+    without words are left out.
+
+    Only the texts right at a cut are shuffled, unless the sources are too many to broadcast.
     """
+    plan = plan_mix(documents, recipe).where("size > 0")
+    plan = stage(plan.select(_source_digest(), "lot", "doc_id", "size", "taken"), "mix-plan")
+    with_cut = lookup_from(stage(_cuts(plan), "cuts"), ["source_digest"])
+    rows = with_cut(
+        documents.where(has_words("text")).select(
+            _source_digest(), _lot(recipe), "doc_id", F.struct("*").alias("row")
+        )
+    )
+
+    at_cut = F.col("lot") == F.col("cut")
+    copies = F.col("epochs") + (F.col("lot") < F.col("cut")).cast("int")
+    whole = rows.where(~at_cut).withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    last = _copies_at_cuts(rows.where(at_cut), with_cut(plan).where(at_cut))
+    return whole.select("row.*").union(last)
+
+
+def _cuts(plan: DataFrame) -> DataFrame:
+    """Per source, its whole ``epochs``, and as ``cut`` the first lot without a further copy."""
+    epochs = F.call_function("div", "taken", "size").cast("int")
+    first = F.min(F.struct(epochs.alias("epochs"), F.col("lot").alias("cut")))
+    cuts = plan.groupBy("source_digest").agg(first.alias("first"))
+    return cuts.select("source_digest", "first.*")
+
+
+def _copies_at_cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The copies of the rows in which a budget runs out. One of repeated rows makes them all."""
     key = F.struct("lot", "doc_id").alias("key")
     wanted = (
-        plan_mix(documents, recipe)
-        .where("taken > 0")
+        plan.where("taken > 0")
         .groupBy(key)
         .agg(F.sum("taken").alias("taken"), F.max("size").alias("size"))
     )
-    rows = (
-        documents.select(_lot(recipe), "doc_id", F.struct("*").alias("row"))
-        .select(key, "row")
-        .withColumn("twin", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-        .where("twin = 1")
-    )
     rest = F.col("taken") - F.col("start")
-    cut = F.col("row").withField("text", first_words("row.text", rest))
-    if "n_chars" in documents.columns:
-        n_chars = F.length(cut.text).cast(documents.schema["n_chars"].dataType)
-        cut = cut.withField("n_chars", n_chars)
+    shortened = F.col("row").withField("text", first_words("row.text", rest))
+    if "n_chars" in (fields := rows.schema["row"].dataType).names:
+        n_chars = F.length(shortened.text).cast(fields["n_chars"].dataType)
+        shortened = shortened.withField("n_chars", n_chars)
     return (
-        rows.join(wanted, "key")
+        rows.select(key, "row")
+        .withColumn("twin", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+        .where("twin = 1")
+        .join(wanted, "key")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("taken") - 1, "size")))
-        .select(F.when(rest < F.col("size"), cut).otherwise(F.col("row")).alias("row"))
+        .select(F.when(rest < F.col("size"), shortened).otherwise(F.col("row")).alias("row"))
         .select("row.*")
     )
 
 
+def _source_digest() -> Column:
+    """A key of fixed size for the source, null included, so that a count bounds a broadcast."""
+    return F.unhex(or_empty(F.sha2(F.col("source").cast("string"), 256))).alias("source_digest")
+
+
 def _lot(recipe: Recipe) -> Column:
     source = F.xxhash64("source")
     return F.xxhash64(F.lit(recipe.seed), "doc_id", source, "text").alias("lot")

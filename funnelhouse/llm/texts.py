@@ -22,6 +22,11 @@ def utf8(text: ColumnOrName) -> Column:
     return or_empty(text).cast("binary")
 
 
+def has_words(text: ColumnOrName) -> Column:
+    """Whether the text holds a word; false for null."""
+    return or_empty(text).rlike(_NOT_SPACE)
+
+
 def word_count(text: ColumnOrName) -> Column:
     """The number of words; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(f"{_NOT_SPACE}+")).cast("long")

@@ -70,6 +70,21 @@ def test_the_mixed_documents_hold_exactly_the_targets(odd_documents):
         assert any(row[0] == doc_id and row[1].startswith(text) for row in odd_rows())
 
 
+@pytest.mark.parametrize("volume", [0, 0.37, 1, 1.61, 3])
+def test_the_mixed_documents_are_those_of_the_plan(spark, volume):
+    sources = ["web", None, "", "web"]
+    rows = [document(n, prose(n, n % 9), source=sources[n % 4]) for n in range(120)]
+    rows += [document(200, "the same row again", source="copies")] * 30
+    table, recipe = documents(spark, rows), Recipe([1], volume, max_epochs=3)
+
+    expected = []
+    totals = plan_mix(table, recipe).where("taken > 0").groupBy("doc_id", "size").sum("taken")
+    for doc_id, size, taken in rows_of(totals):
+        expected += [(doc_id, min(size, taken - start)) for start in range(0, taken, size)]
+    mixed = [(row[0], len(words_of(row[1]))) for row in rows_of(mix(table, recipe))]
+    assert sorted(mixed) == sorted(expected)
+
+
 def test_named_weights_leave_out_other_sources(spark):
     rows = [document(n, "a b c d", source=["x", None, "z"][n % 3]) for n in range(30)]
     plan = plan_mix(documents(spark, rows), Recipe({"x": 2, None: 1}, volume=0.25))
