@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from funnelhouse.functions.columns import ColumnOrName
-from funnelhouse.llm.components import connected_components, local_components
+from funnelhouse.llm.components import local_components
+from funnelhouse.llm.crowds import bucket_components
 from funnelhouse.llm.tasks import per_text
-from funnelhouse.llm.tiles import TILE_SIDE, Tile, map_tiles, spread_over_tiles
+from funnelhouse.llm.tiles import TILE_SIDE, Tile
 from funnelhouse.operators.joins import salted_join, stack
 from funnelhouse.sources.scratch import stage
 
@@ -86,9 +87,9 @@ def fingerprint_groups(
     distinct = stage(fingerprints.where(named).groupBy("fingerprint").agg(first_id), "distinct")
 
     probes = _probes(distinct, max_distance, segments)
-    tiled = spread_over_tiles(probes, "fingerprint", tile_side)
-    links = map_tiles(tiled, partial(_verify, max_distance=max_distance), "node long, other long")
-    groups = distinct.join(connected_components(links), "node", "left")
+    verify = partial(_verify, max_distance=max_distance)
+    components = bucket_components(probes, "fingerprint", verify, tile_side)
+    groups = distinct.join(components, "node", "left")
     return salted_join(fingerprints, groups, ["fingerprint"], "left").select(
         "doc_id",
         "fingerprint",

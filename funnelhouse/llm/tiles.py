@@ -26,14 +26,17 @@ TILE_SIDE = 1_024
 def spread_over_tiles(entries: DataFrame, member: str, side: int = TILE_SIDE) -> DataFrame:
     """Copy each entry (``bucket``, ``stored``, ...) to its tiles of about ``side`` by ``side``.
 
-    ``member`` names a column that is unique within a bucket. The result adds ``tile``, and says in
-    ``stored`` and ``probing`` which parts the entry plays there.
+    ``member`` names a column that is unique within a bucket. Every entry probes, unless a column
+    ``probing`` says otherwise. The result adds ``tile``, and says in ``stored`` and ``probing``
+    which parts the entry plays there.
     """
+    probing = F.col("probing") if "probing" in entries.columns else F.lit(True)
     grids = entries.groupBy("bucket").agg(
         F.ceil(F.count_if("stored") / side).alias("grid_rows"),
-        F.ceil(F.count("*") / side).alias("grid_columns"),
+        F.ceil(F.count_if(probing) / side).alias("grid_columns"),
     )
-    with_grid = lookup_from(stage(grids.where("grid_columns > 1"), "crowded"), ["bucket"])
+    crowded = stage(grids.where("grid_rows > 1 OR grid_columns > 1"), "crowded")
+    with_grid = lookup_from(crowded, ["bucket"])
 
     rows, columns = (F.greatest(name, F.lit(1)) for name in ("grid_rows", "grid_columns"))
     own_row, own_column = (F.pmod(F.xxhash64(member), count) for count in (rows, columns))
@@ -43,10 +46,14 @@ def spread_over_tiles(entries: DataFrame, member: str, side: int = TILE_SIDE) ->
 
     down = line(own_column, rows, columns)
     across = line(own_row * columns, columns, F.lit(1).cast("long"))
-    tiles = F.when(F.col("stored") & (columns > 1), F.array_union(down, across)).otherwise(down)
+    tiles = (
+        F.when(~probing, across)
+        .when(F.col("stored") & (columns > 1), F.array_union(down, across))
+        .otherwise(down)
+    )
     parts = {
         "stored": F.col("stored") & (F.floor(F.col("tile") / columns) == own_row),
-        "probing": F.col("tile") % columns == own_column,
+        "probing": probing & (F.col("tile") % columns == own_column),
     }
     tiled = with_grid(entries).withColumn("tile", F.explode(tiles)).withColumns(parts)
     return tiled.drop("grid_rows", "grid_columns")
