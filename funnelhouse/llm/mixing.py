@@ -146,9 +146,12 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cap = F.col("source_size") * recipe.max_epochs
-    in_order = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source")
+    cap_per_weight = F.try_divide(cap, "weight")
+    in_order = Window.orderBy(cap_per_weight.asc_nulls_last(), F.asc("source"))
+    # Spark sums a frame that reaches to the end anew for each row, but a running total only once.
+    backwards = Window.orderBy(cap_per_weight.desc_nulls_first(), F.desc("source"))
     capped = or_zero(F.sum(cap).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    open_weight = F.sum("weight").over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    open_weight = F.sum("weight").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     volume = F.sum("source_size").over(everything) * float(recipe.volume)
     share = F.col("weight") * or_zero(F.max("level").over(everything))
     return (

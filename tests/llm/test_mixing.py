@@ -6,7 +6,7 @@ import pytest
 from funnelhouse.llm import queries
 from funnelhouse.llm.mixing import Recipe, mix, plan_mix
 from tests.llm.corpus import document, documents, odd_rows, prose, words_of
-from tests.support import rows_of, run_sql, sample_dir
+from tests.support import final_plan, rows_of, run_sql, sample_dir
 
 
 def words_per_source(rows):
@@ -58,6 +58,13 @@ def test_a_hot_source_and_odd_rows_in_any_order(spark):
     assert rows_of(plan_mix(documents(spark, rows[::-1], 1), queries.RECIPE)) == rows_of(plan)
 
 
+def test_thousands_of_sources_are_shared_out_by_running_totals(spark):
+    rows = [document(n, "a " * (n % 9), source=f"host {n}" if n else None) for n in range(3_000)]
+    plan = plan_mix(documents(spark, rows), queries.RECIPE)
+    assert_follows_the_recipe(plan, rows)
+    assert "currentrow$(), unboundedfollowing$()" not in final_plan(plan)
+
+
 def test_the_mixed_documents_hold_exactly_the_targets(odd_documents):
     mixed = mix(odd_documents, queries.RECIPE)
     assert mixed.dtypes == odd_documents.dtypes
