@@ -1,5 +1,6 @@
 """Logistic regression with a penalty on the logit gap between paired inputs."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ _BIAS_PRIOR, _BIAS_RIDGE = -2.0, 0.1
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix of 1, -1 and mostly 0, with a weight for each row."""
+    """A matrix of small whole numbers, mostly 0, with a weight for each row."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -25,12 +26,14 @@ class SparseRows:
     def of(
         cls, entries: Sequence[tuple[list[int], list[int]]], weights: Sequence[float], width: int
     ) -> "SparseRows":
-        """From the columns that hold 1 and those that hold -1, for each row."""
-        sizes = [len(plus) + len(minus) for plus, minus in entries]
+        """From two lists of columns per row. Each mention adds 1 in the first, -1 in the second."""
+        cells = [Counter(plus) for plus, _ in entries]
+        for row, (_, minus) in zip(cells, entries, strict=True):
+            row.subtract(minus)
         return cls(
-            np.repeat(np.arange(len(entries)), np.array(sizes, int)),
-            np.array([column for plus, minus in entries for column in plus + minus], int),
-            np.array([v for plus, minus in entries for v in [1] * len(plus) + [-1] * len(minus)]),
+            np.repeat(np.arange(len(cells)), np.array([len(row) for row in cells], int)),
+            np.array([column for row in cells for column in row], int),
+            np.array([value for row in cells for value in row.values()], float),
             np.array(weights, float),
             width,
         )
@@ -44,8 +47,8 @@ class SparseRows:
         return np.bincount(self.columns, self.values * per_row[self.rows], self.width)
 
     def diagonal(self, per_row: np.ndarray) -> np.ndarray:
-        """For each column, the sum of ``per_row`` over the rows in which it is not 0."""
-        return np.bincount(self.columns, per_row[self.rows], self.width)
+        """For each column, the sum of its squares, weighted by ``per_row``."""
+        return np.bincount(self.columns, self.values**2 * per_row[self.rows], self.width)
 
 
 def fit_paired_logistic(

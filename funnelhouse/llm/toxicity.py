@@ -4,8 +4,8 @@ Abuse often names its targets, so a plain classifier learns that naming a group
 labelled sentence with an identity term is rewritten with the other terms of its kind, and squared
 changes of the logit add to the loss (counterfactual logit pairing; Garg et al., 2019).
 
-The model is a logistic regression on the presence of words and word beginnings. Spark counts them,
-picks the telling ones and reduces examples and counterfactuals to counts of their patterns.
+The model is a logistic regression on a text's distinct words and their beginnings. Spark counts
+them, picks the telling ones and reduces examples and counterfactuals to counts of their patterns.
 """
 
 import re
@@ -48,6 +48,8 @@ IDENTITY_TERMS = (
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _BEGINNINGS = (4, 5, 6, 7)
+# Several words of one stem say more than one does. Still more mostly say that the text is long.
+_SATURATED_AT = 3
 _COUNTED_AT_A_TIME = 400_000
 # The G statistic at which chance explains a feature's lean to toxic texts once in a thousand times.
 _LEAST_EVIDENCE = 10.8
@@ -142,10 +144,14 @@ def _lowered(text: bytes) -> str:
     return text.decode(errors="replace").lower()
 
 
-def _features(words: Iterable[str]) -> set[str]:
+def _features(words: Iterable[str]) -> list[str]:
+    """The distinct words, and each beginning once for every one that has it, until it saturates."""
     words = set(words)
-    beginnings = {word[:size] for size in _BEGINNINGS for word in words if len(word) > size}
-    return words | {f"{beginning}-" for beginning in beginnings}
+    beginnings = Counter([word[:n] + "-" for n in _BEGINNINGS for word in words if len(word) > n])
+    features = [*words, *beginnings]
+    for listed in range(1, _SATURATED_AT):
+        features += [name for name, count in beginnings.items() if count > listed]
+    return features
 
 
 class _Vocabulary:
@@ -155,22 +161,32 @@ class _Vocabulary:
         self._features = frozenset(features)
         self._starts = {name[: _BEGINNINGS[0]] for name in self._features}
 
-    def found_in(self, words: set[str]) -> set[str]:
+    def candidates(self, words: Iterable[str]) -> list[str]:
         size, starts = _BEGINNINGS[0], self._starts
-        return _features([word for word in words if word[:size] in starts]) & self._features
+        return [word for word in words if word[:size] in starts]
+
+    def found_in(self, words: Iterable[str]) -> Iterator[str]:
+        return filter(self._features.__contains__, _features(self.candidates(words)))
 
 
 def _count_features(examples: Iterator[tuple]) -> Iterator[tuple]:
-    texts, toxic_texts = Counter(), Counter()
+    """Per feature: the texts that have it, and how often it is found in all and in toxic ones."""
+    counters = texts, found, found_in_toxic = Counter(), Counter(), Counter()
+
+    def flush() -> Iterator[tuple]:
+        yield from ((name, n, found[name], found_in_toxic[name]) for name, n in texts.items())
+        for counter in counters:
+            counter.clear()
+
     for toxic, text in examples:
         features = _features(_WORD.findall(_lowered(text)))
-        texts.update(features)
+        texts.update(set(features))
+        found.update(features)
         if toxic:
-            toxic_texts.update(features)
+            found_in_toxic.update(features)
         if len(texts) >= _COUNTED_AT_A_TIME:
-            yield from ((name, n, toxic_texts[name]) for name, n in texts.items())
-            texts, toxic_texts = Counter(), Counter()
-    yield from ((name, n, toxic_texts[name]) for name, n in texts.items())
+            yield from flush()
+    yield from flush()
 
 
 def _telling_features(examples: DataFrame, limit: int) -> list[Row]:
@@ -180,20 +196,20 @@ def _telling_features(examples: DataFrame, limit: int) -> list[Row]:
     so many features.
     """
     counts = stage(
-        map_rows(examples, _count_features, "feature string, texts long, toxic long")
+        map_rows(examples, _count_features, "feature string, texts long, found long, toxic long")
         .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "found", "toxic")))
         .where("texts > 1"),
         "features",
     )
-    tried, share = counts.agg(F.count("*"), F.try_divide(F.sum("toxic"), F.sum("texts"))).first()
+    tried, share = counts.agg(F.count("*"), F.try_divide(F.sum("toxic"), F.sum("found"))).first()
     if not tried:
         return []
     share = min(max(share, 1e-6), 1 - 1e-6)
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    toxic, clean = F.col("toxic"), F.col("found") - F.col("toxic")
 
     def surprise(count: Column, expected: float) -> Column:
-        return F.when(count > 0, 2 * count * F.log(count / F.col("texts") / expected)).otherwise(0)
+        return F.when(count > 0, 2 * count * F.log(count / F.col("found") / expected)).otherwise(0)
 
     rated = counts.select(
         "feature",
@@ -211,17 +227,20 @@ def _patterns(
     """Each example's features, and with no label, those that each swap adds and removes."""
     vocabulary = _Vocabulary(index)
 
-    def numbers(words: set[str]) -> set[int]:
-        return {index[name] for name in vocabulary.found_in(words)}
+    def numbers(words: Iterable[str]) -> Counter:
+        return Counter(index[name] for name in vocabulary.found_in(words))
+
+    def listed(counts: Counter) -> list[int]:
+        return sorted(counts.elements())
 
     for toxic, text in examples:
         sentences = [set(_WORD.findall(part)) for part in _SENTENCE_END.split(_lowered(text))]
-        yield toxic, sorted(numbers(set().union(*sentences))), [], 1.0
+        yield toxic, listed(numbers(set().union(*sentences))), [], 1.0
         for words in sentences:
             for term in swaps.keys() & words:
-                rest = numbers(words - {term})
-                before = rest | numbers({term})
+                rest = vocabulary.candidates(words - {term})
+                before = numbers([*rest, term])
                 for other in swaps[term]:
-                    if (after := rest | numbers({other})) != before:
+                    if (after := numbers([*rest, other])) != before:
                         share = 1 / len(swaps[term])
-                        yield None, sorted(after - before), sorted(before - after), share
+                        yield None, listed(after - before), listed(before - after), share

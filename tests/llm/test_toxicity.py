@@ -27,6 +27,22 @@ def test_held_out_documents_of_the_sample(spark):
     assert test[test.toxic == 0].predicted.mean() <= 0.01
 
 
+def test_a_few_hundred_labels_carry_over_to_another_sample(spark):
+    small, large = sample_dir("sf0.01"), sample_dir("sf0.1")
+    model = queries.toxicity_model(queries.read_corpus(spark, small), small)
+    labels = queries.read_corpus(spark, large, "labels")
+    labelled = queries.read_corpus(spark, large).join(labels, "doc_id")
+    test = labelled.select("toxic", (model.score() >= 0.5).alias("rejected")).toArrow().to_pandas()
+    assert test[test.toxic == 1].rejected.mean() >= 0.83
+    assert test[test.toxic == 0].rejected.mean() <= 0.005
+
+
+def test_a_stem_counts_once_per_distinct_word_until_it_saturates(spark):
+    texts = ["fools", "fools fools", "fools foolish", "fools foolish fooled foolery fooling"]
+    found = np.array(scores(spark, ToxicityModel({"fool-": 1.0}, 0.0), texts))
+    assert np.log(found / (1 - found)) == pytest.approx([1, 1, 2, 3])
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     # Made-up examples with a deliberate bias: one group is named only in abusive sentences.
     dice = random.Random(1)
