@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
-but the last return the columns of the documents.
+but the last return the columns of the documents. Extra columns pass through these unchanged,
+whatever their names. Texts count whole however long they are, and no rows in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,47 @@ from funnelhouse.sources.scratch import stage
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labels, rejects."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    """Drop what a classifier, trained on the folder's labelled documents, rejects.
+
+    ``docs`` need not hold those documents. Only the text decides, with null as empty, so repeated
+    rows share their fate. A score of exactly one half is rejected.
+    """
+    return drop_toxic(docs, toxicity_model(read_corpus(spark, sf_dir), sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ in white space at most."""
+    """Keep one of the documents that differ in white space at most.
+
+    Null, empty and blank texts are equal. The longest text stays, then the smallest id, with null
+    last. Of repeated rows exactly one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose fingerprints are linked."""
+    """Keep one of the documents whose fingerprints are linked.
+
+    The smallest id stays, and of rows that share it, one with the smallest text. Null and blank
+    texts have the fingerprint 0 and link like any other. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share."""
+    """Repeat or leave out documents until each source has its share.
+
+    Copies keep their id, and one copy per source may be cut short. Null is a source like any other,
+    repeated rows and rows without an id each count, and rows without words are left out.
+    """
     return mix(docs, RECIPE)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy's tokens in training sequences."""
+    """Place every copy's tokens in training sequences, as one row per piece.
+
+    A null or empty text is the end id alone. Repeated rows and rows without an id are each placed.
+    Of equally good places the tightest wins.
+    """
     return packing_manifest(docs)
 
 

@@ -1,9 +1,11 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from funnelhouse.llm.queries import read_corpus
 from funnelhouse.sources.scratch import stage
-from tests.llm.corpus import words_of
+from tests.llm.corpus import document, documents, words_of
 from tests.support import rows_of, run_sql, sample_dir
 
 
@@ -27,3 +29,30 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     before, after = (sum(len(words_of(row[1])) for row in rows) for rows in (unlike, mixed))
     assert abs(after - 1.5 * before) <= len({row[3] for row in unlike}) / 2
     assert [row[0] for row in packed if row[1] == 0] == [row[0] for row in mixed]
+
+
+def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, odd_documents):
+    tables = [odd_documents]
+    for name, function in corpus_pipeline.STAGES:
+        tables.append(stage(function(spark, tables[-1], sample_dir("sf0.01")), name))
+    assert all(table.dtypes == odd_documents.dtypes for table in tables[:-1])
+    raw, clean, distinct, unlike, mixed, packed = map(rows_of, tables)
+
+    assert clean == raw
+    assert [row[0] for row in distinct] == [None, -(2**63), 2, 5, 6, 7, 8, 9, 9, 2**63 - 1]
+    assert set(unlike) < set(distinct) and len({row[0] for row in unlike}) == len(unlike)
+    assert mixed and all(words_of(row[1]) for row in mixed)
+    assert [row[0] for row in packed if row[1] == 0] == [row[0] for row in mixed]
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_no_rows_in_give_no_rows_out(spark, no_documents, name):
+    function = dict(corpus_pipeline.STAGES)[name]
+    assert rows_of(function(spark, no_documents, sample_dir("sf0.001"))) == []
+
+
+def test_toxicity_judges_documents_that_the_labels_do_not_cover(spark):
+    # Made-up texts, under ids that no label has.
+    rows = [document(-1, "You pathetic idiot, you are trash."), document(-2, "A fine morning.")]
+    kept = corpus_pipeline.toxicity(spark, documents(spark, rows), sample_dir("sf0.01"))
+    assert [row[0] for row in rows_of(kept)] == [-2]
