@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from funnelhouse.functions.columns import ColumnOrName
 from funnelhouse.llm.components import local_components
 from funnelhouse.llm.crowds import bucket_components
+from funnelhouse.llm.shingles import shingles
 from funnelhouse.llm.tasks import per_text
 from funnelhouse.llm.tiles import TILE_SIDE, Tile
 from funnelhouse.operators.joins import salted_join, stack
@@ -98,14 +99,12 @@ def fingerprint_groups(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
-    hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted, strict=False)), repeat(_SEED))
-    votes, shingles = np.zeros(_BITS, np.int64), 0
+    hashes = map(xxh64_intdigest, shingles(text, shingle_words), repeat(_SEED))
+    votes, voters = np.zeros(_BITS, np.int64), 0
     while (chunk := np.fromiter(islice(hashes, _SHINGLES_AT_A_TIME), np.uint64)).size:
         votes += np.unpackbits(chunk.view(np.uint8)).reshape(-1, _BITS).sum(0, dtype=np.uint16)
-        shingles += chunk.size
-    return np.packbits(2 * votes > shingles).view(np.int64).item()
+        voters += chunk.size
+    return np.packbits(2 * votes > voters).view(np.int64).item()
 
 
 def _probes(distinct: DataFrame, max_distance: int, segments: int) -> DataFrame:

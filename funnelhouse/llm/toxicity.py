@@ -18,9 +18,12 @@ from math import ceil, fsum, tanh
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from funnelhouse.functions.columns import ColumnOrName, present
+from funnelhouse.llm.key_sets import KeySet
 from funnelhouse.llm.logistic import SparseRows, fit_paired_logistic
+from funnelhouse.llm.shingles import shingles
 from funnelhouse.llm.tasks import map_rows, per_text
 from funnelhouse.llm.texts import utf8
 from funnelhouse.operators.joins import lookup_from
@@ -50,6 +53,7 @@ _SENTENCE_END = re.compile(r"[.!?\n]+")
 _BEGINNINGS = (4, 5, 6, 7)
 # Several words of one stem say more than one does. Still more mostly say that the text is long.
 _SATURATED_AT = 3
+_SHINGLE_WORDS = 5
 _COUNTED_AT_A_TIME = 400_000
 # The G statistic at which chance explains a feature's lean to toxic texts once in a thousand times.
 _LEAST_EVIDENCE = 10.8
@@ -91,12 +95,12 @@ def train_toxicity(
     get the same score, which is below one half unless the examples are toxic.
     """
     examples = _examples(documents, labels, max_examples)
-    telling = _telling_features(examples, max_features)
+    telling = _telling_features(_without_copies(examples), max_features)
     index = {row.feature: number for number, row in enumerate(telling)}
     swaps = {term: [t for t in kind if t != term] for kind in identity_terms for term in kind}
     patterns = (
         map_rows(
-            examples,
+            examples.select("toxic", utf8("text")),
             partial(_patterns, index=index, swaps=swaps),
             "toxic boolean, added array<int>, removed array<int>, weight double",
         )
@@ -137,7 +141,22 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     drawn = stage(thinned.orderBy(lot, "doc_id").limit(limit), "labels")
     labelled = lookup_from(drawn, ["doc_id"])(documents.select("doc_id", "text"))
     examples = labelled.where(present("toxic")).groupBy("doc_id", "toxic")
-    return stage(examples.agg(utf8(F.max("text")).alias("text")).drop("doc_id"), "examples")
+    return stage(examples.agg(F.max("text").alias("text")), "examples")
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The label and bytes of one example per label and MinHash, which near copies mostly share.
+
+    Copies are no further evidence. Counted each, they would make every rare word of a toxic text
+    look telling, and long clean texts hold many rare words.
+    """
+    kin = examples.select("doc_id", "toxic", per_text(_min_hash, "text", "long").alias("min_hash"))
+    firsts = kin.groupBy("toxic", "min_hash").agg(F.min("doc_id").alias("doc_id"))
+    return KeySet(firsts.select("doc_id")).keep(examples).select("toxic", utf8("text"))
+
+
+def _min_hash(text: bytes) -> int:
+    return min(map(xxh3_64_intdigest, shingles(text, _SHINGLE_WORDS)), default=0) >> 1
 
 
 def _lowered(text: bytes) -> str:

@@ -43,6 +43,18 @@ def test_a_stem_counts_once_per_distinct_word_until_it_saturates(spark):
     assert np.log(found / (1 - found)) == pytest.approx([1, 1, 2, 3])
 
 
+def test_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    # Made-up examples. One abusive text comes sixty times, each time with another last word.
+    harmless = " ".join(f"{n}th" for n in range(100))
+    abuse = [f"{prose(n, 12)} idiots" for n in range(40)]
+    abuse += [f"idiots {harmless} {n}" for n in range(60)]
+    texts = abuse + [prose(n, 12) for n in range(100, 400)]
+    table = documents(spark, [document(n, text) for n, text in enumerate(texts)])
+    model = train_toxicity(table, frame(spark, LABELS, [(n, int(n < 100)) for n in range(400)]))
+    clean, copy = scores(spark, model, [harmless, abuse[-1]])
+    assert clean < 0.1 and copy > 0.9
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     # Made-up examples with a deliberate bias: one group is named only in abusive sentences.
     dice = random.Random(1)
