@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from funnelhouse.functions.columns import ColumnOrName
 from funnelhouse.llm.components import local_components
 from funnelhouse.llm.crowds import bucket_components
+from funnelhouse.llm.key_sets import KeySet
 from funnelhouse.llm.shingles import shingles
 from funnelhouse.llm.tasks import per_text
 from funnelhouse.llm.tiles import TILE_SIDE, Tile
@@ -58,19 +59,24 @@ def drop_near_duplicates(
     """The documents, with only the smallest id of each of :func:`simhash_groups` left.
 
     Of rows that share that id, the one with the smallest text stays. Rows without an id all stay.
+    Only texts that share an id are shuffled, unless the ids to drop are too many to broadcast.
     """
-    groups = simhash_groups(documents, shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return (
-        documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.struct("*").alias("row"))
-        .withColumn("rank", rank)
-        .where("rank = 1")
-        .join(keepers.distinct(), "doc_id", "left_semi")
-        .select("row.*")
-        .union(documents.where(F.col("doc_id").isNull()))
+    leads = F.bool_and(F.col("doc_id") == F.col("component_id"))
+    affected = stage(
+        simhash_groups(documents, shingle_words, max_distance)
+        .where(F.col("doc_id").isNotNull())
+        .groupBy("doc_id")
+        .agg(leads.alias("leads"), F.count("*").alias("copies"))
+        .where("copies > 1 OR NOT leads"),
+        "near-copies",
     )
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    kept = KeySet(affected.select("doc_id")).drop(rows)
+    if not (shared_ids := affected.where("leads").select("doc_id")).isEmpty():
+        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        firsts = KeySet(shared_ids).keep(rows).withColumn("rank", rank).where("rank = 1")
+        kept = stack([kept, firsts])
+    return kept.select("row.*")
 
 
 def fingerprint_groups(

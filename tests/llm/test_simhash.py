@@ -8,9 +8,9 @@ import xxhash
 
 from funnelhouse.llm import queries
 from funnelhouse.llm.simhash import drop_near_duplicates, fingerprint_groups, simhash_groups
-from tests.llm.corpus import documents, odd_rows, words_of
+from tests.llm.corpus import document, documents, odd_rows, prose, words_of
 from tests.llm.graphs import smallest_reachable
-from tests.support import frame, rows_of, run_sql, sample_dir
+from tests.support import final_plan, frame, rows_of, run_sql, sample_dir
 
 
 def fingerprint(text):
@@ -70,3 +70,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_documents):
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     assert [row[0] for row in rows_of(kept)] == [None, None, -(2**63), 1, 3, 6, 7, 8, 9]
+
+
+def test_dropping_near_copies_leaves_the_texts_where_they_are(spark):
+    kept = drop_near_duplicates(documents(spark, [document(n, prose(n % 3, 40)) for n in range(9)]))
+    assert [row[0] for row in rows_of(kept)] == [0, 1, 2]
+    assert "hashpartitioning" not in final_plan(kept)
