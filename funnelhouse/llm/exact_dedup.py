@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse.functions.columns import or_zero
+from funnelhouse.llm.key_sets import KeySet
 from funnelhouse.llm.texts import or_empty, without_white_space
-from funnelhouse.operators.joins import lookup_from, salted_join, stack
+from funnelhouse.operators.joins import salted_join, stack
 from funnelhouse.sources.files import is_complete, join_path, list_names, mark_complete
 from funnelhouse.sources.scratch import scratch_folder, stage
 
@@ -116,10 +117,10 @@ class StreamingDeduplicator:
 
     def survivors(self) -> DataFrame:
         """The source's rows that stay, with all their columns."""
-        kept = stage(self.decisions().where("kept").select(*_LOCATOR, "kept"), "kept")
+        kept = KeySet(self.decisions().where("kept").select(*_LOCATOR))
         documents = self._spark.read.parquet(self._source)
         located = documents.select(F.struct("*").alias("document"), *_locator(documents))
-        return lookup_from(kept, _LOCATOR)(located).where("kept").select("document.*")
+        return kept.keep(located).select("document.*")
 
     def _streaming_session(self) -> SparkSession:
         """A session like the caller's but with RocksDB state, so that theirs stays as it is."""
@@ -170,8 +171,7 @@ class StreamingDeduplicator:
         if len(files) <= _MOST_NAMED_FILES:
             documents = documents.where(_locator(documents)[0].isin(files))
         located = _copies(documents).select("*", "copy.file", "copy.row")
-        marked = lookup_from(places.withColumn("wanted", F.lit(True)), _LOCATOR)(located)
-        return marked.where("wanted").select("content", "copy")
+        return KeySet(places).keep(located).select("content", "copy")
 
     def _regroup(self, suspects: DataFrame) -> DataFrame:
         """Group by their full bytes the rows whose digest is shared by different texts."""
