@@ -28,6 +28,8 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+    # An executor's stores share ``rocksdb.maxMemoryUsageMB``, however many partitions it holds.
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
 }
 _MOST_NAMED_FILES = 10_000
 
