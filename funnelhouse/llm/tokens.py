@@ -109,6 +109,8 @@ class TextEncoder:
             return pa.array([self._in_full(text.as_py()) for text in texts], pa.binary())
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
+        # Arrow would otherwise hold on to the word lists of earlier calls.
+        pa.default_memory_pool().release_unused()
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
