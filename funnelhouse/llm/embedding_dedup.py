@@ -1,14 +1,15 @@
 """Near-duplicate embeddings: binary codes, multi-index Hamming tables, and an exact rerank.
 
-Exact copies collapse first. Each segment of a vector's learned code keys one table. Within a
-bucket, whole codes shortlist the vectors that have a close partner. Only those fetch their original
-vectors, so the many tables shuffle codes and hardly any embeddings. A pair counts in the first
-table that it shares, and leaves its task as a count and a link per vector, never as a list of
-pairs.
+Exact copies collapse first. Each segment of a vector's learned code keys one table, and every pair
+that shares a bucket links if its exact cosine is high enough. The many tables shuffle sketches of a
+byte per number, whose known errors prove most pairs too far apart. Only the other vectors fetch
+their originals. A pair counts in the first table that it shares, and leaves its task as a count and
+a link per vector, never as a list of pairs.
 """
 
+from collections.abc import Callable
 from functools import partial
-from math import ceil, log2
+from math import acos, ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import or_zero
 from funnelhouse.llm.components import connected_components, local_components
-from funnelhouse.llm.quantisation import BinaryCoder, fit_coder, rescaled
+from funnelhouse.llm.quantisation import BinaryCoder, fit_coder, rescaled, sketch
 from funnelhouse.llm.tiles import TILE_SIDE, Tile, map_tiles, spread_over_tiles
 from funnelhouse.operators.joins import salted_join
 from funnelhouse.sources.scratch import stage
@@ -25,6 +26,8 @@ from funnelhouse.sources.scratch import stage
 _BUCKET_ROWS = 64
 _LEAST_SEGMENT_BITS = 4
 _SHORTLIST = ("node", "bucket", "tile", "stored", "probing")
+# More than floating-point rounding can add to three angles, in radians.
+_ROUNDING = 1e-5
 
 
 def embedding_groups(
@@ -109,53 +112,64 @@ def _neighbours(
         codes = coder.encode(vectors.to_numpy(zero_copy_only=False))
         return pa.array([code.tobytes() for code in codes.astype(">u4")], pa.binary())
 
-    codes = stage(distinct.select("node", encode("embedding").alias("code")), "codes")
+    @F.arrow_udf("sketch binary, error double")
+    def shrink(vectors: pa.Array) -> pa.Array:
+        sketches = list(map(sketch, vectors.to_numpy(zero_copy_only=False)))
+        return pa.array(sketches, pa.struct({"sketch": pa.binary(), "error": pa.float64()}))
+
+    coded = distinct.withColumns({"code": encode("embedding"), "small": shrink("embedding")})
+    codes = stage(coded.select("node", "code", "small.*"), "codes")
     table = F.col("table")
     segment = F.conv(F.hex(F.substring("code", 4 * table + 1, 4)), 16, 10).cast("long")
     entries = codes.withColumn("table", F.explode(F.lit(list(range(coder.segments))))).select(
         "node",
         "code",
+        "sketch",
+        "error",
         (F.shiftleft(table.cast("long"), 32) + segment).alias("bucket"),
         F.lit(True).alias("stored"),
     )
     shortlist = map_tiles(
         spread_over_tiles(entries, "node", tile_side),
-        partial(_shortlist, radius=coder.radius),
+        partial(_shortlist, threshold=threshold),
         "node long, bucket long, tile long, stored boolean, probing boolean",
     )
     return map_tiles(
-        shortlist.join(codes, "node").join(distinct.drop("digest"), "node"),
-        partial(_rerank, radius=coder.radius, threshold=threshold),
+        shortlist.join(codes.select("node", "code"), "node").join(distinct.drop("digest"), "node"),
+        partial(_rerank, threshold=threshold),
         "node long, links long, first_id long, other long",
     )
 
 
-def _candidates(tile: Tile, radius: int) -> np.ndarray:
-    """Stored by probing vectors: whether their codes are close and share no earlier table."""
+def _candidates(tile: Tile) -> np.ndarray:
+    """Stored by probing vectors: whether they are two, and share no earlier table."""
     stored, probing, table = tile["stored"], tile["probing"], tile["bucket"][0] >> 32
-    codes = np.frombuffer(b"".join(tile["code"]), np.uint32).reshape(len(stored), -1)
     is_new = tile["node"][stored, None] != tile["node"][probing]
-    distance = np.zeros(is_new.shape, np.uint32)
-    for index, values in enumerate(codes.T):
-        differing = np.bitwise_count(values[stored, None] ^ values[probing])
-        distance += differing
-        if index < table:
-            is_new &= differing > 0
-    return is_new & (distance <= radius)
+    for values in _unpacked(tile["code"], np.uint32).T[:table]:
+        is_new &= values[stored, None] != values[probing]
+    return is_new
+
 
+def _shortlist(tile: Tile, threshold: float) -> list[np.ndarray] | None:
+    """The vectors that may have a link in the tile.
 
-def _shortlist(tile: Tile, radius: int) -> list[np.ndarray] | None:
-    candidates = _candidates(tile, radius)
+    None is lost: by the triangle inequality, the angle between two sketches exceeds that between
+    their vectors by the two errors at most.
+    """
+    stored, probing = tile["stored"], tile["probing"]
+    cosines = _cosines(tile["sketch"][stored], tile["sketch"][probing], _unpacked)
+    errors = tile["error"][stored, None] + tile["error"][probing] + _ROUNDING
+    candidates = _candidates(tile) & (np.arccos(cosines.clip(-1, 1)) <= acos(threshold) + errors)
     wanted = np.zeros(len(tile["node"]), bool)
     wanted[tile["stored"]] = candidates.any(1)
     wanted[tile["probing"]] |= candidates.any(0)
     return [tile[name][wanted] for name in _SHORTLIST] if wanted.any() else None
 
 
-def _rerank(tile: Tile, radius: int, threshold: float) -> list[np.ndarray] | None:
+def _rerank(tile: Tile, threshold: float) -> list[np.ndarray] | None:
     stored, probing = tile["stored"], tile["probing"]
     cosines = _cosines(tile["embedding"][stored], tile["embedding"][probing])
-    linked = _candidates(tile, radius) & (cosines >= threshold)
+    linked = _candidates(tile) & (cosines >= threshold)
     if not linked.any():
         return None
     ids = tile["first_id"][stored]
@@ -167,12 +181,16 @@ def _rerank(tile: Tile, radius: int, threshold: float) -> list[np.ndarray] | Non
     return [column[has_news] for column in (tile["node"], links, tile["first_id"], reached)]
 
 
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _unpacked(rows: np.ndarray, kind: type = np.int8) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), kind).reshape(len(rows), -1)
+
+
+def _cosines(left: np.ndarray, right: np.ndarray, stack: Callable = np.stack) -> np.ndarray:
     cosines = np.zeros((len(left), len(right)))
     left_lengths, right_lengths = (np.fromiter(map(len, side), int) for side in (left, right))
     for length in np.intersect1d(left_lengths, right_lengths):
         rows, columns = left_lengths == length, right_lengths == length
-        a, b = rescaled(np.stack(left[rows])), rescaled(np.stack(right[columns]))
+        a, b = rescaled(stack(left[rows])), rescaled(stack(right[columns]))
         norms = np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
         cosines[np.ix_(rows, columns)] = a @ b.T / norms
     return cosines

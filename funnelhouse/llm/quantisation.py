@@ -1,7 +1,8 @@
 """Balanced binary codes for vectors, learned by iterative quantisation (Gong and Lazebnik, 2011).
 
-A rotation of the principal components is fitted so that vectors lie near the corners of a cube,
-and their signs are the code. Several rotations make a longer code, which is cut into segments.
+A rotation is fitted so that vectors lie near the corners of a cube, and their signs are the code.
+Several rotations make a longer code, which is cut into segments. Each starts from its own random
+mix of all dimensions, since neighbours may differ in weak principal components as in strong ones.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ _ROTATION_STEPS = 20
 _LEAST_CODE_BITS = 128
 _MOST_SEGMENTS = 2_048
 _TRIAL_PAIRS = 2_000
+_ENCODED_AT_A_TIME = 500
 # Centring balances the bits but widens the angle between neighbours, here at most about twofold.
 _LONGEST_CENTRE = 0.5
 # Rotations in few dimensions come out alike. Each turns about its own centre, to cut elsewhere.
@@ -22,12 +24,11 @@ _CENTRE_JITTER = 0.25
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """Hyperplanes whose sides are a vector's bits, and how far the codes of neighbours differ."""
+    """Hyperplanes whose sides are a vector's bits, and how many bits make a segment."""
 
     normals: np.ndarray
     offsets: np.ndarray
     segment_bits: int
-    radius: int
 
     @property
     def segments(self) -> int:
@@ -36,9 +37,13 @@ class BinaryCoder:
 
     def encode(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
         """One row per vector, with the value of each segment as a 32-bit number."""
-        bits = _directions(vectors, len(self.normals)) @ self.normals > self.offsets
         places = 1 << np.arange(self.segment_bits, dtype=np.uint32)
-        return bits.reshape(len(vectors), self.segments, self.segment_bits) @ places
+        codes = np.empty((len(vectors), self.segments), np.uint32)
+        for start in range(0, len(vectors), _ENCODED_AT_A_TIME):
+            rows = slice(start, start + _ENCODED_AT_A_TIME)
+            bits = _directions(vectors[rows], len(self.normals)) @ self.normals > self.offsets
+            codes[rows] = bits.reshape(-1, self.segments, self.segment_bits) @ places
+        return codes
 
 
 def fit_coder(
@@ -46,39 +51,41 @@ def fit_coder(
 ) -> BinaryCoder:
     """Learn rotations until the share ``recall`` of pairs at ``cosine`` agree in a whole segment.
 
-    That share is measured on trial pairs: sample vectors, and copies turned by exactly that angle.
+    Vectors that a rotation was fitted on lie unusually far from its planes, so half of the sample
+    is held out, and the share must be reached on every kind of trial pair made from that half.
     Closer pairs agree more often. Raises if no code of reasonable length reaches it.
     """
     random = np.random.default_rng(seed)
     dimension = int(np.bincount([len(vector) for vector in sample]).argmax())
-    points = _directions(sample, dimension)
+    points, held_out = np.array_split(random.permutation(_directions(sample, dimension)), 2)
     centre = points.mean(0)
     centre /= max(1.0, np.linalg.norm(centre) / _LONGEST_CENTRE)
     centred = points - centre
-    components = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_BITS_PER_ROTATION:]
     segment_bits = min(segment_bits, dimension, 32)
-    first, second = _trial_pairs(points, cosine, random)
-
-    normals, offsets, differences = [], [], []
-    while True:
-        planes = components @ fit_rotation(centred @ components, random)
+    first, seconds = _trial_pairs(held_out if len(held_out) else points, cosine, random)
+
+    normals, offsets, tables = [], [], 0
+    found = np.zeros(seconds.shape[:2], bool)
+    differs = np.empty((*found.shape, 0), bool)
+    while tables <= _MOST_SEGMENTS:
+        axes = np.linalg.qr(random.normal(size=(dimension, _BITS_PER_ROTATION))).Q
+        planes = axes @ fit_rotation(centred @ axes, random)
         pivot = centre + random.normal(0, _CENTRE_JITTER / np.sqrt(dimension), dimension)
         normals.append(planes)
         offsets.append(pivot @ planes)
-        differences.append((first @ planes > offsets[-1]) != (second @ planes > offsets[-1]))
-
-        differs = np.hstack(differences)
-        lengths = np.arange(segment_bits, differs.shape[1] + 1, segment_bits)
-        agrees = ~differs[:, : lengths[-1]].reshape(len(differs), -1, segment_bits).any(2)
-        found = np.logical_or.accumulate(agrees, 1).mean(0)
-        if (enough := lengths[(found >= recall) & (lengths >= _LEAST_CODE_BITS)]).size:
-            used = slice(enough[0])
-            radius = int(differs[:, used].sum(1).max())
-            return BinaryCoder(
-                np.hstack(normals)[:, used], np.hstack(offsets)[used], segment_bits, radius
-            )
-        if len(lengths) > _MOST_SEGMENTS:
-            raise ValueError(f"{len(lengths)} tables find only {found[-1]:.1%} of the pairs")
+        parted = (first @ planes > offsets[-1]) != (seconds @ planes > offsets[-1])
+        differs = np.dstack([differs, parted])
+
+        while differs.shape[2] >= segment_bits:
+            segment, differs = np.dsplit(differs, [segment_bits])
+            found |= ~segment.any(2)
+            tables += 1
+            if found.mean(1).min() >= recall and tables * segment_bits >= _LEAST_CODE_BITS:
+                used = slice(tables * segment_bits)
+                return BinaryCoder(
+                    np.hstack(normals)[:, used], np.hstack(offsets)[used], segment_bits
+                )
+    raise ValueError(f"{tables} tables find only {found.mean(1).min():.1%} of the pairs")
 
 
 def fit_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -92,6 +99,15 @@ def fit_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return rotation
 
 
+def sketch(vector: np.ndarray) -> tuple[bytes, float]:
+    """The vector's direction in one signed byte per number, and the angle by which that is off."""
+    exact = vector.astype(np.float64)
+    exact = exact / np.abs(exact).max() * 127
+    rounded = np.rint(exact)
+    cosine = exact @ rounded / np.sqrt((exact @ exact) * (rounded @ rounded))
+    return rounded.astype(np.int8).tobytes(), float(np.arccos(min(cosine, 1)))
+
+
 def rescaled(matrix: np.ndarray) -> np.ndarray:
     """The rows as doubles, scaled by a power of two so that no square overflows or vanishes."""
     matrix = matrix.astype(np.float64)
@@ -99,7 +115,7 @@ def rescaled(matrix: np.ndarray) -> np.ndarray:
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    lengths = np.linalg.norm(matrix, axis=-1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
@@ -117,7 +133,18 @@ def _directions(vectors: Sequence[np.ndarray], dimension: int) -> np.ndarray:
 def _trial_pairs(
     points: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    first, toward = points[random.integers(len(points), size=(2, _TRIAL_PAIRS))]
-    aside = _unit(toward - first) + _unit(random.normal(size=first.shape))
-    aside = _unit(aside - first * (aside * first).sum(1, keepdims=True))
-    return first, _unit(cosine * first + np.sqrt(1 - cosine**2) * aside)
+    """Some of the points, and three sets of copies that are turned by exactly the angle.
+
+    A sample of a large table holds hardly any pairs right at that angle. So each point is turned
+    towards its nearest neighbour, found by brute force, towards any other point, and at random.
+    """
+    chosen = np.arange(_TRIAL_PAIRS) % len(points)
+    first = points[chosen]
+    likeness = first @ points.T
+    likeness[np.arange(_TRIAL_PAIRS), chosen] = -np.inf
+    others = (chosen + random.integers(1, max(2, len(points)), _TRIAL_PAIRS)) % len(points)
+    toward = np.stack([points[likeness.argmax(1)], points[others], random.normal(size=first.shape)])
+    aside = toward - first * (toward * first).sum(2, keepdims=True)
+    # A parallel point shows no way to turn.
+    aside = np.where(np.linalg.norm(aside, axis=2, keepdims=True) > 1e-9, aside, aside[-1])
+    return first, _unit(cosine * first + np.sqrt(1 - cosine**2) * _unit(aside))

@@ -8,14 +8,16 @@ from tests.llm.graphs import smallest_reachable
 from tests.support import frame, rows_of
 
 SCHEMA = "vec_id long, embedding array<float>"
+# Made-up wide embeddings, whose variance falls off over 768 dimensions.
+WIDE_SPREAD = np.arange(1, 769) ** -0.5
 
 
 def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def turned(vectors, cosines, random):
-    aside = random.normal(size=vectors.shape)
+def turned(vectors, cosines, random, spread=1):
+    aside = random.normal(size=vectors.shape) * spread
     aside = unit(aside - vectors * (aside * vectors).sum(1, keepdims=True))
     return cosines[:, None] * vectors + np.sqrt(1 - cosines**2)[:, None] * aside
 
@@ -56,6 +58,27 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, lean):
     assert found.sum() >= 0.97 * expected.sum()
 
 
+@pytest.mark.parametrize("segment_bits", [14, 17, 21])
+def test_unseen_wide_neighbours_share_a_segment_however_long_it_is(segment_bits):
+    random = np.random.default_rng(3)
+    sample, unseen = unit(random.normal(size=(8_192, 768)) * WIDE_SPREAD).reshape(2, -1, 768)
+    coder = fit_coder(list(sample), segment_bits, cosine=0.9, recall=0.99)
+    for spread in (WIDE_SPREAD, WIDE_SPREAD[::-1], 1):
+        neighbours = turned(unseen, np.full(len(unseen), 0.9), random, spread)
+        assert (coder.encode(unseen) == coder.encode(neighbours)).any(1).mean() >= 0.98
+
+
+def test_recall_of_wide_vectors_right_at_the_threshold(spark):
+    random = np.random.default_rng(4)
+    originals = unit(random.normal(size=(1_000, 768)) * WIDE_SPREAD)
+    cosines = np.repeat([0.900001, 0.899999], [800, 200])
+    vectors = np.vstack([originals, turned(originals, cosines, random, WIDE_SPREAD)])
+    expected = brute_force(vectors).sum(1)
+    found = np.array([row[1] for row in groups_of(spark, vectors, sample_size=300)])
+    assert (found <= expected).all()
+    assert found.sum() >= 0.99 * expected.sum()
+
+
 def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_across_tiles(spark):
     random = np.random.default_rng(2)
     others = unit(random.normal(size=(200, 32)))
