@@ -82,20 +82,19 @@ def train_toxicity(
     fairness: float = 4.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 50_000,
-    max_features: int = 2_000,
 ) -> ToxicityModel:
     """Fit a model to the texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    It learns from at most ``max_examples`` labelled ids, drawn by a hash, and keeps at most
-    ``max_features`` features. ``fairness`` weighs each sentence's mean squared change of the logit
-    against one example's log loss; 0 turns the penalty off.
+    It learns from at most ``max_examples`` labelled ids, drawn by a hash, and keeps every feature
+    that surely leans to toxic texts. ``fairness`` weighs each sentence's mean squared change of the
+    logit against one example's log loss; 0 turns the penalty off.
 
     Labels with a null are ignored. An id with several labels is toxic if any says so, and one with
     several rows is one example, with its greatest text. Without examples of both kinds, all texts
     get the same score, which is below one half unless the examples are toxic.
     """
     examples = _examples(documents, labels, max_examples)
-    telling = _telling_features(_without_copies(examples), max_features)
+    telling = _telling_features(_without_copies(examples))
     index = {row.feature: number for number, row in enumerate(telling)}
     swaps = {term: [t for t in kind if t != term] for kind in identity_terms for term in kind}
     patterns = (
@@ -208,8 +207,8 @@ def _count_features(examples: Iterator[tuple]) -> Iterator[tuple]:
     yield from flush()
 
 
-def _telling_features(examples: DataFrame, limit: int) -> list[Row]:
-    """The features that lean most surely to toxic texts.
+def _telling_features(examples: DataFrame) -> list[Row]:
+    """All features that lean to toxic texts by more than chance explains.
 
     ``lean`` is the smoothed log odds ratio, and ``belief`` the chance that it is no accident among
     so many features.
@@ -237,7 +236,7 @@ def _telling_features(examples: DataFrame, limit: int) -> list[Row]:
     )
     telling = rated.where((F.col("lean") > 0) & (F.col("evidence") >= _LEAST_EVIDENCE))
     belief = 1 / (1 + tried * F.exp(-F.col("evidence") / 2))
-    return telling.withColumn("belief", belief).orderBy(F.desc("evidence"), "feature").take(limit)
+    return telling.withColumn("belief", belief).orderBy(F.desc("evidence"), "feature").collect()
 
 
 def _patterns(

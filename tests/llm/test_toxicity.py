@@ -55,6 +55,22 @@ def test_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
     assert clean < 0.1 and copy > 0.9
 
 
+def test_every_one_of_thousands_of_abusive_words_is_learned(spark):
+    # Made-up examples. Random letters stand for 2,500 insults, each used in six abusive texts.
+    dice = random.Random(2)
+    insults = ["".join(dice.choices("jpqrstvwxyz", k=9)) for _ in range(2_500)]
+    uses = dice.sample(insults * 6, 15_000)
+    abuse = [" ".join(uses[n::1_500]) for n in range(1_500)]
+    texts = abuse + [prose(n, 100) for n in range(3_000)]
+    table = documents(spark, [document(n, text) for n, text in enumerate(texts)])
+    labels = frame(spark, LABELS, [(n, int(n < len(abuse))) for n in range(len(texts))])
+    model = train_toxicity(table, labels)
+    assert sum(model.weights.get(word, 0) > 0 for word in insults) == len(insults)
+    unseen = [" ".join(insults[n::500]) for n in range(500)]
+    clean, *toxic = scores(spark, model, [prose(5_000, 100), *unseen])
+    assert clean < 0.1 and min(toxic) > 0.5
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     # Made-up examples with a deliberate bias: one group is named only in abusive sentences.
     dice = random.Random(1)
