@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.llm.exact_dedup import drop_exact_duplicates
 from funnelhouse.llm.mixing import mix
-from funnelhouse.llm.queries import RECIPE, packing_manifest, read_corpus, toxicity_model
+from funnelhouse.llm.queries import RECIPE, packed_pieces, read_corpus, toxicity_model
 from funnelhouse.llm.simhash import drop_near_duplicates
 from funnelhouse.llm.toxicity import drop_toxic
 from funnelhouse.sources.scratch import stage
@@ -54,10 +54,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every copy's tokens in training sequences, as one row per piece.
 
+    The rows hold their token ``ids``, which ``packing.sequences`` joins into one row per sequence.
     A null or empty text is the end id alone. Repeated rows and rows without an id are each placed.
     Of equally good places the tightest wins.
     """
-    return packing_manifest(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [

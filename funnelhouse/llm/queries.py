@@ -45,11 +45,19 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     return train_toxicity(documents, labels.where(~is_held_out()))
 
 
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies, with its token ``ids`` and their checksum."""
+    return pack_pieces(_checked_pieces(documents), pool_count(documents))
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies, with a checksum in place of its token ids."""
+    return pack_pieces(_checked_pieces(documents).drop("ids"), pool_count(documents))
+
+
+def _checked_pieces(documents: DataFrame) -> DataFrame:
     pieces = token_pieces(documents, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(checked, pool_count(documents))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

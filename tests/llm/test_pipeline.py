@@ -1,11 +1,15 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from funnelhouse.llm.queries import read_corpus
+from funnelhouse.llm.packing import sequences
+from funnelhouse.llm.queries import END_OF_DOCUMENT, TOKENIZER, read_corpus
+from funnelhouse.llm.tokens import tokenizer_file
 from funnelhouse.sources.scratch import stage
-from tests.llm.corpus import document, documents, words_of
+from tests.llm.corpus import document, documents, prose, words_of
 from tests.support import rows_of, run_sql, sample_dir
 
 
@@ -45,6 +49,21 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, odd_docum
     assert [row[0] for row in packed if row[1] == 0] == [row[0] for row in mixed]
 
 
+def test_the_last_stage_alone_gives_the_tokens_of_the_training_sequences(spark):
+    texts = [prose(n, words) for n, words in enumerate([0, 7, 300, 900, 5_000])]
+    table = documents(spark, [document(n, text) for n, text in enumerate(texts)])
+    packed = stage(corpus_pipeline.best_fit_packing(spark, table, sample_dir("sf0.001")), "packed")
+    training = dict(rows_of(sequences(packed).select("sequence_id", "ids")))
+
+    recovered = [[] for _ in texts]
+    places = packed.select("doc_id", "piece", "sequence_id", "offset", "length")
+    for doc_id, _, sequence, offset, length in rows_of(places):
+        recovered[doc_id] += np.frombuffer(training[sequence], "<u4", length, 4 * offset).tolist()
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
+    encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    assert recovered == [[*ids, END_OF_DOCUMENT] for ids in encoded]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_rows_in_give_no_rows_out(spark, no_documents, name):
     function = dict(corpus_pipeline.STAGES)[name]
