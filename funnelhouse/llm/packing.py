@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from funnelhouse.sources.scratch import stage
 
 SEQUENCE_TOKENS = 4_096
 DOCUMENTS_PER_POOL = 20_000
 
+_PLACES = "row_id long, sequence_id long, offset long"
 _ONLY_IF_NEEDED = 1 << 40
 _UNAVAILABLE = 1 << 41
 
@@ -33,19 +35,28 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
 
     Pieces are dealt at random into pools, which are packed side by side, longest piece first. Every
     row is placed once: repeated rows and null ids too, and these spread over the pools as well.
-    Other columns travel along, so drop what need not be shuffled; any of the two new names is
-    replaced. A length that is null or not from 1 to ``capacity`` is an error.
+    Other columns are kept; any of the two new names is replaced. A length that is null or not from
+    1 to ``capacity`` is an error.
+
+    The call stores the pieces in the shared folder. Only their keys and lengths are then sorted and
+    packed, and token ids stream past the finished places, so no task holds a pool's tokens.
     """
-    pieces = pieces.drop("sequence_id", "offset")
     lot = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
-    pooled = (
-        pieces.select(F.struct("*").alias("row"), F.pmod(lot, F.lit(pools)).alias("pool"), "length")
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"),
+        F.pmod(lot, F.lit(pools)).alias("pool"),
+        F.monotonically_increasing_id().alias("row_id"),
+    )
+    stored = stage(numbered, "pieces")
+    places = (
+        stored.select("row_id", "pool", "row.doc_id", "row.piece", "row.length")
         .repartition(pools, "pool")
         .withColumn("pool_tokens", F.sum("length").over(Window.partitionBy("pool")))
-        .sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.piece")
+        .sortWithinPartitions("pool", F.desc("length"), "doc_id", "piece", "row_id")
+        .mapInArrow(partial(_place, capacity=capacity), _PLACES)
     )
-    schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = pooled.mapInArrow(partial(_place, capacity=capacity), schema)
+    # A merge join would sort the token ids. This one holds only a partition's places.
+    placed = stored.join(places.hint("shuffle_hash"), "row_id")
     return placed.select("row.*", "sequence_id", "offset")
 
 
@@ -116,4 +127,4 @@ def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
                 current, packer = pool, SumOfSquaresPacker(capacity, tokens)
             sequence, offset = packer.place(length)
             places[:, index] = (pool << 32) + sequence, offset
-        yield pa.record_batch([batch["row"], *places], names=["row", "sequence_id", "offset"])
+        yield pa.record_batch([batch["row_id"], *places], names=["row_id", "sequence_id", "offset"])

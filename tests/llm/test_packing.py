@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
-from funnelhouse.llm import queries
+from funnelhouse.llm import packing, queries
 from funnelhouse.llm.packing import SumOfSquaresPacker, pack_pieces, sequences
 from funnelhouse.llm.tokens import TextEncoder, token_pieces, tokenizer_file
 from tests.llm.corpus import odd_rows
@@ -98,6 +98,25 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark):
     assert max(lengths) == 4096 and len(lengths) <= ceil(sum(lengths) / 4096) + 1
 
 
+def test_token_ids_stay_out_of_the_packer_and_return_to_their_own_rows(spark, monkeypatch):
+    place = packing._place
+
+    def place_narrow_rows(batches, capacity):
+        batches = list(batches)
+        if any(batch.nbytes > 100 * batch.num_rows for batch in batches):
+            raise ValueError("the packer was sent token ids")
+        return place(batches, capacity)
+
+    monkeypatch.setattr(packing, "_place", place_narrow_rows)
+    # Token ids made up for the test, which differ between pieces of equal id and length.
+    keys = [(doc_id, length) for doc_id in (None, 1, 1, 2) for length in (300, 700)]
+    rows = [(doc_id, 0, n, as_bytes([at] * n), at) for at, (doc_id, n) in enumerate(keys)] * 2
+    pieces = frame(spark, "doc_id long, piece int, length long, ids binary, row_id long", rows)
+    packed = pack_pieces(pieces, pools=1, capacity=1_000).toArrow()
+    assert rows_of(packed.drop(["sequence_id", "offset"])) == rows_of(rows)
+    assert sequence_lengths(packed) == [1_000] * 8
+
+
 def test_no_documents_give_no_pieces(no_documents):
     assert rows_of(queries.packing_manifest(no_documents)) == []
 
