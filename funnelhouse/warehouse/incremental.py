@@ -14,6 +14,7 @@ from funnelhouse.functions.times import month_of
 from funnelhouse.operators.joins import stack
 from funnelhouse.sources.feeds import USERS
 from funnelhouse.sources.files import is_complete, join_path, list_names, mark_complete
+from funnelhouse.sources.folders import with_file_per_folder
 from funnelhouse.sources.versioned import VersionedTable, user_bucket
 from funnelhouse.warehouse.models import (
     DIM_USERS_COLUMNS,
@@ -150,7 +151,7 @@ class TransactionLedger:
     A load writes only ``transaction_month=<month>/load_number=<number>`` for the months it has rows
     in. Late rows thus land in their old months without touching any earlier file, and a repeated
     attempt replaces its own folders instead of doubling them. Rows arrive roughly in time order, so
-    a task meets few months, and nothing needs to be shuffled.
+    a task meets few months and keeps a file open for each: nothing needs to be shuffled or sorted.
     """
 
     _SCHEMA = f"{FCT_TRANSACTIONS_SCHEMA}, load_date date, transaction_month date, load_number int"
@@ -165,10 +166,13 @@ class TransactionLedger:
         receipt = join_path(self._receipts, str(load_number))
         if is_complete(self.spark, receipt):
             return
-        (
+        fact = (
             fct_transactions(transactions, "load_date")
             .withColumn("transaction_month", month_of("transaction_date"))
             .withColumn("load_number", F.lit(load_number))
+        )
+        (
+            with_file_per_folder(fact)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("transaction_month", "load_number")

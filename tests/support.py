@@ -146,6 +146,16 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | P
     assert_rows(actual, expected)
 
 
+def working_memory(spark: SparkSession, job_group: str) -> int:
+    """The most bytes that one stage of the group's jobs took for sorting, joining or grouping."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = (store.lastStageAttempt(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.peakExecutionMemory() for stage in stages)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query, and return the plan that adaptive execution ended with."""
     result.collect()

@@ -27,6 +27,7 @@ from tests.support import (
     run_sql,
     sample_dir,
     stop_at_call,
+    working_memory,
 )
 
 
@@ -252,6 +253,20 @@ def test_merging_keeps_early_activity_and_writes_only_touched_users(spark, raw,
     assert_rows(dimension.read().drop("last_load_date"), models.dim_users(users, *activity))
 
 
+def test_appending_holds_no_load_in_memory_and_changes_no_setting(spark, raw, tmp_path):
+    ledger, before = incremental.TransactionLedger(spark, str(tmp_path)), spark.conf.getAll
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "append")
+    try:
+        ledger.append(1, raw.transactions)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert working_memory(spark, "append") == 0
+    assert spark.conf.getAll == before
+    stored = ledger.read().drop("transaction_month", "load_number")
+    assert_rows(stored, models.fct_transactions(raw.transactions, "load_date"))
+
+
 def test_appending_touches_no_earlier_file_and_hides_an_unfinished_load(spark, raw, tmp_path):
     ledger = incremental.TransactionLedger(spark, str(tmp_path))
     first, second, _ = (load.of(raw.transactions) for load in queries.LOADS)
