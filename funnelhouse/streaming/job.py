@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelhouse.sources.files import join_path
+from funnelhouse.sources.folders import with_file_per_folder
 from funnelhouse.sources.versioned import VersionedTable
 
 _POLL_SECONDS = 1
@@ -67,6 +68,8 @@ class StreamJob(ABC):
 
     def _append_files(self, stream: DataFrame, name: str, *folders_by: str) -> StreamingQuery:
         """Append to a Parquet folder. Spark's file sink logs its files, so replays add none."""
+        if folders_by:
+            stream = with_file_per_folder(stream)
         writer = self._writer(stream, name).format("parquet")
         return writer.start(join_path(self.folder, name), partitionBy=list(folders_by) or None)
 

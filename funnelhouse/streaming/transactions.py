@@ -18,7 +18,8 @@ class TransactionFact(StreamJob):
     """Appends every transaction exactly once to ``fct_transactions``, with its ``load_date``.
 
     Files lie in a folder per ``transaction_month``. Rows arrive roughly in time order, so that
-    needs no shuffle.
+    needs no shuffle, and a task keeps a file open per month, so it needs no sort. The stream runs
+    in a copy of the session, unless that sets ``spark.sql.maxConcurrentOutputFileWriters``.
     """
 
     def start(self, transactions: DataFrame) -> list[StreamingQuery]:

@@ -12,10 +12,18 @@ from funnelhouse.sources.feeds import FUNNEL_EVENTS, TRANSACTIONS, stream_feed
 from funnelhouse.streaming import queries
 from funnelhouse.streaming.sessions import OnboardingSessions
 from funnelhouse.streaming.stalls import StalledOnboarding
-from funnelhouse.streaming.transactions import HourlySpend
+from funnelhouse.streaming.transactions import HourlySpend, TransactionFact
 from funnelhouse.streaming.user_counts import DailyFunnel
 from tests.awkward_data import awkward_tables, land
-from tests.support import arrow_table, assert_matches_sql, at, rows_of, settings, stop_at_call
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    rows_of,
+    settings,
+    stop_at_call,
+    working_memory,
+)
 
 STREAMS = [name for name in all_queries() if name.startswith("stream_")]
 NOON = at("2024-05-01 12:00")
@@ -86,6 +94,17 @@ def test_a_running_job_picks_up_files_one_batch_at_a_time(spark, tmp_path):
     assert_matches_sql(job.read(), sql_definition("stream_daily_funnel"), data_dir)
 
 
+def test_the_fact_is_stored_by_month_without_holding_a_batch(spark, awkward_dir, tmp_path):
+    job = TransactionFact(spark, str(tmp_path))
+    [query] = job.start(stream_feed(spark, awkward_dir, TRANSACTIONS))
+    query.awaitTermination()
+
+    assert working_memory(spark, query.runId) == 0
+    assert len(list(tmp_path.glob("fct_transactions/transaction_month=*"))) > 1
+    stored = job.read().drop("transaction_month")
+    assert_matches_sql(stored, sql_definition("stream_fct_transactions"), awkward_dir)
+
+
 def test_rows_that_are_too_late_go_to_the_side_table(spark, awkward_dir, tmp_path):
     job = HourlySpend(spark, str(tmp_path))
     job.run(stream_feed(spark, awkward_dir, TRANSACTIONS))
